@@ -18,7 +18,7 @@ def distinct_users(logins: DataFrame, size: int = 3600, by: Sequence[str] = (),
     aggregate partially before their shuffles, so no window's users are gathered in one place.
     """
     win = F.window(time_col, seconds(size)).alias("window")
-    pairs = logins.groupBy(*by, win, user).agg()
+    pairs = logins.select(*by, win, user).distinct()
     counts = pairs.groupBy(*by, "window").agg(F.count(F.lit(1)).alias("users"))
     return counts.select(*by, F.col("window.end").alias("window_end"), "users")
 

@@ -54,3 +54,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Operators that run Python on executors (pandas UDFs, grouped maps, stream state) pickle
+    functions of this package by reference, so executors must be able to import it. The
+    package is zipped on the driver and handed to ``SparkContext.addPyFile``, which serves it
+    to every executor.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="eventlens-code-")
+    archive = os.path.join(folder, "eventlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
