@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (the very end of the text): Java's $ would also accept a trailing line
+# break such as a carriage return.
 # An optionally signed run of decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal with optional point and optional exponent ("5", "-0.5", ".5",
 # "5.", "1.5e3"). Words such as NaN or Infinity, hex and type suffixes are not numbers here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strict_long(text: Column) -> Column:

@@ -17,7 +17,7 @@ TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset b
 # The declared schema of JSON sensor messages. Field names match case-sensitively.
 JSON_READING_SCHEMA = "SensorId string, Timestamp bigint, Temperature double"
 # The text form of a reading: SensorReading(<id>,<timestamp>,<temperature>).
-READING_TEXT_PATTERN = r"^SensorReading\(([^,()]*),([^,()]*),([^,()]*)\)$"
+READING_TEXT_PATTERN = r"^SensorReading\(([^,()]*),([^,()]*),([^,()]*)\)\z"
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str, group_id: str | None = None,
