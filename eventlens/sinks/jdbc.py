@@ -50,14 +50,17 @@ def upsert_statements(table: str, staging: str, key: str = "sensor",
 
 def upsert_jdbc(latest: DataFrame, url: str, table: str, properties: dict[str, str],
                 execute: Callable[[Sequence[str]], None], key: str = "sensor",
-                value: str = "temps", staging: str | None = None) -> None:
+                value: str = "temps", staging: str | None = None,
+                key_type: str = "VARCHAR(256)") -> None:
     """Write one row per key to a staging table, then merge it into ``table``.
 
     ``execute`` runs the statements in one transaction on the caller's connection (the caller
     owns credentials and the driver). The staging write replaces the staging table, so a
-    replayed batch writes the same rows and the merge changes nothing.
+    replayed batch writes the same rows and the merge changes nothing. ``key_type`` is the
+    staging key's column type, so it compares with the target's key column.
     """
     staging = staging or f"{table}_staging"
     (latest.select(F.col("_key").alias(key), F.col("_value").alias(value))
-     .write.mode("overwrite").jdbc(url, staging, properties=properties))
+     .write.mode("overwrite").option("createTableColumnTypes", f"{key} {key_type}")
+     .jdbc(url, staging, properties=properties))
     execute(upsert_statements(table, staging, key, value))

@@ -34,10 +34,11 @@ def stream_lines(spark: SparkSession, data_dir: str, table: str,
     """The same landing table read as a stream of files.
 
     A stream cannot open a single parquet file, so the folder is read with a glob filter that
-    admits only this table's file(s).
+    admits only this table's files (names starting with the table name); files landed later
+    are picked up by later micro-batches.
     """
     reader = (spark.readStream.schema(LINES_SCHEMA)
-              .option("pathGlobFilter", f"{table}.parquet"))
+              .option("pathGlobFilter", f"{table}*.parquet"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(data_dir)
