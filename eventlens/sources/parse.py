@@ -47,14 +47,26 @@ def with_reading_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         & F.col("temperature").isNotNull() & F.col("event_time").isNotNull())
 
 
+def keep_where(parsed: DataFrame, condition: str, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed`` where ``condition`` holds, projected to ``columns``.
+
+    A plain filter would be pushed below the parsing projection with every parsed field
+    substituted into the condition, so each line would be split, matched and cast twice.
+    Emitting a zero-or-one element array through ``inline`` keeps the parse in one
+    projection, where shared sub-expressions are computed once per line.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.when(F.expr(condition), F.array(row))))
+
+
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Typed readings of the lines that parse: seq, sensor_id, timestamp, temperature, event_time."""
-    return with_reading_fields(lines).filter("valid").select(*READING_COLUMNS)
+    return keep_where(with_reading_fields(lines), "valid", READING_COLUMNS)
 
 
 def reading_quarantine(lines: DataFrame) -> DataFrame:
     """The lines that do not parse as readings, with their seq and path."""
-    return with_reading_fields(lines).filter(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+    return keep_where(with_reading_fields(lines), "NOT valid", QUARANTINE_COLUMNS)
 
 
 def with_login_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -79,9 +91,9 @@ def with_login_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_logins(lines: DataFrame) -> DataFrame:
     """Typed logins of the lines that parse: seq, id, username, channel, time, event_time."""
-    return with_login_fields(lines).filter("valid").select(*LOGIN_COLUMNS)
+    return keep_where(with_login_fields(lines), "valid", LOGIN_COLUMNS)
 
 
 def login_quarantine(lines: DataFrame) -> DataFrame:
     """The login lines that do not parse, with their seq and path."""
-    return with_login_fields(lines).filter(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+    return keep_where(with_login_fields(lines), "NOT valid", QUARANTINE_COLUMNS)
