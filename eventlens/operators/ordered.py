@@ -60,14 +60,20 @@ def single_chunk(column: str) -> Chunking:
 
 
 def plan_chunks(df: DataFrame, column: str,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                total_rows: int | None = None) -> Chunking:
     """Plan chunks over ``column`` so the table has about ``rows_per_chunk`` rows per chunk.
 
-    Runs one small aggregate (approximate 0.1% and 99.9% quantiles and a count of one column);
-    the range between the quantiles is cut into equal widths.
+    Runs one small aggregate (approximate 0.1% and 99.9% quantiles of one column, and a count);
+    the range between the quantiles is cut into equal widths. When the caller knows the row
+    count (``total_rows``, an upper bound is enough) and it fits one chunk, no job runs; with a
+    count, ``df`` may also be a sample, which only has to show where the values lie.
     """
+    if total_rows is not None and total_rows <= rows_per_chunk:
+        return single_chunk(column)
     q, n = df.agg(F.percentile_approx(column, [0.001, 0.999], 10000),
                   F.count(F.lit(1))).first()
+    n = total_rows if total_rows is not None else n
     if not n or not q or q[0] is None:
         return single_chunk(column)
     count = -(-n // rows_per_chunk)

@@ -28,15 +28,33 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(sensor_lines(spark, data_dir))
 
 
+# Lines parsed to locate event times when planning event-time chunks of a large table.
+TIME_PLAN_SAMPLE_ROWS = 500_000
+
+
 def seq_chunks(spark: SparkSession, data_dir: str,
                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
-    """Chunks of arrival order, planned from the raw lines (one cheap column scan)."""
-    return plan_chunks(sensor_lines(spark, data_dir), "seq", rows_per_chunk)
+    """Chunks of arrival order, planned from the raw lines.
 
+    The line count comes from parquet metadata; only a table larger than one chunk costs a
+    scan of its ``seq`` column.
+    """
+    lines = sensor_lines(spark, data_dir)
+    return plan_chunks(lines, "seq", rows_per_chunk, total_rows=lines.count())
 
-def time_chunks(rows: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
-    """Chunks of event seconds, for operators ordered by event time."""
-    return plan_chunks(rows, "timestamp", rows_per_chunk)
+
+def time_chunks(spark: SparkSession, data_dir: str,
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
+    """Chunks of event seconds, for operators ordered by event time.
+
+    Sized by the line count; where the event times lie is read from a sample of parsed lines.
+    """
+    lines = sensor_lines(spark, data_dir)
+    total = lines.count()
+    if total <= rows_per_chunk:
+        return plan_chunks(lines, "timestamp", rows_per_chunk, total_rows=total)
+    sample = parse_readings(lines.sample(min(1.0, TIME_PLAN_SAMPLE_ROWS / total), seed=17))
+    return plan_chunks(sample, "timestamp", rows_per_chunk, total_rows=total)
 
 
 # Readings in SQL: the same parsing rules, for cross-checks.
@@ -325,8 +343,8 @@ def hourly_jump_alert_counts(spark: SparkSession, data_dir: str,
 
 def sustained_rise_alert(spark: SparkSession, data_dir: str, duration: int = 2) -> DataFrame:
     """Alert times of per-sensor rise timers of ``duration`` seconds (event-time order)."""
-    r = readings(spark, data_dir)
-    return alerts.sustained_rise_alert(r, time_chunks(r), duration)
+    return alerts.sustained_rise_alert(readings(spark, data_dir), time_chunks(spark, data_dir),
+                                       duration)
 
 
 _RISING_SQL = _with_readings(
@@ -346,14 +364,14 @@ RISING_SEQUENCE_BY_SENSOR_SQL = _RISING_SQL.replace("{partition}", "sensor_id")
 def rising_sequence(spark: SparkSession, data_dir: str, within: int = 2) -> DataFrame:
     """Three adjacent readings of one sensor rising within ``within`` seconds, across all
     sensors' readings in event-time order."""
-    r = readings(spark, data_dir)
-    return patterns.rising_sequence(r, time_chunks(r), within, scope="global")
+    return patterns.rising_sequence(readings(spark, data_dir), time_chunks(spark, data_dir),
+                                    within, scope="global")
 
 
 def rising_sequence_by_sensor(spark: SparkSession, data_dir: str, within: int = 2) -> DataFrame:
     """Three consecutive readings of a sensor rising within ``within`` seconds."""
-    r = readings(spark, data_dir)
-    return patterns.rising_sequence(r, time_chunks(r), within, scope="key")
+    return patterns.rising_sequence(readings(spark, data_dir), time_chunks(spark, data_dir),
+                                    within, scope="key")
 
 
 # ---------------------------------------------------------------- windows
