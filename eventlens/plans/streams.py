@@ -31,7 +31,9 @@ from eventlens.sources.topics import (
     value_text,
     with_reading_text_fields,
 )
+from eventlens.functions.text import clock_hms
 from eventlens.streaming import stateful
+from eventlens.streaming import windows as stream_windows
 from eventlens.streaming.lateness import land_on_time
 from eventlens.streaming.runner import batch_path, run_batches, run_to_folder, write_batch
 
@@ -214,26 +216,53 @@ def _kept_readings(spark: SparkSession, data_dir: str, job: str,
     return spark.read.parquet(kept)
 
 
+READINGS_SCHEMA = ("seq bigint, sensor_id string, timestamp bigint, temperature double, "
+                   "event_time timestamp")
+
+
+def _closed_windows(spark: SparkSession, data_dir: str, job: str, size: float, delay: float,
+                    aggs, finish=None) -> DataFrame:
+    """Two chained streams: land the rows the per-row watermark keeps, then aggregate them per
+    sensor and window with Spark's watermark in append mode (each window written once, when
+    closed). Windows still open at the end of the input are closed from the kept rows."""
+    run = run_folder(spark, job)
+    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
+                            delay=delay, window_size=size)
+    emitted = stream_windows.window_stream(
+        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), ["sensor_id"], size,
+        delay, aggs)
+    run_to_folder(emitted, f"{run}/windows", f"{run}/checkpoint-windows")
+    kept = spark.read.parquet(kept_dir)
+    complete = windows.time_window_stats(kept, ["sensor_id"], size, aggs=aggs)
+    closed = stream_windows.flush_open_windows(spark.read.parquet(f"{run}/windows"), complete,
+                                               ["sensor_id"])
+    return finish(closed) if finish else closed
+
+
 def stream_tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-second window counts of readings kept by a 2 s watermark."""
-    kept = _kept_readings(spark, data_dir, "stream_tumbling_window_counts", 5)
-    return windows.time_window_stats(kept, ["sensor_id"], 5,
-                                     aggs=windows.temperature_stats(with_sum=False))
+    """Five-second window counts of readings kept by a 2 s watermark, each window emitted once."""
+    return _closed_windows(spark, data_dir, "stream_tumbling_window_counts", 5, 2.0,
+                           windows.temperature_stats(with_sum=False))
 
 
 def stream_ascending_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-second window counts with a watermark that assumes ordered input (no delay)."""
-    run = run_folder(spark, "stream_ascending_window_counts")
-    kept = spark.read.parquet(land_on_time(spark, stream_readings(spark, data_dir), run,
-                                           f"{run}/checkpoint", delay=0.0, window_size=5))
-    return windows.time_window_stats(kept, ["sensor_id"], 5,
-                                     aggs=windows.temperature_stats(with_sum=False))
+    return _closed_windows(spark, data_dir, "stream_ascending_window_counts", 5, 0.0,
+                           windows.temperature_stats(with_sum=False))
 
 
 def stream_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's kept readings per five-second window, bounds as clock times."""
-    kept = _kept_readings(spark, data_dir, "stream_window_contents", 5)
-    return windows.window_contents(kept, ["sensor_id"], 5)
+    def finish(closed: DataFrame) -> DataFrame:
+        return closed.select(
+            "sensor_id", "window_start", "window_end",
+            clock_hms(F.col("window_start")).alias("start_hms"),
+            clock_hms(F.col("window_end")).alias("end_hms"),
+            F.array_sort("readings").alias("readings"))
+
+    return _closed_windows(
+        spark, data_dir, "stream_window_contents", 5, 2.0,
+        [F.collect_list(F.struct("seq", "timestamp", "temperature")).alias("readings")], finish)
 
 
 def stream_session_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:

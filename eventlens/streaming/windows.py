@@ -1,0 +1,59 @@
+"""Windowed stream aggregation with Spark's own watermark, emitting each window once.
+
+``bounded_watermark`` and ``ascending_watermark`` declare event-time progress; ``window_stream``
+aggregates per key and tumbling window in append mode, so a window is written exactly once, when
+the watermark passes its end.
+
+Spark advances its watermark once per micro-batch from earlier batches only, so it is never
+ahead of the per-row watermark (highest event time of earlier rows minus the delay). Rows that the
+per-row rule keeps (``eventlens.streaming.lateness``) are therefore never dropped again here, and
+the windows emitted are complete. At the end of a bounded input the windows the watermark has not
+passed yet are closed by ``flush_open_windows``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventlens.operators.windows import seconds
+
+
+def bounded_watermark(stream: DataFrame, delay: float, time_col: str = "event_time") -> DataFrame:
+    """Event time trails the highest time seen by ``delay`` seconds."""
+    return stream.withWatermark(time_col, seconds(delay))
+
+
+def ascending_watermark(stream: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """For input in event-time order: no delay."""
+    return stream.withWatermark(time_col, "0 seconds")
+
+
+def window_stream(stream: DataFrame, keys: Sequence[str], size: float, delay: float,
+                  aggs: Sequence[Column], time_col: str = "event_time") -> DataFrame:
+    """Per-key tumbling-window aggregates of a stream, for append mode."""
+    win = F.window(time_col, seconds(size)).alias("window")
+    out = bounded_watermark(stream, delay, time_col).groupBy(*keys, win).agg(*aggs)
+    names = [c for c in out.columns if c not in (*keys, "window")]
+    return out.select(*keys, F.col("window.start").alias("window_start"),
+                      F.col("window.end").alias("window_end"), *names)
+
+
+def read_landed_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Rows landed per micro-batch (``folder/batch=<id>``) read back as a stream."""
+    return (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+            .parquet(folder))
+
+
+def flush_open_windows(emitted: DataFrame, complete: DataFrame,
+                       keys: Sequence[str]) -> DataFrame:
+    """At the end of a bounded input, add the windows the stream had not closed yet.
+
+    ``complete`` holds every window computed in batch from the same kept rows; the windows the
+    stream emitted are complete, so only the missing ones are taken from it.
+    """
+    missing = complete.join(emitted.select(*keys, "window_start"), [*keys, "window_start"],
+                            "left_anti")
+    return emitted.unionByName(missing)

@@ -102,3 +102,28 @@ def test_stream_row_counts(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     assert spark_rows(streams.stream_sensor_row_counts(spark, data_dir)) == \
         spark_rows(sensors.sensor_row_counts(spark, data_dir))
+
+
+def test_windows_emitted_once_when_closed(spark, landed):
+    from eventlens.streaming import windows as stream_windows
+    folder, _ = landed
+    r = sensors.parse_readings(spark.read.parquet(folder))
+    kept_batch = lateness.kept_after_window_close(
+        lateness.lateness_audit(r, single_chunk("seq")), 5)
+    aggs = windows.temperature_stats(with_sum=False)
+    want = windows.time_window_stats(kept_batch, ["sensor_id"], 5, aggs=aggs)
+
+    out = tempfile.mkdtemp(prefix="eventlens-win-")
+    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0, 5)
+    emitted = stream_windows.window_stream(
+        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA),
+        ["sensor_id"], 5, 2.0, aggs)
+    emitted = run(emitted)
+    # each window is emitted at most once and, when emitted, is already complete
+    assert emitted.count() == emitted.select("sensor_id", "window_start").distinct().count()
+    assert emitted.count() > 0.9 * want.count()
+    assert set(spark_rows(emitted)) <= set(spark_rows(want))
+    closed = stream_windows.flush_open_windows(
+        emitted, windows.time_window_stats(spark.read.parquet(kept_dir), ["sensor_id"], 5,
+                                           aggs=aggs), ["sensor_id"])
+    assert spark_rows(closed) == spark_rows(want)
