@@ -61,3 +61,18 @@ def repeat_login(logins: DataFrame, as_of: str,
     return (d.filter(F.col("next1.event_time") < F.lit(as_of).cast("timestamp"))
             .select(key, F.col("seq").alias("first_seq"), F.col("time").alias("first_time"),
                     F.col("next1.time").alias("next_time")))
+
+
+def describe_rising(matches: DataFrame) -> DataFrame:
+    """Add ``message``: a line of text naming the sensor and its three rising readings."""
+    return matches.withColumn("message", F.format_string(
+        "%s rose three times in a row (readings %d, %d, %d) to %s at %d", F.col("sensor_id"),
+        F.col("seq1"), F.col("seq2"), F.col("seq3"), F.col("temperature").cast("string"),
+        F.col("timestamp")))
+
+
+def describe_repeat_login(pairs: DataFrame) -> DataFrame:
+    """Add ``message``: the user and the times of the two logins."""
+    return pairs.withColumn("message", F.format_string(
+        "%s logged in at %d and again at %d", F.col("id"), F.col("first_time"),
+        F.col("next_time")))

@@ -40,3 +40,14 @@ def round_robin(messages: DataFrame, partitions: int, chunking: Chunking,
 def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options for ``writeStream.format("kafka")`` publishing to one topic."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+
+
+def write_kafka(messages: DataFrame, options: dict[str, str]) -> None:
+    """Publish a batch of messages (``value`` and optional ``key``/``partition``) to Kafka."""
+    messages.write.format("kafka").options(**options).save()
+
+
+def write_kafka_stream(messages: DataFrame, options: dict[str, str], checkpoint: str):
+    """Publish a stream of messages to Kafka with its progress kept in ``checkpoint``."""
+    return (messages.writeStream.format("kafka").options(**options)
+            .option("checkpointLocation", checkpoint).start())
