@@ -293,9 +293,23 @@ def stream_repeat_login(spark: SparkSession, data_dir: str,
     return patterns.repeat_login(kept, as_of)
 
 
+LOGINS_SCHEMA = ("seq bigint, id string, username string, channel string, time bigint, "
+                 "event_time timestamp")
+
+
 def stream_hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per hour over logins whose hour had not closed at arrival."""
+    """Distinct users per hour over logins whose hour had not closed at arrival.
+
+    The kept logins are counted by a second stream (distinct pairs, then users per hour) that
+    writes each hour once when closed; hours still open at the end are closed from the kept rows.
+    """
     run = run_folder(spark, "stream_hourly_distinct_users")
-    kept = spark.read.parquet(land_on_time(spark, stream_logins(spark, data_dir), run,
-                                           f"{run}/checkpoint", delay=2.0, window_size=3600))
-    return users.distinct_users(kept, 3600)
+    kept_dir = land_on_time(spark, stream_logins(spark, data_dir), run, f"{run}/checkpoint",
+                            delay=2.0, window_size=3600)
+    emitted = stream_windows.distinct_users_stream(
+        stream_windows.read_landed_stream(spark, kept_dir, LOGINS_SCHEMA), 3600, 2.0)
+    run_to_folder(emitted, f"{run}/hours", f"{run}/checkpoint-hours")
+    emitted = spark.read.parquet(f"{run}/hours")
+    complete = users.distinct_users(spark.read.parquet(kept_dir), 3600)
+    missing = complete.join(emitted.select("window_end"), "window_end", "left_anti")
+    return emitted.unionByName(missing)

@@ -57,3 +57,19 @@ def flush_open_windows(emitted: DataFrame, complete: DataFrame,
     missing = complete.join(emitted.select(*keys, "window_start"), [*keys, "window_start"],
                             "left_anti")
     return emitted.unionByName(missing)
+
+
+def distinct_users_stream(stream: DataFrame, size: float, delay: float, user: str = "id",
+                          time_col: str = "event_time") -> DataFrame:
+    """Exact distinct users per window of a stream, for append mode.
+
+    Two chained stateful aggregations: distinct (window, user) pairs, then a count per window,
+    re-windowed on ``window_time`` so the second one knows the event time. Each window's count
+    is written once, when the watermark has passed it.
+    """
+    pairs = (bounded_watermark(stream, delay, time_col)
+             .groupBy(F.window(time_col, seconds(size)).alias("window"), user).agg(
+                 F.count(F.lit(1)).alias("_n")))
+    counts = pairs.groupBy(F.window(F.window_time("window"), seconds(size)).alias("window")).agg(
+        F.count(F.lit(1)).alias("users"))
+    return counts.select(F.col("window.end").alias("window_end"), "users")

@@ -127,3 +127,31 @@ def test_windows_emitted_once_when_closed(spark, landed):
         emitted, windows.time_window_stats(spark.read.parquet(kept_dir), ["sensor_id"], 5,
                                            aggs=aggs), ["sensor_id"])
     assert spark_rows(closed) == spark_rows(want)
+
+
+def test_hourly_users_emitted_once_when_closed(spark, data_root):
+    from eventlens.operators import users
+    from eventlens.sources.parse import LOGIN_COLUMNS, parse_logins, with_login_fields
+    from eventlens.streaming import windows as stream_windows
+
+    folder = tempfile.mkdtemp(prefix="eventlens-logins-")
+    lines = spark.read.parquet(f"{data_root}/sf0.01/login_lines.parquet")
+    pdf = lines.toPandas().sort_values("seq")
+    for i, part in enumerate(range(0, len(pdf), len(pdf) // PARTS + 1)):
+        pdf.iloc[part:part + len(pdf) // PARTS + 1].to_parquet(f"{folder}/login_lines-{i}.parquet")
+    logins = parse_logins(lines)
+    audited = lateness.lateness_audit(logins, single_chunk("seq"))
+    want = users.distinct_users(lateness.kept_after_window_close(audited, 3600), 3600)
+
+    stream = with_login_fields(stream_lines(spark, folder, "login_lines", files_per_batch=1)) \
+        .filter("valid").select(*LOGIN_COLUMNS)
+    out = tempfile.mkdtemp(prefix="eventlens-hours-")
+    kept_dir = land_on_time(spark, stream, out, f"{out}/ckpt", 2.0, 3600)
+    emitted = run(stream_windows.distinct_users_stream(
+        stream_windows.read_landed_stream(spark, kept_dir, streams.LOGINS_SCHEMA), 3600, 2.0))
+    assert emitted.count() == emitted.select("window_end").distinct().count() > 0
+    assert set(spark_rows(emitted)) <= set(spark_rows(want))
+    complete = users.distinct_users(spark.read.parquet(kept_dir), 3600)
+    closed = emitted.unionByName(complete.join(emitted.select("window_end"), "window_end",
+                                               "left_anti"))
+    assert spark_rows(closed) == spark_rows(want)
