@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import custom
-from eventlens.operators.aggregates import word_occurrences
+from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.sensors import readings, seq_chunks
 from eventlens.plans.streams import stream_readings
 from eventlens.plans.text import text_lines
@@ -107,9 +107,8 @@ def custom_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     words = custom.flat_map(text_lines(spark, data_dir), capitalised,
                             "seq bigint, word string, n bigint")
-    counted = custom.reduce_by_key(words, "word", ["seq"], ["n"],
-                                   lambda a, b: (a[0] + b[0],),
-                                   seq_chunks_for(words))
+    counted = custom.reduce_by_key(words, "word", ["seq"], ["n"], lambda a, b: (a[0] + b[0],),
+                                   plan_chunks(words, "seq"))
     return (hot.select(F.lit("readings").alias("source"), F.col("sensor_id").alias("key"),
                        F.col("n").alias("count"), F.col("fahrenheit").alias("value"),
                        F.col("seq").alias("hottest_seq"))
@@ -118,12 +117,3 @@ def custom_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
                                         F.lit(None).cast("double").alias("value"),
                                         F.lit(None).cast("bigint").alias("hottest_seq"))))
 
-
-def seq_chunks_for(df: DataFrame):
-    from eventlens.operators.ordered import plan_chunks
-
-    return plan_chunks(df, "seq")
-
-
-__all__ = ["custom_keyed_process", "custom_row_functions", "custom_window_function",
-           "word_occurrences"]
