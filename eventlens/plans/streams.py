@@ -273,9 +273,22 @@ def stream_session_window_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_sustained_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sustained-rise alerts over readings not behind a 2 s watermark."""
-    kept = _kept_readings(spark, data_dir, "stream_sustained_rise_alert", None)
-    return alerts.sustained_rise_alert(kept, plan_chunks(kept, "timestamp"), 2)
+    """Sustained-rise alerts over readings not behind a 2 s watermark.
+
+    A second stream keeps per-sensor state and event-time timers over the kept readings and
+    emits each alert once the watermark passes its timer. At the end of the input the timers
+    still pending (and readings the watermark has not reached) are settled from the kept rows.
+    """
+    run = run_folder(spark, "stream_sustained_rise_alert")
+    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
+                            delay=2.0)
+    fired = stateful.sustained_rise_alerts(
+        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 2, 2.0)
+    run_to_folder(fired, f"{run}/alerts", f"{run}/checkpoint-alerts")
+    emitted = spark.read.parquet(f"{run}/alerts")
+    kept = spark.read.parquet(kept_dir)
+    complete = alerts.sustained_rise_alert(kept, plan_chunks(kept, "timestamp"), 2)
+    return emitted.unionByName(complete.join(emitted, ["sensor_id", "alert_time"], "left_anti"))
 
 
 def stream_rising_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

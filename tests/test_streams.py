@@ -155,3 +155,18 @@ def test_hourly_users_emitted_once_when_closed(spark, data_root):
     closed = emitted.unionByName(complete.join(emitted.select("window_end"), "window_end",
                                                "left_anti"))
     assert spark_rows(closed) == spark_rows(want)
+
+
+def test_rise_timers_fire_as_watermark_passes(spark, landed):
+    from eventlens.streaming import windows as stream_windows
+    folder, _ = landed
+    r = sensors.parse_readings(spark.read.parquet(folder))
+    kept_batch = lateness.kept_on_time(lateness.lateness_audit(r, single_chunk("seq")))
+    want = alerts.sustained_rise_alert(kept_batch, single_chunk("timestamp"), 2)
+    out = tempfile.mkdtemp(prefix="eventlens-rise-")
+    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0)
+    fired = run(stateful.sustained_rise_alerts(
+        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 2, 2.0))
+    got, expected = spark_rows(fired), spark_rows(want)
+    assert len(got) == len(set(got)) > 0.8 * len(expected)
+    assert set(got) <= set(expected)
