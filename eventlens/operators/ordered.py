@@ -150,7 +150,9 @@ def with_running(df: DataFrame, keys: list[str], order: list[str], chunking: Chu
             summary_cols.append(F.count(a.value).alias(f"_ch_{a.name}"))
         else:
             summary_cols.append(_WITHIN[a.kind](a.value).alias(f"_ch_{a.name}"))
-    summary = d.groupBy(*keys, CHUNK).agg(*summary_cols)
+    # Summaries come from a partial hash aggregate of the input rather than from the sorted
+    # windows, so the carry branch shuffles one small row per task and chunk, not every row.
+    summary = with_chunk(df, chunking).groupBy(*keys, CHUNK).agg(*summary_cols)
     wp = Window.partitionBy(*keys).orderBy(CHUNK)
     earlier = wp.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -200,15 +202,28 @@ def with_predecessors(df: DataFrame, keys: list[str], order: list[str], chunking
             d = d.withColumnRenamed(f"_lag{j}", f"{prefix}{j}")
         return d.drop(CHUNK, "_row", "_pos")
 
-    d = d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK)))
-    tails = d.filter(F.col("_pos") > F.col("_n") - k).select(*keys, CHUNK, *order, "_row", "_pos",
-                                                           "_n")
-    wt = Window.partitionBy(*keys).orderBy(*order)
-    for i in range(1, k):
-        tails = tails.withColumn(f"_tail{i}", F.lag("_row", i).over(wt))
-    last = (tails.filter(F.col("_pos") == F.col("_n"))
-            .withColumnRenamed("_row", "_tail0"))
     wc = Window.partitionBy(*keys).orderBy(CHUNK)
+    if k == 1:
+        # The last row of each chunk, by a partial hash aggregate of the input.
+        # With one payload and one order column max_by keeps a fixed-width buffer, so Spark
+        # can hash-aggregate; a struct maximum needs a sort-based aggregate.
+        grouped = with_chunk(df, chunking).groupBy(*keys, CHUNK)
+        if len(payload) == 1 and len(order) == 1:
+            last = grouped.agg(F.max_by(payload[0], order[0]).alias("_v")).select(
+                *keys, CHUNK, F.struct(F.col("_v").alias(payload[0])).alias("_tail0"))
+        else:
+            last = (grouped.agg(F.max(F.struct(*order, F.struct(*payload).alias("_row")))
+                                .alias("_last"))
+                    .select(*keys, CHUNK, F.col("_last._row").alias("_tail0")))
+    else:
+        d = d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK)))
+        tails = d.filter(F.col("_pos") > F.col("_n") - k).select(*keys, CHUNK, *order, "_row",
+                                                               "_pos", "_n")
+        wt = Window.partitionBy(*keys).orderBy(*order)
+        for i in range(1, k):
+            tails = tails.withColumn(f"_tail{i}", F.lag("_row", i).over(wt))
+        last = (tails.filter(F.col("_pos") == F.col("_n"))
+                .withColumnRenamed("_row", "_tail0"))
     carry = last.select(*keys, CHUNK, *[F.lag(f"_tail{i}", 1).over(wc).alias(f"_carry{i}")
                                         for i in range(k)])
     d = _carry_join(d, carry, keys, chunking)
@@ -217,5 +232,6 @@ def with_predecessors(df: DataFrame, keys: list[str], order: list[str], chunking
         for pos in range(1, j + 1):
             value = F.when(F.col("_pos") == pos, F.col(f"_carry{j - pos}")).otherwise(value)
         d = d.withColumn(f"{prefix}{j}", value)
-    return d.drop(CHUNK, "_row", "_pos", "_n", *[f"_lag{j}" for j in range(1, k + 1)],
+    leftovers = [c for c in ("_n",) if c in d.columns]
+    return d.drop(CHUNK, "_row", "_pos", *leftovers, *[f"_lag{j}" for j in range(1, k + 1)],
                   *[f"_carry{i}" for i in range(k)])
