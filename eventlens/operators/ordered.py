@@ -26,6 +26,13 @@ DEFAULT_ROWS_PER_CHUNK = 2_000_000
 # chunks it is broadcast to the join, above it the join shuffles.
 BROADCAST_CHUNK_LIMIT = 200_000
 CHUNK = "_chunk"
+# Session setting that overrides DEFAULT_ROWS_PER_CHUNK for the named jobs.
+ROWS_PER_CHUNK_CONF = "eventlens.rowsPerChunk"
+
+
+def rows_per_chunk(spark, default: int = DEFAULT_ROWS_PER_CHUNK) -> int:
+    """Rows per chunk for this session: ``eventlens.rowsPerChunk`` if set, else the default."""
+    return int(spark.conf.get(ROWS_PER_CHUNK_CONF, str(default)))
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import patterns, users
-from eventlens.operators.ordered import DEFAULT_ROWS_PER_CHUNK
+from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 from eventlens.sources.parse import login_quarantine, parse_logins
 
@@ -90,6 +90,7 @@ REPEAT_LOGIN_SQL = _with_logins(
 
 
 def repeat_login(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                 rows_per_chunk: int | None = None) -> DataFrame:
     """Each recent login paired with the same user's next login before ``as_of``."""
-    return patterns.repeat_login(logins(spark, data_dir), as_of, rows_per_chunk)
+    return patterns.repeat_login(logins(spark, data_dir), as_of,
+                                 rows_per_chunk or session_rows_per_chunk(spark))

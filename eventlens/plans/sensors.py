@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import aggregates, alerts, lateness, patterns, routing, windows
-from eventlens.operators.ordered import DEFAULT_ROWS_PER_CHUNK, Chunking, plan_chunks
+from eventlens.operators.ordered import Chunking, plan_chunks
+from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 from eventlens.sources.parse import parse_readings, reading_quarantine
 
@@ -33,23 +34,25 @@ TIME_PLAN_SAMPLE_ROWS = 500_000
 
 
 def seq_chunks(spark: SparkSession, data_dir: str,
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
+               rows_per_chunk: int | None = None) -> Chunking:
     """Chunks of arrival order, planned from the raw lines.
 
     The line count comes from parquet metadata; only a table larger than one chunk costs a
     scan of its ``seq`` column.
     """
     lines = sensor_lines(spark, data_dir)
-    return plan_chunks(lines, "seq", rows_per_chunk, total_rows=lines.count())
+    size = rows_per_chunk or session_rows_per_chunk(spark)
+    return plan_chunks(lines, "seq", size, total_rows=lines.count())
 
 
 def time_chunks(spark: SparkSession, data_dir: str,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> Chunking:
+                rows_per_chunk: int | None = None) -> Chunking:
     """Chunks of event seconds, for operators ordered by event time.
 
     Sized by the line count; where the event times lie is read from a sample of parsed lines.
     """
     lines = sensor_lines(spark, data_dir)
+    rows_per_chunk = rows_per_chunk or session_rows_per_chunk(spark)
     total = lines.count()
     if total <= rows_per_chunk:
         return plan_chunks(lines, "timestamp", rows_per_chunk, total_rows=total)

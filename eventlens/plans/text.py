@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import aggregates
-from eventlens.operators.ordered import DEFAULT_ROWS_PER_CHUNK, plan_chunks
+from eventlens.operators.ordered import plan_chunks
+from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 
 
@@ -45,12 +46,13 @@ def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, data_dir: str,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int | None = None) -> DataFrame:
     """For each word occurrence in line order, that word's count so far.
 
     Chunks of line seq are planned from the token occurrences, so each chunk of a common word
     holds about ``rows_per_chunk`` occurrences at most.
     """
     lines = text_lines(spark, data_dir)
-    chunking = plan_chunks(aggregates.word_occurrences(lines), "seq", rows_per_chunk)
+    chunking = plan_chunks(aggregates.word_occurrences(lines), "seq",
+                           rows_per_chunk or session_rows_per_chunk(spark))
     return aggregates.running_word_count(lines, chunking)
