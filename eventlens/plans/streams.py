@@ -299,11 +299,22 @@ def stream_rising_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_repeat_login(spark: SparkSession, data_dir: str,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Repeat logins over logins not behind a 2 s watermark."""
+    """Repeat logins over logins not behind a 2 s watermark.
+
+    A second stream pairs each user's logins in event-time order as the watermark reaches them;
+    pairs whose second login the watermark had not reached at the end are settled from the
+    kept rows.
+    """
     run = run_folder(spark, "stream_repeat_login")
-    kept = spark.read.parquet(land_on_time(spark, stream_logins(spark, data_dir), run,
-                                           f"{run}/checkpoint", delay=2.0))
-    return patterns.repeat_login(kept, as_of)
+    kept_dir = land_on_time(spark, stream_logins(spark, data_dir), run, f"{run}/checkpoint",
+                            delay=2.0)
+    paired = stateful.repeat_logins(
+        stream_windows.read_landed_stream(spark, kept_dir, LOGINS_SCHEMA), as_of, 2.0)
+    run_to_folder(paired, f"{run}/pairs", f"{run}/checkpoint-pairs")
+    emitted = spark.read.parquet(f"{run}/pairs")
+    complete = patterns.repeat_login(spark.read.parquet(kept_dir), as_of)
+    return emitted.unionByName(complete.join(emitted.select("first_seq"), "first_seq",
+                                             "left_anti"))
 
 
 LOGINS_SCHEMA = ("seq bigint, id string, username string, channel string, time bigint, "

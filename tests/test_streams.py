@@ -170,3 +170,29 @@ def test_rise_timers_fire_as_watermark_passes(spark, landed):
     got, expected = spark_rows(fired), spark_rows(want)
     assert len(got) == len(set(got)) > 0.8 * len(expected)
     assert set(got) <= set(expected)
+
+
+def test_repeat_logins_paired_as_watermark_passes(spark, data_root):
+    from eventlens.operators import patterns
+    from eventlens.sources.parse import LOGIN_COLUMNS, with_login_fields
+    from eventlens.streaming import windows as stream_windows
+
+    as_of = "2021-03-02 12:30:00"
+    folder = tempfile.mkdtemp(prefix="eventlens-logins-")
+    lines = spark.read.parquet(f"{data_root}/sf0.01/login_lines.parquet")
+    # keep this test's logins in seconds, so no far-future time stops the watermark's meaning
+    lines = lines.filter(~F.col("line").rlike(" [0-9]{13}$"))
+    pdf = lines.toPandas().sort_values("seq")
+    step = len(pdf) // PARTS + 1
+    for i, part in enumerate(range(0, len(pdf), step)):
+        pdf.iloc[part:part + step].to_parquet(f"{folder}/login_lines-{i}.parquet")
+    stream = with_login_fields(stream_lines(spark, folder, "login_lines", files_per_batch=1)) \
+        .filter("valid").select(*LOGIN_COLUMNS)
+    out = tempfile.mkdtemp(prefix="eventlens-pairs-")
+    kept_dir = land_on_time(spark, stream, out, f"{out}/ckpt", 2.0)
+    want = spark_rows(patterns.repeat_login(spark.read.parquet(kept_dir), as_of))
+    paired = run(stateful.repeat_logins(
+        stream_windows.read_landed_stream(spark, kept_dir, streams.LOGINS_SCHEMA), as_of, 2.0))
+    got = spark_rows(paired)
+    assert len(got) == len(set(got)) > 0.8 * len(want) > 0
+    assert set(got) <= set(want)
