@@ -46,6 +46,18 @@ def split_outputs(df: DataFrame, column: str = "output") -> dict[str, DataFrame]
     return {label: df.filter(F.col(column) == label) for label in labels}
 
 
+def fan_out(df: DataFrame, selections: dict[str, Column], column: str = "side") -> DataFrame:
+    """One output row per selection a row belongs to, marked with the selection's name.
+
+    The same result as the tagged union of ``df.filter(condition)`` per selection, in a single
+    pass over ``df``: each row carries the list of names whose condition holds and is exploded
+    over it, so the input is read and parsed once however many selections there are.
+    """
+    names = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                      for name, cond in selections.items()])
+    return df.select(F.explode(F.array_compact(names)).alias(column), "*")
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Merge frames of the same columns, keeping duplicates."""
     out = frames[0]

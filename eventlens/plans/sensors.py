@@ -15,7 +15,7 @@ from eventlens.operators import aggregates, alerts, lateness, patterns, routing,
 from eventlens.operators.ordered import Chunking, plan_chunks
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
-from eventlens.sources.parse import parse_readings, reading_quarantine
+from eventlens.sources.parse import QUARANTINE_COLUMNS, READING_COLUMNS, parse_readings
 
 READING_FIELDS = ["seq", "sensor_id", "timestamp", "temperature"]
 
@@ -98,13 +98,21 @@ def ingest_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Land parsed readings and quarantined lines as two parquet tables under ``out_dir``.
 
-    The parse runs once per table write; valid plus quarantined lines account for every
-    input line because the two outputs split one ``valid`` flag.
+    The lines are parsed once and kept (memory, then disk) for the two writes; valid plus
+    quarantined lines account for every input line because both outputs split one ``valid``
+    flag.
     """
-    lines = sensor_lines(spark, data_dir)
+    from eventlens.sources.parse import keep_where, with_reading_fields
+
     paths = {"readings": f"{out_dir}/readings", "quarantine": f"{out_dir}/quarantine"}
-    parse_readings(lines).write.mode("overwrite").parquet(paths["readings"])
-    reading_quarantine(lines).write.mode("overwrite").parquet(paths["quarantine"])
+    parsed = with_reading_fields(sensor_lines(spark, data_dir)).persist()
+    try:
+        keep_where(parsed, "valid", READING_COLUMNS).write.mode("overwrite").parquet(
+            paths["readings"])
+        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+            paths["quarantine"])
+    finally:
+        parsed.unpersist()
     return paths
 
 
@@ -159,9 +167,9 @@ def write_routes(spark: SparkSession, data_dir: str, out_dir: str,
     from eventlens.sinks.files import write_labelled
 
     tagged = routed(spark, data_dir, threshold)
-    selections = routing.connect_tagged({
-        "high": routing.select_routes(tagged, ["high"]),
-        "all": routing.select_routes(tagged, ["high", "low"]),
+    selections = routing.fan_out(tagged, {
+        "high": F.arrays_overlap("tags", F.array(F.lit("high"))),
+        "all": F.arrays_overlap("tags", F.array(F.lit("high"), F.lit("low"))),
     }, column="label")
     write_labelled(selections, out_dir, "label")
 
@@ -175,11 +183,17 @@ UNION_ROUTES_SQL = _with_readings(
 
 
 def union_routes(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
-    """The high and low selections merged back into one, duplicates kept."""
+    """The high and low selections merged back into one, duplicates kept.
+
+    Written as one pass that sends each reading to every selection holding it, rather than a
+    union of two filtered reads of the same files.
+    """
     tagged = routed(spark, data_dir, threshold)
-    cols = [*READING_FIELDS, "route"]
-    return routing.union_all(routing.select_routes(tagged, ["high"]).select(*cols),
-                             routing.select_routes(tagged, ["low"]).select(*cols))
+    merged = routing.fan_out(tagged, {
+        "high": F.arrays_overlap("tags", F.array(F.lit("high"))),
+        "low": F.arrays_overlap("tags", F.array(F.lit("low"))),
+    }, column="_selection")
+    return merged.select(*READING_FIELDS, "route")
 
 
 CONNECT_ROUTES_SQL = _with_readings(
@@ -192,10 +206,10 @@ CONNECT_ROUTES_SQL = _with_readings(
 def connect_routes(spark: SparkSession, data_dir: str, threshold: float = 30.0) -> DataFrame:
     """The high and the all selections carried together, each row marked with its side."""
     tagged = routed(spark, data_dir, threshold)
-    return routing.connect_tagged({
-        "high": routing.select_routes(tagged, ["high"]).select(*READING_FIELDS),
-        "all": routing.select_routes(tagged, ["high", "low"]).select(*READING_FIELDS),
-    })
+    return routing.fan_out(tagged, {
+        "high": F.arrays_overlap("tags", F.array(F.lit("high"))),
+        "all": F.arrays_overlap("tags", F.array(F.lit("high"), F.lit("low"))),
+    }).select("side", *READING_FIELDS)
 
 
 FREEZING_SIDE_OUTPUT_SQL = _with_readings(
