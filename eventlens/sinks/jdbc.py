@@ -24,16 +24,16 @@ def merge_latest(table: DataFrame, latest: DataFrame, key: str = "sensor",
     """The table after applying ``latest`` (columns ``_key``, ``_value``).
 
     Every row whose key equals a latest key exactly takes its value (duplicates included);
-    rows with other or null keys stay; each latest key without a row adds one row.
+    rows with other or null keys stay; each latest key without a row adds one row. One full
+    outer join does both the updates and the inserts, so each input is read once.
     """
-    matched = table.join(latest, table[key] == latest["_key"], "left")
-    updated = matched.select(
-        F.col(key), F.when(F.col("_key").isNotNull(), F.col("_value"))
-        .otherwise(F.col(value)).alias(value))
-    present = table.select(F.col(key).alias("_present")).filter(F.col("_present").isNotNull())
-    added = latest.join(present, latest["_key"] == present["_present"], "left_anti").select(
-        F.col("_key").alias(key), F.col("_value").alias(value))
-    return updated.unionByName(added)
+    rows = table.select(F.col(key), F.col(value), F.lit(True).alias("_stored"))
+    merged = rows.join(latest, rows[key] == latest["_key"], "full_outer")
+    stored = F.col("_stored").isNotNull()
+    return merged.select(
+        F.when(stored, F.col(key)).otherwise(F.col("_key")).alias(key),
+        F.when(stored & F.col("_key").isNull(), F.col(value))
+        .otherwise(F.col("_value")).alias(value))
 
 
 def upsert_statements(table: str, staging: str, key: str = "sensor",
