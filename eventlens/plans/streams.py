@@ -266,10 +266,21 @@ def stream_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions (gap 5 s) of readings not behind a 2 s watermark."""
-    kept = _kept_readings(spark, data_dir, "stream_session_window_stats", None)
-    return windows.session_window_stats(kept, ["sensor_id"], 5,
-                                        aggs=windows.temperature_stats(with_sum=False))
+    """Sessions (gap 5 s) of readings not behind a 2 s watermark.
+
+    A second stream keeps each sensor's open session and emits it once no later reading can
+    join it; sessions still open at the end of the input are settled from the kept rows.
+    """
+    run = run_folder(spark, "stream_session_window_stats")
+    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
+                            delay=2.0)
+    sessions = stateful.session_stats(
+        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 5, 2.0)
+    run_to_folder(sessions, f"{run}/sessions", f"{run}/checkpoint-sessions")
+    emitted = spark.read.parquet(f"{run}/sessions")
+    complete = windows.session_window_stats(spark.read.parquet(kept_dir), ["sensor_id"], 5,
+                                            aggs=windows.temperature_stats(with_sum=False))
+    return stream_windows.flush_open_windows(emitted, complete, ["sensor_id"])
 
 
 def stream_sustained_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +299,8 @@ def stream_sustained_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame
     emitted = spark.read.parquet(f"{run}/alerts")
     kept = spark.read.parquet(kept_dir)
     complete = alerts.sustained_rise_alert(kept, plan_chunks(kept, "timestamp"), 2)
-    return emitted.unionByName(complete.join(emitted, ["sensor_id", "alert_time"], "left_anti"))
+    return emitted.unionByName(
+        stream_windows.not_emitted(complete, emitted, ["sensor_id", "alert_time"]))
 
 
 def stream_rising_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,8 +325,7 @@ def stream_repeat_login(spark: SparkSession, data_dir: str,
     run_to_folder(paired, f"{run}/pairs", f"{run}/checkpoint-pairs")
     emitted = spark.read.parquet(f"{run}/pairs")
     complete = patterns.repeat_login(spark.read.parquet(kept_dir), as_of)
-    return emitted.unionByName(complete.join(emitted.select("first_seq"), "first_seq",
-                                             "left_anti"))
+    return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["first_seq"]))
 
 
 LOGINS_SCHEMA = ("seq bigint, id string, username string, channel string, time bigint, "
@@ -335,5 +346,4 @@ def stream_hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFram
     run_to_folder(emitted, f"{run}/hours", f"{run}/checkpoint-hours")
     emitted = spark.read.parquet(f"{run}/hours")
     complete = users.distinct_users(spark.read.parquet(kept_dir), 3600)
-    missing = complete.join(emitted.select("window_end"), "window_end", "left_anti")
-    return emitted.unionByName(missing)
+    return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["window_end"]))

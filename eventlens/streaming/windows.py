@@ -47,6 +47,19 @@ def read_landed_stream(spark: SparkSession, folder: str, schema) -> DataFrame:
             .parquet(folder))
 
 
+def not_emitted(complete: DataFrame, emitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``complete`` whose ``keys`` do not occur in ``emitted``.
+
+    Written as a left outer join and a null test rather than a left anti join: Spark pushes an
+    anti join below an aggregate whose grouping columns it compares, and for a session window
+    that grouping column is each reading's own window before sessions merge, which would wrongly
+    keep sessions that were emitted.
+    """
+    seen = emitted.select(*keys).distinct().withColumn("_emitted", F.lit(True))
+    return (complete.join(seen, list(keys), "left").filter(F.col("_emitted").isNull())
+            .drop("_emitted"))
+
+
 def flush_open_windows(emitted: DataFrame, complete: DataFrame,
                        keys: Sequence[str]) -> DataFrame:
     """At the end of a bounded input, add the windows the stream had not closed yet.
@@ -54,9 +67,7 @@ def flush_open_windows(emitted: DataFrame, complete: DataFrame,
     ``complete`` holds every window computed in batch from the same kept rows; the windows the
     stream emitted are complete, so only the missing ones are taken from it.
     """
-    missing = complete.join(emitted.select(*keys, "window_start"), [*keys, "window_start"],
-                            "left_anti")
-    return emitted.unionByName(missing)
+    return emitted.unionByName(not_emitted(complete, emitted, [*keys, "window_start"]))
 
 
 def distinct_users_stream(stream: DataFrame, size: float, delay: float, user: str = "id",

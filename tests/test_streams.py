@@ -196,3 +196,53 @@ def test_repeat_logins_paired_as_watermark_passes(spark, data_root):
     got = spark_rows(paired)
     assert len(got) == len(set(got)) > 0.8 * len(want) > 0
     assert set(got) <= set(want)
+
+
+def test_sessions_closed_once_as_watermark_passes(spark, landed):
+    from eventlens.streaming import windows as stream_windows
+    folder, _ = landed
+    r = sensors.parse_readings(spark.read.parquet(folder))
+    kept_batch = lateness.kept_on_time(lateness.lateness_audit(r, single_chunk("seq")))
+    want = spark_rows(windows.session_window_stats(
+        kept_batch, ["sensor_id"], 5, aggs=windows.temperature_stats(with_sum=False)))
+    out = tempfile.mkdtemp(prefix="eventlens-sessions-")
+    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0)
+    got = spark_rows(run(stateful.session_stats(
+        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 5, 2.0)))
+    assert len(got) == len(set(got)) > 0.8 * len(want)
+    assert set(got) <= set(want)
+
+
+def _batch_kept(spark, data_dir, window_size=None, table="sensor_lines"):
+    from eventlens.plans import logins as login_jobs
+    rows = (sensors.readings(spark, data_dir) if table == "sensor_lines"
+            else login_jobs.logins(spark, data_dir))
+    audited = lateness.lateness_audit(rows, single_chunk("seq"))
+    return (lateness.kept_after_window_close(audited, window_size) if window_size
+            else lateness.kept_on_time(audited)).drop("watermark", "is_late")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_registered_watermark_streams_equal_batch(spark, data_root, folder):
+    from eventlens.operators import patterns, users
+    from eventlens.plans.logins import DEFAULT_AS_OF
+    data_dir = f"{data_root}/{folder}"
+    stats = windows.temperature_stats(with_sum=False)
+    cases = {
+        streams.stream_tumbling_window_counts: windows.time_window_stats(
+            _batch_kept(spark, data_dir, 5), ["sensor_id"], 5, aggs=stats),
+        streams.stream_window_contents: windows.window_contents(
+            _batch_kept(spark, data_dir, 5), ["sensor_id"], 5),
+        streams.stream_session_window_stats: windows.session_window_stats(
+            _batch_kept(spark, data_dir), ["sensor_id"], 5, aggs=stats),
+        streams.stream_sustained_rise_alert: alerts.sustained_rise_alert(
+            _batch_kept(spark, data_dir), single_chunk("timestamp"), 2),
+        streams.stream_rising_sequence: patterns.rising_sequence(
+            _batch_kept(spark, data_dir), single_chunk("timestamp"), 2),
+        streams.stream_repeat_login: patterns.repeat_login(
+            _batch_kept(spark, data_dir, table="login_lines"), DEFAULT_AS_OF),
+        streams.stream_hourly_distinct_users: users.distinct_users(
+            _batch_kept(spark, data_dir, 3600, table="login_lines"), 3600),
+    }
+    for job, want in cases.items():
+        assert spark_rows(job(spark, data_dir)) == spark_rows(want), job.__name__
