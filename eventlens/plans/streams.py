@@ -208,14 +208,6 @@ def topic_jump_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- watermarks
 
-def _kept_readings(spark: SparkSession, data_dir: str, job: str,
-                   window_size: float | None) -> DataFrame:
-    run = run_folder(spark, job)
-    kept = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
-                        delay=2.0, window_size=window_size)
-    return spark.read.parquet(kept)
-
-
 READINGS_SCHEMA = ("seq bigint, sensor_id string, timestamp bigint, temperature double, "
                    "event_time timestamp")
 
@@ -304,9 +296,22 @@ def stream_sustained_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_rising_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unkeyed rising triple over readings not behind a 2 s watermark."""
-    kept = _kept_readings(spark, data_dir, "stream_rising_sequence", None)
-    return patterns.rising_sequence(kept, plan_chunks(kept, "timestamp"), 2, scope="global")
+    """The unkeyed rising triple over readings not behind a 2 s watermark.
+
+    A second stream keeps the kept readings per ten-second event-time bucket (with the last two
+    seconds of each bucket copied into the next) and matches a bucket once the watermark reaches
+    its end; buckets still open at the end of the input are settled from the kept rows.
+    """
+    run = run_folder(spark, "stream_rising_sequence")
+    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
+                            delay=2.0)
+    matches = stateful.rising_triples(
+        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 2, 10, 2.0)
+    run_to_folder(matches, f"{run}/matches", f"{run}/checkpoint-matches")
+    emitted = spark.read.parquet(f"{run}/matches")
+    kept = spark.read.parquet(kept_dir)
+    complete = patterns.rising_sequence(kept, plan_chunks(kept, "timestamp"), 2, scope="global")
+    return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["seq3"]))
 
 
 def stream_repeat_login(spark: SparkSession, data_dir: str,

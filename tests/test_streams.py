@@ -246,3 +246,18 @@ def test_registered_watermark_streams_equal_batch(spark, data_root, folder):
     }
     for job, want in cases.items():
         assert spark_rows(job(spark, data_dir)) == spark_rows(want), job.__name__
+
+
+def test_rising_triples_matched_as_buckets_close(spark, landed):
+    from eventlens.operators import patterns
+    from eventlens.streaming import windows as stream_windows
+    folder, _ = landed
+    r = sensors.parse_readings(spark.read.parquet(folder))
+    kept_batch = lateness.kept_on_time(lateness.lateness_audit(r, single_chunk("seq")))
+    want = spark_rows(patterns.rising_sequence(kept_batch, single_chunk("timestamp"), 2))
+    out = tempfile.mkdtemp(prefix="eventlens-triples-")
+    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0)
+    got = spark_rows(run(stateful.rising_triples(
+        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 2, 10, 2.0)))
+    assert len(got) == len(set(got)) > 0.8 * len(want)
+    assert set(got) <= set(want)
