@@ -63,6 +63,7 @@ def test_text_form_round_trip(spark, data_root):
 
 
 def test_merge_latest_small(spark):
+    # a stored table and readings made up for the test
     table = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("b", 7.0), (None, 5.0)],
                                   "sensor string, temps double")
     rows = spark.createDataFrame([(1, "b", 9.0), (2, "c", 4.0), (3, "b", 3.0)],
@@ -76,6 +77,7 @@ def test_merge_latest_small(spark):
 def test_jdbc_upsert_and_copy(spark):
     url = f"jdbc:derby:memory:upsert_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": DERBY}
+    # an in-memory database and rows made up for the test
     spark.createDataFrame([("a", 1.0), ("b", 2.0)], "sensor string, temps double").write \
         .option("createTableColumnTypes", "sensor VARCHAR(64), temps DOUBLE") \
         .jdbc(url, "TEMPS", mode="overwrite", properties=props)

@@ -54,6 +54,7 @@ def test_window_function_sees_whole_windows(spark, data_root):
 
 
 def test_filter_with_setup_and_flat_map(spark):
+    # text lines made up for the test
     lines = spark.createDataFrame([(1, "Aa bb Cc"), (2, ""), (3, "dd")], "seq bigint, line string")
     opened = []
 

@@ -7,13 +7,13 @@ from eventlens.operators import aggregates, alerts, patterns, routing, users, wi
 from eventlens.operators.ordered import plan_chunks, single_chunk
 from eventlens.sources.parse import parse_logins, parse_readings
 
-EDGE = [  # seq, sensor, seconds, temperature: ties, zeros, negatives and boundaries
+EDGE = [  # made up for the test: seq, sensor, seconds, temperature with ties, zeros, negatives
     (1, "a", 100, 10.0), (2, "a", 100, 11.0), (3, "a", 101, 12.0), (4, "b", 101, 30.0),
     (5, "a", 101, 13.0), (6, "a", 102, 14.0), (7, "b", 103, 32.0), (8, "a", 103, 15.0),
     (9, "b", 104, 0.0), (10, "b", 105, 15.0), (11, "a", 108, 5.0), (12, "a", 114, 5.0),
     (13, "b", 115, -20.0),
 ]
-INLINE = [  # readings of four sensors, several of sensor_3
+INLINE = [  # made-up readings of four sensors, several of sensor_3
     (1, "sensor_4", 1547718202, 33.80018327300259), (2, "sensor_5", 1547718203, 38.80018327300259),
     (3, "sensor_6", 1547718204, 45.80018327300259), (4, "sensor_7", 1547718205, 39.80018327300259),
     (5, "sensor_3", 1547718210, 44.80018327300259), (6, "sensor_3", 1547718211, 100.8001832730025),
@@ -125,6 +125,7 @@ def test_changelog(spark, chunked):
     assert counts["sensor_3"] == 4 and counts["sensor_4"] == 1
 
 
+# Login lines made up for the test.
 LOGIN_LINES = ["u1 ann web 3600", "u1 ann web 14400", "u1 ann app 14460", "u2 bo web 14500",
                "u1 ann web 18000", "u1 ann web 20000", "u2 bo app 40000"]
 
@@ -157,6 +158,7 @@ def test_tokens_and_word_counts(spark):
 
 
 def test_reading_parser(spark):
+    # deliberately malformed lines, made up for the test
     lines = spark.createDataFrame(
         [(1, "f", " a , 100 , 1.5 ,extra"), (2, "f", "a,100"), (3, "f", "a,1.5,2"),
          (4, "f", "a,100,warm"), (5, "f", "a,100,NaN"), (6, "f", "a\t,-7,\r3e2\r"),
@@ -168,6 +170,7 @@ def test_reading_parser(spark):
 
 
 def test_login_parser(spark):
+    # deliberately malformed login lines, made up for the test
     lines = spark.createDataFrame(
         [(1, "f", "u1 ann web 3600 "), (2, "f", "u1 ann web 3600\r"), (3, "f", "u1 ann  web 3"),
          (4, "f", "u1 ann web -"), (5, "f", "U1 ann web 1614557280000"), (6, "f", "u1 ann web")],

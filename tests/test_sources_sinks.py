@@ -13,6 +13,7 @@ from eventlens.sources.landed import read_text_files
 
 def test_text_files_keep_line_order(spark):
     folder = tempfile.mkdtemp(prefix="eventlens-text-")
+    # text files made up for the test
     for name, lines in {"b.txt": ["b1", "b2", "b3"], "a.txt": ["a1", "", "a3 x"]}.items():
         with open(os.path.join(folder, name), "w") as f:
             f.write("\n".join(lines) + "\n")
