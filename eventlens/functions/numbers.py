@@ -15,12 +15,20 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strict_long(text: Column) -> Column:
-    """``text`` as a 64-bit integer, or null unless it is a signed integer that fits."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    """``text`` as a 64-bit integer, or null unless it is a signed integer that fits.
+
+    The cast runs first: text it rejects never reaches the pattern, and the pattern then
+    refuses what the cast alone would accept (surrounding blanks, for instance).
+    """
+    value = text.try_cast("bigint")
+    return F.when(value.isNotNull() & text.rlike(INTEGER_PATTERN), value)
 
 
 def strict_decimal(text: Column) -> Column:
-    """``text`` as a finite double, or null unless it is a plain decimal number."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(value.isNotNull() & ~F.isnan(value)
-                  & (F.abs(value) != F.lit(float("inf"))), value)
+    """``text`` as a finite double, or null unless it is a plain decimal number.
+
+    ``abs(value) < inf`` is false for NaN and for infinities (an overflowing exponent), and
+    null when the cast fails; the value is referenced once more only when it is returned.
+    """
+    value = text.try_cast("double")
+    return F.when((F.abs(value) < F.lit(float("inf"))) & text.rlike(DECIMAL_PATTERN), value)
