@@ -40,5 +40,7 @@ def reading_text(sensor_id: Column, timestamp: Column, temperature: Column) -> C
 
 
 def clock_hms(ts: Column) -> Column:
-    """A timestamp as ``HH:mm:ss`` on the session clock (UTC in these jobs)."""
-    return F.date_format(ts, "HH:mm:ss")
+    """A timestamp as ``HH:mm:ss`` in UTC, whatever the session time zone."""
+    secs = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    return F.format_string("%02d:%02d:%02d", (secs / 3600).cast("int"),
+                           (F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60)))

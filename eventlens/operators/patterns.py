@@ -36,9 +36,22 @@ def rising_sequence(readings: DataFrame, chunking: Chunking, within: int = 2,
                                  F.col("seq").alias("seq3"), key, "timestamp", "temperature")
 
 
+def as_of_seconds(as_of: str) -> int:
+    """A UTC date-time text (``YYYY-MM-DD HH:MM:SS``) as epoch seconds."""
+    import datetime as dt
+
+    return int(dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc).timestamp())
+
+
+def as_of_time(as_of: str):
+    """``as_of`` (UTC) as a timestamp column, independent of the session time zone."""
+    return F.timestamp_seconds(F.lit(as_of_seconds(as_of)))
+
+
 def login_cutoff(as_of: str):
     """The start of the recent period: ``as_of`` truncated to the hour, minus six hours."""
-    return F.date_trunc("hour", F.lit(as_of).cast("timestamp")) - F.expr("INTERVAL 6 HOURS")
+    hour = as_of_seconds(as_of) // 3600 * 3600
+    return F.timestamp_seconds(F.lit(hour - 6 * 3600))
 
 
 def repeat_login(logins: DataFrame, as_of: str,
@@ -58,7 +71,7 @@ def repeat_login(logins: DataFrame, as_of: str,
     chunking = plan_chunks(recent, "_rtime", rows_per_chunk)
     d = with_predecessors(recent, [key], ["_rtime", "_rseq"], chunking,
                           ["time", "event_time"], 1, prefix="next")
-    return (d.filter(F.col("next1.event_time") < F.lit(as_of).cast("timestamp"))
+    return (d.filter(F.col("next1.event_time") < as_of_time(as_of))
             .select(key, F.col("seq").alias("first_seq"), F.col("time").alias("first_time"),
                     F.col("next1.time").alias("next_time")))
 
