@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from eventlens.llm.textbatch import NOT_ALPHANUMERIC, append_columns, ngrams, words
+from eventlens.llm.textbatch import NOT_ALPHANUMERIC, append_columns, ngrams, ranges, words
 
 BLOCK_CHARS = 16 << 20
 MATCH = StructType([StructField("item_id", StringType(), False), StructField("start", LongType(), False),
@@ -73,12 +73,6 @@ def _passages(items: list[tuple[str, str]], window: int) -> Passages | None:
                     opening, np.unique(hashed[np.isin(starts, first)]))
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """All indexes of the ranges that begin at ``starts``."""
-    ends = np.cumsum(counts)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
-
-
 def _search(known: Passages, texts: pa.Array, window: int) -> dict[str, pa.Array]:
     found = words(texts, NOT_ALPHANUMERIC)
     n_words = pa.array(np.bincount(found.row, minlength=len(texts)))
@@ -99,9 +93,9 @@ def _search(known: Passages, texts: pa.Array, window: int) -> dict[str, pa.Array
     if not len(hit):
         return {"n_words": n_words, "matches": empty}
     # One line per place in a training text and use of its passage in an item.
-    at, passage = first[_ranges(low[hit], count[hit])], np.repeat(hit, count[hit])
+    at, passage = first[ranges(low[hit], count[hit])], np.repeat(hit, count[hit])
     uses = np.diff(known.uses)[passage]
-    use = _ranges(known.uses[passage], uses)
+    use = ranges(known.uses[passage], uses)
     at, length = np.repeat(at, uses), np.repeat(known.length[passage], uses)
     item, shift = known.item[use], at - known.offset[use]
     order = np.lexsort((at, shift, item))

@@ -113,10 +113,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words(texts: pa.Array, separators: bytes = SPACES, lower: bool = True) -> Words:
+def words(texts: pa.Array, separators: bytes = SPACES, lower: bool = True, apart: bytes = b"") -> Words:
     """All words of a string array: maximal runs of bytes that are not ``separators``.
 
-    ``lower`` folds A-Z only. Equal words have equal hashes wherever they stand.
+    ``lower`` folds A-Z only. Equal words have equal hashes wherever they stand. A byte of
+    ``apart`` after an ASCII letter begins a word of its own.
     """
     data, offsets = text_bytes(texts)
     values = _byte_values(separators, lower)[data]
@@ -127,6 +128,10 @@ def words(texts: pa.Array, separators: bytes = SPACES, lower: bool = True) -> Wo
     ends = inside[:-1] & ~inside[1:]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
+    if apart:
+        marks = np.flatnonzero(np.isin(data[1:], list(apart))) + 1
+        before = data[marks - 1] | 32
+        edges = np.concatenate([edges, marks[(before >= 97) & (before < 123)]])
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
@@ -147,3 +152,9 @@ def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         hashed = mix(hashed * np.uint64(3) + found.hash[k:last + k])
     first = np.flatnonzero(found.row[:last] == found.row[n - 1:])
     return first, hashed[first]
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All indexes of the ranges that begin at ``starts`` and hold ``counts`` each, in order."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
