@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from eventlens.llm.textbatch import NOT_ALPHANUMERIC, append_columns, ngrams, ranges, words
+from eventlens.llm.textbatch import NOT_ALPHANUMERIC, append_columns, filter_rows, ngrams, ranges, words
 
 BLOCK_CHARS = 16 << 20
 MATCH = StructType([StructField("item_id", StringType(), False), StructField("start", LongType(), False),
@@ -172,11 +172,19 @@ def covered_words(matches: Column) -> Column:
         lambda done: done["n"])
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that share no passage with the benchmark, with their own columns."""
-    names = [f"`{c}`" for c in documents.columns]
-    return find_matches(documents.select(F.struct(*names).alias("row"), "text"), benchmark, window, keep=["row"]).where(
-        F.size("matches") == 0).select("row.*")
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text",
+                        item: str = "item_id") -> DataFrame:
+    """The rows that share no passage with the benchmark, with all their columns; see ``find_matches``."""
+    for block in _blocks(benchmark, item, text):
+        shared = documents.sparkSession.sparkContext.broadcast(_passages(block, window))
+
+        def clean(texts: pa.Array, shared=shared) -> np.ndarray:
+            if shared.value is None:
+                return np.ones(len(texts), bool)
+            return np.diff(_search(shared.value, texts, window)["matches"].offsets) == 0
+
+        documents = filter_rows(documents, text, clean)
+    return documents
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from eventlens.llm.textbatch import append_columns, slices, text_bytes
+from eventlens.llm.textbatch import append_columns, filter_rows, slices, text_bytes
 from eventlens.session import ship_code
 
 UNDETERMINED = "und"
@@ -98,6 +98,19 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> La
                          np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
+def _predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    """Language and posterior probability of every text."""
+    languages, log_prior, log_probability = model
+    row, bucket, has_letter = _trigrams(texts, len(log_probability))
+    if not languages:
+        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    totals = np.stack([np.bincount(row, log_probability[:, k][bucket], len(texts))
+                       for k in range(len(languages))], axis=1) + log_prior
+    score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+    names = [languages[best] if ok else UNDETERMINED for best, ok in zip(totals.argmax(axis=1), has_letter)]
+    return names, np.where(has_letter, score, 0.0)
+
+
 def identify(df: DataFrame, model: LanguageModel, text: str = "text",
              keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the posterior probability of that language (0 to 1).
@@ -110,23 +123,20 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text",
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        languages, log_prior, log_probability = shared.value
-        row, bucket, has_letter = _trigrams(texts, len(log_probability))
-        if not languages:
-            has_letter[:] = False
-            best, score = np.zeros(len(texts), int), np.zeros(len(texts))
-        else:
-            totals = np.stack([np.bincount(row, log_probability[:, k][bucket], len(texts))
-                               for k in range(len(languages))], axis=1) + log_prior
-            best = totals.argmax(axis=1)
-            score = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        names = [languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
-        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(np.where(has_letter, score, 0.0))}
+        names, score = _predict(shared.value, texts)
+        return {"lang_pred": pa.array(names, pa.string()), "score": pa.array(score)}
 
     return append_columns(df, text, compute, [StructField("lang_pred", StringType(), False),
                                               StructField("score", DoubleType(), False)], keep)
 
 
+def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.5,
+                    text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose language is known with at least this probability."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return filter_rows(documents, text, lambda texts: _predict(shared.value, texts)[1] >= least_score)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that has not seen a third of them.
 

@@ -130,6 +130,15 @@ def redact(text: Column, findings: Column) -> Column:
         F.concat(walked["out"], F.substring(text, walked["at"] + 1, F.length(text))))
 
 
+def redact_secrets(documents: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """All rows and columns, with the secrets in their texts replaced by their kinds."""
+    found = scan_new_blobs(documents, ledger, text).where(F.size("findings") > 0).dropDuplicates(["blob_id"])
+    found = found.select(F.col("blob_id").alias("__blob"), F.col("findings").alias("__findings"))
+    joined = documents.join(found, blob_id(F.col(text)) == F.col("__blob"), "left")
+    clean = F.coalesce(redact(F.col(text), F.col("__findings")), F.col(text))
+    return joined.select(*[clean.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+
+
 def spans_text(findings: Column) -> Column:
     """Findings as ``kind:start:end``, comma-joined."""
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")

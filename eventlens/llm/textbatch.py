@@ -55,9 +55,9 @@ def append_columns(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[
     """
     new = {f.name.lower() for f in fields}
     keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
-    source = "__text"
+    source = text if text in keep else "__text"
     ship_code(df.sparkSession)
-    slim = df.select(*[F.col(f"`{c}`") for c in keep], F.col(text).alias(source))
+    slim = df.select(*[F.col(f"`{c}`") for c in keep], *[F.col(text).alias(source)] * (source not in keep))
     schema = StructType([*[df.schema[c] for c in keep], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,6 +71,18 @@ def append_columns(df: DataFrame, text: str, compute: Callable[[pa.Array], dict[
     return slim.mapInArrow(run, schema)
 
 
+def filter_rows(df: DataFrame, text: str, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """Keep the rows, with all their columns, whose text passes a test on slices of texts."""
+    ship_code(df.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                yield part.filter(pa.array(test(part[text])))
+
+    return df.mapInArrow(run, df.schema)
+
+
 class Words(NamedTuple):
     """Words of a slice in text order: row of the text, byte span in the slice, 64-bit hash."""
 
