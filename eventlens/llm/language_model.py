@@ -137,10 +137,10 @@ def _merge_pairs(rows: pa.Table, folder: str, shards: int) -> pa.Table:
     shard = rows["shard"][0].as_py()
     _store(folder, f"pairs-{shard}", keys)
     _store(folder, f"pair-counts-{shard}", np.minimum(count, 0xFFFFFFFF).astype("<u4"))
-    none = np.zeros(len(count), np.int64)
-    opened = np.stack([none, count, none, count == 1, count == 2, count > 2], axis=1)
-    closed = np.stack([count, none, none + 1, none, none, none], axis=1)
-    word, _, stats = _sums(np.concatenate([before, token]), np.concatenate([opened, closed]))
+    word, use = np.unique(np.concatenate([before, token]), return_inverse=True)
+    opener, closer = use[:len(before)], use[len(before):]
+    stats = np.stack([np.bincount(at, weight, len(word)) for at, weight in (
+        (closer, count), (opener, count), (closer, None), *((opener, test) for test in (count == 1, count == 2, count > 2)))], axis=1)
     cuts = np.append(np.searchsorted(word, _bounds(shards, WORD_BITS)), len(word))
     seen = [int((count == k).sum()) for k in (3, 4)]
     out = []
