@@ -124,10 +124,11 @@ def format_turns(records: DataFrame, loss_role: str = "assistant") -> DataFrame:
 
 def read_turns(formatted: Column) -> Column:
     """The turns of a formatted text: the inverse of ``format_turns``."""
+    head = r"(?s)^### ((?:[^\\:]|\\.)*+): "
     blocks = F.split(formatted, TURN_END)
     return F.transform(F.slice(blocks, 1, F.size(blocks) - 1), lambda block: F.struct(
-        unescape(F.regexp_extract(block, r"(?s)^### (.*?[^\\]|)(?<!\\): ", 1)).alias("role"),
-        unescape(F.regexp_replace(block, r"(?s)^### (.*?[^\\]|)(?<!\\): ", "")).alias("text")))
+        unescape(F.regexp_extract(block, head, 1)).alias("role"),
+        unescape(F.regexp_replace(block, head, "")).alias("text")))
 
 
 def read_learned_text(formatted: Column, loss_spans: Column) -> Column:
