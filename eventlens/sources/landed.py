@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def stream_path(data_dir: str, table: str) -> str:
+    """Files of a table for a stream. A pattern, since a stream opens a lone file only through one."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Landed lines (``seq``, ``path``, ``line``) of one landing table."""
     return read_table(spark, data_dir, table).select("seq", "path", "line")
@@ -33,15 +38,13 @@ def stream_lines(spark: SparkSession, data_dir: str, table: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """The same landing table read as a stream of files.
 
-    A stream cannot open a single parquet file, so the folder is read with a glob filter that
-    admits only this table's files (names starting with the table name); files landed later
-    are picked up by later micro-batches.
+    The table may be one file or a folder of part files; files landed later are picked up by
+    later micro-batches.
     """
-    reader = (spark.readStream.schema(LINES_SCHEMA)
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    return reader.parquet(stream_path(data_dir, table))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 def epoch_seconds_to_time(seconds):
     """Epoch seconds as a UTC timestamp; null when the value is outside the timestamp range."""
-    return F.when(F.abs(seconds) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def with_reading_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -31,6 +31,7 @@ def with_reading_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     A line is ``sensor_id,timestamp,temperature``: split on commas (at least three fields,
     later ones ignored), each field trimmed of characters up to U+0020, the timestamp a signed
     64-bit integer and the temperature a finite decimal. Case and inner characters are kept.
+    ``event_time`` is null for a timestamp that no Spark time can hold; the reading stays valid.
     """
     fields = F.split(F.col(line_col), ",", -1)
     sensor_id = control_trim(F.get(fields, 0))
@@ -44,7 +45,7 @@ def with_reading_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = parsed.withColumn("event_time", epoch_seconds_to_time(F.col("timestamp")))
     return parsed.withColumn(
         "valid", F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()
-        & F.col("temperature").isNotNull() & F.col("event_time").isNotNull())
+        & F.col("temperature").isNotNull())
 
 
 def keep_where(parsed: DataFrame, condition: str, columns: list[str]) -> DataFrame:
@@ -85,8 +86,7 @@ def with_login_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.get(fields, 2).alias("channel"),
         strict_long(F.get(fields, 3)).alias("time"))
     parsed = parsed.withColumn("event_time", epoch_seconds_to_time(F.col("time")))
-    return parsed.withColumn(
-        "valid", F.col("time").isNotNull() & F.col("event_time").isNotNull())
+    return parsed.withColumn("valid", F.col("time").isNotNull())
 
 
 def parse_logins(lines: DataFrame) -> DataFrame:

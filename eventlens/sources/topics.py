@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import strict_decimal, strict_long
-from eventlens.sources.landed import table_path
+from eventlens.sources.landed import stream_path, table_path
 
 TOPIC_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                 "timestamp timestamp")
@@ -44,8 +44,8 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str,
 def stream_topic(spark: SparkSession, data_dir: str, topic: str,
                  table: str = "topic_messages") -> DataFrame:
     """Messages of one topic from a landed topic table, read as a stream of files."""
-    return (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
-            .parquet(data_dir).filter(F.col("topic") == topic))
+    return (spark.readStream.schema(TOPIC_SCHEMA).parquet(stream_path(data_dir, table))
+            .filter(F.col("topic") == topic))
 
 
 def value_text(value: str = "value") -> Column:

@@ -13,11 +13,10 @@ EDGE = [  # made up for the test: seq, sensor, seconds, temperature with ties, z
     (9, "b", 104, 0.0), (10, "b", 105, 15.0), (11, "a", 108, 5.0), (12, "a", 114, 5.0),
     (13, "b", 115, -20.0),
 ]
-INLINE = [  # made-up readings of four sensors, several of sensor_3
-    (1, "sensor_4", 1547718202, 33.80018327300259), (2, "sensor_5", 1547718203, 38.80018327300259),
-    (3, "sensor_6", 1547718204, 45.80018327300259), (4, "sensor_7", 1547718205, 39.80018327300259),
-    (5, "sensor_3", 1547718210, 44.80018327300259), (6, "sensor_3", 1547718211, 100.8001832730025),
-    (7, "sensor_3", 1547718221, 10.80018327300259), (8, "sensor_3", 1547718250, 20.80018327300259),
+INLINE = [  # made up for the test: four pumps read once, a fifth four times
+    (1, "pump_a", 5000, 21.5), (2, "pump_b", 5001, 24.0), (3, "pump_c", 5002, 26.5),
+    (4, "pump_d", 5003, 23.0), (5, "pump_e", 5010, 18.0), (6, "pump_e", 5012, 29.5),
+    (7, "pump_e", 5020, 12.0), (8, "pump_e", 5041, 20.0),
 ]
 
 
@@ -94,8 +93,8 @@ def test_jump_alerts(spark, chunked):
     assert seqs(alerts.jump_alert(r, chunked(r, "seq"), zero_is_missing=False)) == [9, 10, 13]
     assert seqs(alerts.jump_alert(r, chunked(r, "seq"), upward=True)) == []
     inline = frame(spark, INLINE)
-    assert seqs(alerts.jump_alert(inline, chunked(inline, "seq"))) == [6, 7, 8]
-    assert seqs(alerts.jump_alert(inline, chunked(inline, "seq"), upward=True)) == [6, 8]
+    assert seqs(alerts.jump_alert(inline, chunked(inline, "seq"))) == [6, 7]
+    assert seqs(alerts.jump_alert(inline, chunked(inline, "seq"), upward=True)) == [6]
 
 
 def test_sustained_rise(spark, chunked):
@@ -104,7 +103,7 @@ def test_sustained_rise(spark, chunked):
     assert sorted(tuple(x) for x in out.collect()) == [("a", 102), ("a", 105)]
     inline = frame(spark, INLINE)
     out = alerts.sustained_rise_alert(inline, chunked(inline, "timestamp"), 2)
-    assert sorted(x["alert_time"] % 1000 for x in out.collect()) == [213, 252]
+    assert sorted(x["alert_time"] % 1000 for x in out.collect()) == [14, 43]
 
 
 def test_rising_sequences(spark, chunked):
@@ -122,7 +121,7 @@ def test_changelog(spark, chunked):
     assert feed.count() == 11
     assert aggregates.count_changelog(r, chunked(r, "seq"), only_adds=True).count() == 8
     counts = {x["sensor_id"]: x["cnt"] for x in aggregates.group_count(r).collect()}
-    assert counts["sensor_3"] == 4 and counts["sensor_4"] == 1
+    assert counts["pump_e"] == 4 and counts["pump_a"] == 1
 
 
 # Login lines made up for the test.
