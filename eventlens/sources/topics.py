@@ -57,14 +57,25 @@ def decode_json_readings(messages: DataFrame) -> DataFrame:
     """JSON sensor payloads decoded by the declared schema.
 
     A missing field, a JSON null or a value of the wrong type gives null for that field only;
-    a payload that is not a JSON object gives nulls in all three. Keeps partition, offset and
+    a payload that is not one JSON object and nothing else gives nulls in all three. Keeps partition, offset and
     the message's append time as ``append_time`` (column names resolve case-insensitively, so
     it cannot keep the name ``timestamp`` next to the payload's ``Timestamp``).
     """
-    decoded = F.from_json(value_text(), JSON_READING_SCHEMA)
-    return messages.select("partition", "offset", F.col("timestamp").alias("append_time"),
-                           decoded.alias("j")).select(
-        "partition", "offset", "append_time", "j.SensorId", "j.Timestamp", "j.Temperature")
+    # As an array's only element, an object with text after it does not parse.
+    parsed = F.try_parse_json(F.concat(F.lit("["), value_text(), F.lit("]")))
+    rows = messages.select("partition", "offset", F.col("timestamp").alias("append_time"),
+                           parsed.alias("j"))
+    alone = F.try_variant_get("j", "$[1]", "variant").isNull()
+
+    def field(name: str, kind: str, json_types: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get("j", f"$[0].{name}", "variant"))
+        return F.when(alone & found.rlike(json_types),
+                      F.try_variant_get("j", f"$[0].{name}", kind)).alias(name)
+
+    return rows.select("partition", "offset", "append_time",
+                       field("SensorId", "string", "^STRING$"),
+                       field("Timestamp", "bigint", "^BIGINT$"),
+                       field("Temperature", "double", "^(BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"))
 
 
 def complete_json_readings(decoded: DataFrame) -> DataFrame:
