@@ -60,18 +60,19 @@ def repeat_login(logins: DataFrame, as_of: str,
 
     A login L qualifies when its event time is after the cutoff (``login_cutoff``) and the
     user's next login N in (event time, seq) order is before ``as_of``; nothing else limits
-    the gap, so three such logins give two pairs. Logins before the cutoff can be neither L
-    nor N, so they are filtered first, which Spark pushes toward the scan.
+    the gap, so three such logins give two pairs. Logins before the cutoff or from ``as_of`` on can
+    be neither L nor N, so they are filtered first, which Spark pushes toward the scan.
 
     The "next login" is the predecessor in reversed order, so the reversed time is chunked.
     """
-    recent = logins.filter(F.col("event_time") > login_cutoff(as_of)).select(
+    inside = (F.col("event_time") > login_cutoff(as_of)) & (F.col("event_time") < as_of_time(as_of))
+    recent = logins.filter(inside).select(
         key, "seq", "time", "event_time",
         (-F.col("time")).alias("_rtime"), (-F.col("seq")).alias("_rseq"))
     chunking = plan_chunks(recent, "_rtime", rows_per_chunk)
     d = with_predecessors(recent, [key], ["_rtime", "_rseq"], chunking,
                           ["time", "event_time"], 1, prefix="next")
-    return (d.filter(F.col("next1.event_time") < as_of_time(as_of))
+    return (d.filter(F.col("next1.event_time").isNotNull())
             .select(key, F.col("seq").alias("first_seq"), F.col("time").alias("first_time"),
                     F.col("next1.time").alias("next_time")))
 

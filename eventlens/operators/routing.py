@@ -36,16 +36,6 @@ def side_output(df: DataFrame, divert: Column, column: str = "output",
         column, F.when(F.coalesce(divert, F.lit(False)), F.lit(side)).otherwise(F.lit(main)))
 
 
-def split_outputs(df: DataFrame, column: str = "output") -> dict[str, DataFrame]:
-    """Separate DataFrames per output label, for callers that write them one by one.
-
-    Writing once with ``partitionBy(column)`` (see ``eventlens.sinks.files``) does the same
-    in a single pass.
-    """
-    labels = [r[0] for r in df.select(column).distinct().collect()]
-    return {label: df.filter(F.col(column) == label) for label in labels}
-
-
 def fan_out(df: DataFrame, selections: dict[str, Column], column: str = "side") -> DataFrame:
     """One output row per selection a row belongs to, marked with the selection's name.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.session import run_folder
 from eventlens.operators import patterns, users
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
@@ -42,8 +43,12 @@ INGEST_LOGIN_LINES_SQL = _with_logins("SELECT * FROM logins")
 
 
 def ingest_login_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed logins: seq, id, username, channel, time, event_time."""
-    return logins(spark, data_dir)
+    """Typed logins: seq, id, username, channel, time, event_time.
+
+    Logins and quarantined lines are landed as two tables of this run; the first is returned.
+    """
+    paths = ingest_login_files(spark, data_dir, run_folder(spark, "ingest-login-lines"))
+    return spark.read.parquet(paths["logins"])
 
 
 def ingest_login_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -58,9 +63,9 @@ def ingest_login_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     paths = {"logins": f"{out_dir}/logins", "quarantine": f"{out_dir}/quarantine"}
     parsed = with_login_fields(login_lines(spark, data_dir)).persist()
     try:
-        keep_where(parsed, "valid", LOGIN_COLUMNS).write.mode("overwrite").parquet(
+        keep_where(parsed, "valid", LOGIN_COLUMNS).write.parquet(
             paths["logins"])
-        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.parquet(
             paths["quarantine"])
     finally:
         parsed.unpersist()

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.session import run_folder
+from eventlens.sinks.files import write_labelled, written_apart
 from eventlens.operators import aggregates, alerts, lateness, patterns, routing, windows
 from eventlens.operators.ordered import Chunking, plan_chunks
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
@@ -91,8 +93,12 @@ INGEST_SENSOR_LINES_SQL = _with_readings("SELECT * FROM readings")
 
 
 def ingest_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings in arrival order: seq, sensor_id, timestamp, temperature, event_time."""
-    return readings(spark, data_dir)
+    """Typed readings in arrival order: seq, sensor_id, timestamp, temperature, event_time.
+
+    Readings and quarantined lines are landed as two tables of this run; the first is returned.
+    """
+    paths = ingest_sensor_files(spark, data_dir, run_folder(spark, "ingest-sensor-lines"))
+    return spark.read.parquet(paths["readings"])
 
 
 def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -107,9 +113,9 @@ def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     paths = {"readings": f"{out_dir}/readings", "quarantine": f"{out_dir}/quarantine"}
     parsed = with_reading_fields(sensor_lines(spark, data_dir)).persist()
     try:
-        keep_where(parsed, "valid", READING_COLUMNS).write.mode("overwrite").parquet(
+        keep_where(parsed, "valid", READING_COLUMNS).write.parquet(
             paths["readings"])
-        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
+        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.parquet(
             paths["quarantine"])
     finally:
         parsed.unpersist()
@@ -154,7 +160,11 @@ ROUTE_BY_TEMPERATURE_SQL = _with_readings(
 
 def route_by_temperature(spark: SparkSession, data_dir: str,
                          threshold: float = 30.0) -> DataFrame:
-    """Every reading tagged high (above ``threshold``) or low."""
+    """Every reading tagged high (above ``threshold``) or low.
+
+    The high selection and the one of all readings are also written, each under its label.
+    """
+    write_routes(spark, data_dir, run_folder(spark, "route-by-temperature"), threshold)
     return routed(spark, data_dir, threshold)
 
 
@@ -164,8 +174,6 @@ def write_routes(spark: SparkSession, data_dir: str, out_dir: str,
 
     Each reading is written once per label it belongs to, partitioned by ``label``.
     """
-    from eventlens.sinks.files import write_labelled
-
     tagged = routed(spark, data_dir, threshold)
     selections = routing.fan_out(tagged, {
         "high": F.arrays_overlap("tags", F.array(F.lit("high"))),
@@ -219,10 +227,10 @@ FREEZING_SIDE_OUTPUT_SQL = _with_readings(
 
 def freezing_side_output(spark: SparkSession, data_dir: str,
                          threshold: float = 32.0) -> DataFrame:
-    """Readings above ``threshold`` marked for the side output, all others for the main one."""
+    """Readings above ``threshold`` go to the side output, all others to the main one."""
     r = readings(spark, data_dir)
-    return routing.side_output(r, F.col("temperature") > threshold).select(
-        *READING_FIELDS, "output")
+    return written_apart(routing.side_output(r, F.col("temperature") > threshold).select(
+        *READING_FIELDS, "output"), "freezing-side-output")
 
 
 # ---------------------------------------------------------------- counts and minima
@@ -487,8 +495,8 @@ LATE_READINGS_SIDE_OUTPUT_SQL = _with_readings(
 
 def late_readings_side_output(spark: SparkSession, data_dir: str,
                               delay: float = 2.0) -> DataFrame:
-    """Each reading marked for the late output or the on-time output."""
+    """Each reading goes to the late output or to the on-time output."""
     audited = lateness.lateness_audit(readings(spark, data_dir), seq_chunks(spark, data_dir),
                                       delay)
-    return routing.side_output(audited, F.col("is_late"), main="on_time", side="late").select(
-        *READING_FIELDS, "output")
+    return written_apart(routing.side_output(audited, F.col("is_late"), main="on_time", side="late")
+                         .select(*READING_FIELDS, "output"), "late-readings")

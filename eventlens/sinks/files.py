@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from eventlens.session import run_folder
+
 
 def write_labelled(df: DataFrame, out_dir: str, label: str = "label",
-                   fmt: str = "parquet", mode: str = "overwrite") -> None:
+                   fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write rows under one sub-folder per label (``label=<value>``) in a single pass."""
     df.write.mode(mode).format(fmt).partitionBy(label).save(out_dir)
 
 
-def console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print rows for a person to read, optionally under a label (batch frames only)."""
-    if label:
-        print(f"== {label}")
-    df.show(rows, truncate=False)
+def written_apart(df: DataFrame, job: str, label: str = "output") -> DataFrame:
+    """Write the rows of each label to a folder of their own for this run, and return all of them."""
+    folder = run_folder(df.sparkSession, job)
+    write_labelled(df, folder, label)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)

@@ -38,7 +38,7 @@ def test_generator_is_deterministic(spark):
 
 def test_labelled_outputs_and_ingest_files(spark, data_root):
     data_dir = f"{data_root}/odd"
-    out = tempfile.mkdtemp(prefix="eventlens-routes-")
+    out = tempfile.mkdtemp(prefix="eventlens-routes-") + "/out"
     sensors.write_routes(spark, data_dir, out)
     written = spark.read.parquet(out)
     readings = sensors.readings(spark, data_dir)
