@@ -77,6 +77,23 @@ def repeat_login(logins: DataFrame, as_of: str,
                     F.col("next1.time").alias("next_time")))
 
 
+def channel_switches(logins: DataFrame, chunking: Chunking, within: int = 300,
+                     key: str = "id") -> DataFrame:
+    """Consecutive logins of one user through different channels, less than ``within`` seconds apart.
+
+    Order is (event time, seq); other users' logins in between do not matter, and pairs may
+    overlap. Logins without an event time take no part. ``chunking`` must be over ``time``.
+    """
+    d = with_predecessors(logins.filter(F.col("event_time").isNotNull()), [key], ["time", "seq"],
+                          chunking, ["seq", "channel", "time", "event_time"], 1)
+    first = F.col("prev1")
+    switched = (first["channel"] != F.col("channel")) & (F.col("time") - first["time"] < within)
+    return d.filter(switched).select(
+        key, first["seq"].alias("first_seq"), F.col("seq").alias("next_seq"),
+        first["channel"].alias("first_channel"), F.col("channel").alias("next_channel"),
+        first["event_time"].alias("first_time"), F.col("event_time").alias("next_time"))
+
+
 def describe_rising(matches: DataFrame) -> DataFrame:
     """Add ``message``: a line of text naming the sensor and its three rising readings."""
     return matches.withColumn("message", F.format_string(

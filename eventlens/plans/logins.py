@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import run_folder
 from eventlens.operators import patterns, users
+from eventlens.operators.ordered import plan_chunks
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 from eventlens.sources.parse import parse_logins
@@ -111,3 +112,25 @@ def repeat_login(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
     """Each recent login paired with the same user's next login before ``as_of``."""
     return patterns.repeat_login(logins(spark, data_dir), as_of,
                                  rows_per_chunk or session_rows_per_chunk(spark))
+
+
+CHANNEL_SWITCH_SEQUENCE_SQL = _with_logins(
+    """SELECT id, first_seq, seq AS next_seq, first_channel, channel AS next_channel,
+      first_time, event_time AS next_time
+    FROM (SELECT *, lag(seq) OVER w AS first_seq, lag(channel) OVER w AS first_channel,
+            lag(event_time) OVER w AS first_time
+          FROM logins WINDOW w AS (PARTITION BY id ORDER BY event_time, seq))
+    WHERE first_channel <> channel AND event_time - first_time < INTERVAL 5 MINUTE""")
+
+
+def channel_switch_sequence(spark: SparkSession, data_dir: str, within: int = 300) -> DataFrame:
+    """A user's consecutive logins through different channels, less than ``within`` seconds apart."""
+    rows = logins(spark, data_dir)
+    chunking = plan_chunks(rows, "time", session_rows_per_chunk(spark),
+                           total_rows=login_lines(spark, data_dir).count())
+    return patterns.channel_switches(rows, chunking, within)
+
+
+def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users of each first-login day come back on each later day."""
+    return users.retention(logins(spark, data_dir))
