@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -37,62 +38,67 @@ def rows_per_chunk(spark, default: int = DEFAULT_ROWS_PER_CHUNK) -> int:
 
 @dataclass(frozen=True)
 class Chunking:
-    """Contiguous ranges of an integral order column.
+    """Contiguous ranges of an integral order column, cut at ``edges``.
 
-    ``chunk = (column - origin) div width``, clamped to ``[-1, count]`` so that rare outliers
-    beyond the planned range share the two edge chunks. The index never decreases along the
-    column, so every chunk is a contiguous range of the order.
+    A row's chunk is the number of edges at or below its value, so the index never decreases along
+    the column and every chunk is a contiguous range of the order.
     """
 
     column: str
-    origin: int
-    width: int
-    count: int
+    edges: tuple[float, ...] = ()
 
-    def index(self) -> Column:
-        if self.count <= 1:
-            return F.lit(0).cast("bigint")
-        raw = F.expr(f"(`{self.column}` - {self.origin}L) div {self.width}L")
-        return F.least(F.greatest(raw, F.lit(-1).cast("bigint")),
-                       F.lit(self.count).cast("bigint"))
+    @property
+    def count(self) -> int:
+        return len(self.edges) + 1
 
     @property
     def single(self) -> bool:
-        return self.count <= 1
+        return not self.edges
 
 
 def single_chunk(column: str) -> Chunking:
     """No chunking: every key is one window partition."""
-    return Chunking(column, 0, 1, 1)
+    return Chunking(column)
+
+
+# Sampled rows per planned chunk. Chunk sizes then differ by about 7% from the target.
+SAMPLE_PER_CHUNK = 200
+
+
+def planning_sample(df: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """The rows of ``df`` that chunk edges are read from: about ``SAMPLE_PER_CHUNK`` a chunk."""
+    fraction = SAMPLE_PER_CHUNK / rows_per_chunk
+    return df if fraction >= 1 else df.sample(fraction, seed=17)
 
 
 def plan_chunks(df: DataFrame, column: str,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                total_rows: int | None = None) -> Chunking:
-    """Plan chunks over ``column`` so the table has about ``rows_per_chunk`` rows per chunk.
+                total_rows: int | None = None, sample: DataFrame | None = None) -> Chunking:
+    """Cut ``column`` at its quantiles, so that every chunk has about ``rows_per_chunk`` rows.
 
-    Runs one small aggregate (approximate 0.1% and 99.9% quantiles of one column, and a count);
-    the range between the quantiles is cut into equal widths. When the caller knows the row
-    count (``total_rows``, an upper bound is enough) and it fits one chunk, no job runs; with a
-    count, ``df`` may also be a sample, which only has to show where the values lie.
+    The edges follow the values themselves, so gaps, bursts and far outliers do not fill some
+    chunks more than others; only rows of equal value stay together. When the caller knows the
+    row count (``total_rows``, an upper bound is enough) and it fits one chunk, no job runs.
+    ``sample`` (see ``planning_sample``) may be given where sampling before a costly step helps.
     """
-    if total_rows is not None and total_rows <= rows_per_chunk:
-        return single_chunk(column)
-    q, n = df.agg(F.percentile_approx(column, [0.001, 0.999], 10000),
-                  F.count(F.lit(1))).first()
-    n = total_rows if total_rows is not None else n
-    if not n or not q or q[0] is None:
-        return single_chunk(column)
+    n = df.count() if total_rows is None else total_rows
     count = -(-n // rows_per_chunk)
     if count <= 1:
         return single_chunk(column)
-    lo, hi = int(q[0]), int(q[1])
-    width = max(1, min(-(-(hi - lo + 1) // count), 1 << 62))
-    return Chunking(column, lo, width, (hi - lo) // width + 1)
+    sample = planning_sample(df, rows_per_chunk) if sample is None else sample
+    found = sample.agg(F.percentile_approx(column, [i / count for i in range(1, count)],
+                                           max(10_000, 20 * count))).first()[0]
+    return Chunking(column, tuple(sorted({float(e) for e in found or ()})))
 
 
 def with_chunk(df: DataFrame, chunking: Chunking) -> DataFrame:
-    return df.withColumn(CHUNK, chunking.index())
+    """Add the chunk index, found by a binary search of the edges in the JVM."""
+    if chunking.single:
+        return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
+    infinity = float("inf")
+    search = Bucketizer(splits=[-infinity, *chunking.edges, infinity], inputCol=chunking.column,
+                        outputCol=CHUNK)
+    return search.transform(df).withColumn(CHUNK, F.col(CHUNK).cast("bigint"))
 
 
 def _carry_join(rows: DataFrame, carry: DataFrame, keys: list[str],

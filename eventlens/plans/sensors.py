@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.session import run_folder
 from eventlens.sinks.files import write_labelled, written_apart
 from eventlens.operators import aggregates, alerts, lateness, patterns, routing, windows
-from eventlens.operators.ordered import Chunking, plan_chunks
+from eventlens.operators.ordered import Chunking, plan_chunks, planning_sample
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 from eventlens.sources.parse import QUARANTINE_COLUMNS, READING_COLUMNS, parse_readings
@@ -31,10 +31,6 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(sensor_lines(spark, data_dir))
 
 
-# Lines parsed to locate event times when planning event-time chunks of a large table.
-TIME_PLAN_SAMPLE_ROWS = 500_000
-
-
 def seq_chunks(spark: SparkSession, data_dir: str,
                rows_per_chunk: int | None = None) -> Chunking:
     """Chunks of arrival order, planned from the raw lines.
@@ -54,12 +50,9 @@ def time_chunks(spark: SparkSession, data_dir: str,
     Sized by the line count; where the event times lie is read from a sample of parsed lines.
     """
     lines = sensor_lines(spark, data_dir)
-    rows_per_chunk = rows_per_chunk or session_rows_per_chunk(spark)
-    total = lines.count()
-    if total <= rows_per_chunk:
-        return plan_chunks(lines, "timestamp", rows_per_chunk, total_rows=total)
-    sample = parse_readings(lines.sample(min(1.0, TIME_PLAN_SAMPLE_ROWS / total), seed=17))
-    return plan_chunks(sample, "timestamp", rows_per_chunk, total_rows=total)
+    size = rows_per_chunk or session_rows_per_chunk(spark)
+    return plan_chunks(lines, "timestamp", size, total_rows=lines.count(),
+                       sample=parse_readings(planning_sample(lines, size)))
 
 
 # Readings in SQL: the same parsing rules, for cross-checks.

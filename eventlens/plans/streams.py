@@ -1,8 +1,10 @@
 """Stream jobs: landed files and topics read as streams, run to the end of available input.
 
-Each job keeps its progress and state in a fresh folder below ``spark.checkpoint.dir`` and
-returns its final output read back as a table. Arrival-order jobs keep per-key state
-(``eventlens.streaming.stateful``); watermark jobs land the rows their per-row watermark
+Each job keeps its progress, state and output in ``run_dir`` and returns the output read back as
+a table. Called again with the same folder, it reads only files that landed since and returns the
+complete result. By default the folder lies below ``spark.checkpoint.dir`` and follows from the job
+and its input. Arrival-order jobs carry a small table from batch to batch
+(``eventlens.streaming.carried``) or per-key state (``eventlens.streaming.stateful``); watermark jobs land the rows their per-row watermark
 keeps (``eventlens.streaming.lateness``) and compute windows, sessions and patterns over them.
 """
 
@@ -11,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import alerts, patterns, users, windows
+from eventlens.operators import aggregates, alerts, patterns, users, windows
 from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.logins import DEFAULT_AS_OF
-from eventlens.session import run_folder
+from eventlens.plans.sensors import READINGS_SQL
+from eventlens.session import job_folder
 from eventlens.sinks.topics import json_value, round_robin
 from eventlens.sources.landed import stream_lines
 from eventlens.sources.parse import (
@@ -32,7 +35,7 @@ from eventlens.sources.topics import (
     with_reading_text_fields,
 )
 from eventlens.functions.text import clock_hms
-from eventlens.streaming import stateful
+from eventlens.streaming import carried, stateful
 from eventlens.streaming import windows as stream_windows
 from eventlens.streaming.lateness import land_on_time
 from eventlens.streaming.runner import batch_path, run_batches, run_to_folder, write_batch
@@ -52,9 +55,9 @@ def stream_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
-def ingest_text_topic(spark: SparkSession, data_dir: str, topic: str = "sensor-text") -> DataFrame:
+def ingest_text_topic(spark: SparkSession, data_dir: str, topic: str = "sensor-text", run_dir: str | None = None) -> DataFrame:
     """Land one topic's messages as text, resuming from the stored position."""
-    run = run_folder(spark, "ingest_text_topic")
+    run = run_dir or job_folder(spark, "ingest_text_topic", data_dir, topic)
     messages = stream_topic(spark, data_dir, topic).select(
         "topic", "partition", "offset", "timestamp", value_text().alias("value"))
     run_to_folder(messages, f"{run}/out", f"{run}/checkpoint")
@@ -75,17 +78,17 @@ def ingest_readings_stream(stream: DataFrame, out_dir: str, checkpoint: str) ->
     run_batches(stream, handle, checkpoint)
 
 
-def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_after_stop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Checkpointed ingestion of landed reading files; restarts neither lose nor repeat rows."""
-    run = run_folder(spark, "resume_after_stop")
+    run = run_dir or job_folder(spark, "resume_after_stop", data_dir)
     ingest_readings_stream(stream_lines(spark, data_dir, "sensor_lines", files_per_batch=1),
                            run, f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/readings").select(*READING_COLUMNS)
 
 
-def sensor_text_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_text_topic_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Parse text-form sensor messages into readings; quarantine those that do not parse."""
-    run = run_folder(spark, "sensor_text_topic_ingest")
+    run = run_dir or job_folder(spark, "sensor_text_topic_ingest", data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = with_reading_text_fields(batch).persist()
@@ -102,10 +105,10 @@ def sensor_text_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_topic_filter_copy(spark: SparkSession, data_dir: str, sensor: str = "sensor_3",
-                           partitions: int = 4) -> DataFrame:
+                           partitions: int = 4, run_dir: str | None = None) -> DataFrame:
     """Copy one sensor's JSON readings to an output topic, spread round-robin over its
     ``partitions``; the rotation continues across micro-batches."""
-    run = run_folder(spark, "json_topic_filter_copy")
+    run = run_dir or job_folder(spark, "json_topic_filter_copy", data_dir, sensor, partitions)
     out, sent = f"{run}/topic", f"{run}/_sent"
     decoded = decode_json_readings(stream_topic(spark, data_dir, "sensor-json")).filter(
         F.col("SensorId") == F.lit(sensor))
@@ -131,55 +134,88 @@ def json_topic_filter_copy(spark: SparkSession, data_dir: str, sensor: str = "se
                                           "Timestamp", "Temperature", "value")
 
 
-def login_topic_hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct users per hour from login lines carried by a topic.
-
-    The stream lands distinct (hour, user) pairs per batch; the count per hour runs over them.
-    """
-    run = run_folder(spark, "login_topic_hourly_users")
-    logins = (with_login_fields(stream_topic(spark, data_dir, "login-lines")
-                                .withColumn("line", value_text()))
-              .filter("valid"))
+def _hourly_users(logins: DataFrame, run: str) -> DataFrame:
+    """The stream lands distinct (hour, user) pairs per batch; the count per hour runs over them."""
     pairs = logins.select(F.window("event_time", "3600 seconds").end.alias("window_end"), "id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.distinct(), f"{run}/pairs", batch_id)
 
     run_batches(pairs, handle, f"{run}/checkpoint")
-    return (spark.read.parquet(f"{run}/pairs").groupBy("window_end")
+    return (logins.sparkSession.read.parquet(f"{run}/pairs").groupBy("window_end")
             .agg(F.count_distinct("id").alias("users")))
 
 
+def login_topic_hourly_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Distinct users per hour from login lines carried by a topic."""
+    lines = stream_topic(spark, data_dir, "login-lines").withColumn("line", value_text())
+    return _hourly_users(with_login_fields(lines).filter("valid"),
+                         run_dir or job_folder(spark, "login_topic_hourly_users", data_dir))
+
+
+def login_file_hourly_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Distinct users per hour from landed login files, read as a stream."""
+    return _hourly_users(stream_logins(spark, data_dir),
+                         run_dir or job_folder(spark, "login_file_hourly_users", data_dir))
+
+
 # ---------------------------------------------------------------- per-key state
 
-def stream_jump_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump alerts from a stream of landed readings, keeping each sensor's last value."""
-    run = run_folder(spark, "stream_jump_alert")
-    run_to_folder(stateful.jump_alerts(stream_readings(spark, data_dir)), f"{run}/out",
-                  f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+def stream_jump_alert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Jump alerts from a stream of landed readings, carrying each sensor's last reading."""
+    run = run_dir or job_folder(spark, "stream_jump_alert", data_dir)
+    fold = carried.recalling_fold(lambda rows: alerts.jump_alert(rows, plan_chunks(rows, "seq")),
+                                  [carried.last_reading])
+    return carried.run_folded(stream_readings(spark, data_dir), fold, run)[0]
 
 
-def stream_running_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_minimum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each sensor's running minimum, one row per arriving reading."""
-    run = run_folder(spark, "stream_running_minimum")
-    run_to_folder(stateful.running_minimum(stream_readings(spark, data_dir)), f"{run}/out",
-                  f"{run}/checkpoint")
+    run = run_dir or job_folder(spark, "stream_running_minimum", data_dir)
+    fold = carried.recalling_fold(lambda rows: aggregates.running_minimum(rows, plan_chunks(rows, "seq")),
+                                  [carried.lowest_reading])
+    return carried.run_folded(stream_readings(spark, data_dir), fold, run)[0]
+
+
+def stream_running_minimum_with_times(spark: SparkSession, data_dir: str,
+                                      run_dir: str | None = None) -> DataFrame:
+    """Per arriving reading: its sensor's minimum so far, the minimum's timestamp and the first one."""
+    run = run_dir or job_folder(spark, "stream_running_minimum_with_times", data_dir)
+    fold = carried.recalling_fold(
+        lambda rows: aggregates.running_minimum_with_times(rows, plan_chunks(rows, "seq")),
+        [carried.first_reading, carried.lowest_reading])
+    return carried.run_folded(stream_readings(spark, data_dir), fold, run)[0]
+
+
+def stream_running_word_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """For each word occurrence, as its line arrives, that word's count so far."""
+    run = run_dir or job_folder(spark, "stream_running_word_count", data_dir)
+    return carried.run_folded(stream_lines(spark, data_dir, "text_lines"), carried.word_count_fold, run)[0]
+
+
+def stream_table_select(spark: SparkSession, data_dir: str, sensor: str = "sensor_1",
+                        view: str = "readings_stream", run_dir: str | None = None) -> DataFrame:
+    """A stream of readings registered as a view, queried in SQL, its rows appended as they arrive."""
+    run = run_dir or job_folder(spark, "stream_table_select", data_dir, sensor)
+    stream_readings(spark, data_dir).createOrReplaceTempView(view)
+    selected = spark.sql(f"SELECT seq, sensor_id, temperature FROM {view} WHERE sensor_id = :sensor",
+                         args={"sensor": sensor})
+    run_to_folder(selected, f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def stream_count_window_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_window_minimum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The ten-reading minimum of each sensor, emitted as every tenth reading arrives."""
-    run = run_folder(spark, "stream_count_window_minimum")
+    run = run_dir or job_folder(spark, "stream_count_window_minimum", data_dir)
     run_to_folder(stateful.count_window_minimum(stream_readings(spark, data_dir)),
                   f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out")
 
 
-def stream_sensor_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_row_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-sensor counts kept by a streaming aggregate; changed sensors are emitted per batch
     and the final state is each sensor's last emitted count."""
-    run = run_folder(spark, "stream_sensor_row_counts")
+    run = run_dir or job_folder(spark, "stream_sensor_row_counts", data_dir)
     counts = stream_readings(spark, data_dir).groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("cnt"))
 
@@ -191,9 +227,9 @@ def stream_sensor_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.groupBy("sensor_id").agg(F.max_by("cnt", "batch").alias("cnt"))
 
 
-def topic_jump_alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_jump_alerts_to_topic(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Jump alerts from the JSON sensor topic, published as JSON messages."""
-    run = run_folder(spark, "topic_jump_alerts_to_topic")
+    run = run_dir or job_folder(spark, "topic_jump_alerts_to_topic", data_dir)
     decoded = complete_json_readings(decode_json_readings(
         stream_topic(spark, data_dir, "sensor-json"))).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
@@ -213,11 +249,11 @@ READINGS_SCHEMA = ("seq bigint, sensor_id string, timestamp bigint, temperature
 
 
 def _closed_windows(spark: SparkSession, data_dir: str, job: str, size: float, delay: float,
-                    aggs, finish=None) -> DataFrame:
+                    aggs, finish=None, run_dir: str | None = None) -> DataFrame:
     """Two chained streams: land the rows the per-row watermark keeps, then aggregate them per
     sensor and window with Spark's watermark in append mode (each window written once, when
     closed). Windows still open at the end of the input are closed from the kept rows."""
-    run = run_folder(spark, job)
+    run = run_dir or job_folder(spark, job, data_dir)
     kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
                             delay=delay, window_size=size)
     emitted = stream_windows.window_stream(
@@ -231,19 +267,19 @@ def _closed_windows(spark: SparkSession, data_dir: str, job: str, size: float, d
     return finish(closed) if finish else closed
 
 
-def stream_tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tumbling_window_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Five-second window counts of readings kept by a 2 s watermark, each window emitted once."""
     return _closed_windows(spark, data_dir, "stream_tumbling_window_counts", 5, 2.0,
-                           windows.temperature_stats(with_sum=False))
+                           windows.temperature_stats(with_sum=False), run_dir=run_dir)
 
 
-def stream_ascending_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ascending_window_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Five-second window counts with a watermark that assumes ordered input (no delay)."""
     return _closed_windows(spark, data_dir, "stream_ascending_window_counts", 5, 0.0,
-                           windows.temperature_stats(with_sum=False))
+                           windows.temperature_stats(with_sum=False), run_dir=run_dir)
 
 
-def stream_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_contents(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each sensor's kept readings per five-second window, bounds as clock times."""
     def finish(closed: DataFrame) -> DataFrame:
         return closed.select(
@@ -254,16 +290,17 @@ def stream_window_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return _closed_windows(
         spark, data_dir, "stream_window_contents", 5, 2.0,
-        [F.collect_list(F.struct("seq", "timestamp", "temperature")).alias("readings")], finish)
+        [F.collect_list(F.struct("seq", "timestamp", "temperature")).alias("readings")], finish,
+        run_dir)
 
 
-def stream_session_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_window_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Sessions (gap 5 s) of readings not behind a 2 s watermark.
 
     A second stream keeps each sensor's open session and emits it once no later reading can
     join it; sessions still open at the end of the input are settled from the kept rows.
     """
-    run = run_folder(spark, "stream_session_window_stats")
+    run = run_dir or job_folder(spark, "stream_session_window_stats", data_dir)
     kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
                             delay=2.0)
     sessions = stateful.session_stats(
@@ -275,14 +312,14 @@ def stream_session_window_stats(spark: SparkSession, data_dir: str) -> DataFrame
     return stream_windows.flush_open_windows(emitted, complete, ["sensor_id"])
 
 
-def stream_sustained_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sustained_rise_alert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Sustained-rise alerts over readings not behind a 2 s watermark.
 
     A second stream keeps per-sensor state and event-time timers over the kept readings and
     emits each alert once the watermark passes its timer. At the end of the input the timers
     still pending (and readings the watermark has not reached) are settled from the kept rows.
     """
-    run = run_folder(spark, "stream_sustained_rise_alert")
+    run = run_dir or job_folder(spark, "stream_sustained_rise_alert", data_dir)
     kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
                             delay=2.0)
     fired = stateful.sustained_rise_alerts(
@@ -295,14 +332,14 @@ def stream_sustained_rise_alert(spark: SparkSession, data_dir: str) -> DataFrame
         stream_windows.not_emitted(complete, emitted, ["sensor_id", "alert_time"]))
 
 
-def stream_rising_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rising_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The unkeyed rising triple over readings not behind a 2 s watermark.
 
     A second stream keeps the kept readings per ten-second event-time bucket (with the last two
     seconds of each bucket copied into the next) and matches a bucket once the watermark reaches
     its end; buckets still open at the end of the input are settled from the kept rows.
     """
-    run = run_folder(spark, "stream_rising_sequence")
+    run = run_dir or job_folder(spark, "stream_rising_sequence", data_dir)
     kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
                             delay=2.0)
     matches = stateful.rising_triples(
@@ -315,14 +352,14 @@ def stream_rising_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_repeat_login(spark: SparkSession, data_dir: str,
-                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+                        as_of: str = DEFAULT_AS_OF, run_dir: str | None = None) -> DataFrame:
     """Repeat logins over logins not behind a 2 s watermark.
 
     A second stream pairs each user's logins in event-time order as the watermark reaches them;
     pairs whose second login the watermark had not reached at the end are settled from the
     kept rows.
     """
-    run = run_folder(spark, "stream_repeat_login")
+    run = run_dir or job_folder(spark, "stream_repeat_login", data_dir, as_of)
     kept_dir = land_on_time(spark, stream_logins(spark, data_dir), run, f"{run}/checkpoint",
                             delay=2.0)
     paired = stateful.repeat_logins(
@@ -337,13 +374,13 @@ LOGINS_SCHEMA = ("seq bigint, id string, username string, channel string, time b
                  "event_time timestamp")
 
 
-def stream_hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_distinct_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Distinct users per hour over logins whose hour had not closed at arrival.
 
     The kept logins are counted by a second stream (distinct pairs, then users per hour) that
     writes each hour once when closed; hours still open at the end are closed from the kept rows.
     """
-    run = run_folder(spark, "stream_hourly_distinct_users")
+    run = run_dir or job_folder(spark, "stream_hourly_distinct_users", data_dir)
     kept_dir = land_on_time(spark, stream_logins(spark, data_dir), run, f"{run}/checkpoint",
                             delay=2.0, window_size=3600)
     emitted = stream_windows.distinct_users_stream(
@@ -352,3 +389,65 @@ def stream_hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFram
     emitted = spark.read.parquet(f"{run}/hours")
     complete = users.distinct_users(spark.read.parquet(kept_dir), 3600)
     return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["window_end"]))
+
+
+_WATERMARKED_SQL = f"""WITH arrived AS (
+  SELECT *, max("timestamp") OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm
+  FROM ({READINGS_SQL}) WHERE event_time IS NOT NULL)"""
+
+SENSOR_SILENCE_ALERT_SQL = _WATERMARKED_SQL + """
+SELECT sensor_id, last_time, last_time + INTERVAL 10 MINUTE AS alert_time
+FROM (SELECT *, lead(last_time) OVER (PARTITION BY sensor_id ORDER BY last_time) AS following
+      FROM (SELECT DISTINCT sensor_id, event_time AS last_time FROM arrived
+            WHERE wm IS NULL OR "timestamp" >= wm))
+WHERE coalesce(following, (SELECT max(event_time) - INTERVAL 2 SECOND FROM arrived))
+      > last_time + INTERVAL 10 MINUTE"""
+
+LATE_WINDOW_CORRECTIONS_SQL = _WATERMARKED_SQL + """,
+placed AS (SELECT *, "timestamp" // 5 * 5 AS start FROM arrived),
+closed AS (SELECT sensor_id, start, count(*) AS cnt, min(temperature) AS low, max(temperature) AS high
+           FROM placed WHERE wm IS NULL OR start + 5 > wm GROUP BY ALL),
+late AS (SELECT sensor_id, start, seq, count(*) OVER w AS n, min(temperature) OVER w AS low,
+           max(temperature) OVER w AS high
+         FROM placed WHERE start + 5 <= wm AND wm < start + 65
+         WINDOW w AS (PARTITION BY sensor_id, start ORDER BY seq))
+SELECT sensor_id, make_timestamp(start * 1000000) AS window_start,
+  make_timestamp((start + 5) * 1000000) AS window_end, revision, late_seq, cnt,
+  low AS min_temperature, high AS max_temperature
+FROM (SELECT sensor_id, start, 0 AS revision, NULL::BIGINT AS late_seq, cnt, low, high FROM closed
+      UNION ALL
+      SELECT l.sensor_id, l.start, n - CASE WHEN c.cnt IS NULL THEN 1 ELSE 0 END, seq,
+        n + coalesce(c.cnt, 0), least(l.low, c.low), greatest(l.high, c.high)
+      FROM late l LEFT JOIN closed c ON l.sensor_id = c.sensor_id AND l.start = c.start)"""
+
+
+def sensor_silence_alert(spark: SparkSession, data_dir: str, timeout: int = 600,
+                         run_dir: str | None = None) -> DataFrame:
+    """Sensors that sent no reading for longer than ``timeout`` seconds, on a 2 s watermark.
+
+    An alert is written once the watermark passes the timeout, also for a sensor that never reports
+    again. Silences that a reading of the last two seconds ended are added from the carried table.
+    """
+    run = run_dir or job_folder(spark, "sensor_silence_alert", data_dir, timeout)
+    alerted, left = carried.run_event_time(stream_readings(spark, data_dir), carried.silence_fold(timeout),
+                                           run, 2.0)
+    ended = left.filter(F.col("following") - F.col("last") > timeout).select("sensor_id", "last")
+    return alerted.unionByName(ended).select(
+        "sensor_id", F.timestamp_seconds("last").alias("last_time"),
+        F.timestamp_seconds(F.col("last") + timeout).alias("alert_time"))
+
+
+def late_window_corrections(spark: SparkSession, data_dir: str, size: int = 5, lateness: int = 60,
+                            run_dir: str | None = None) -> DataFrame:
+    """Counts per sensor and window, emitted when it closes and again for each reading that is late
+    by less than ``lateness`` seconds. Windows still open at the end of the input close then."""
+    run = run_dir or job_folder(spark, "late_window_corrections", data_dir, size, lateness)
+    emitted, left = carried.run_event_time(stream_readings(spark, data_dir),
+                                           carried.correction_fold(size, lateness), run, 2.0)
+    still_open = left.filter("revisions = 0").select(
+        "sensor_id", "start", F.lit(0).cast("bigint").alias("revision"),
+        F.lit(None).cast("bigint").alias("late_seq"), "cnt", "low", "high")
+    return emitted.unionByName(still_open).select(
+        "sensor_id", F.timestamp_seconds("start").alias("window_start"),
+        F.timestamp_seconds(F.col("start") + size).alias("window_end"), "revision", "late_seq", "cnt",
+        F.col("low").alias("min_temperature"), F.col("high").alias("max_temperature"))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import aggregates
-from eventlens.operators.ordered import plan_chunks
+from eventlens.operators.ordered import plan_chunks, planning_sample
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 
@@ -53,6 +54,8 @@ def running_word_count(spark: SparkSession, data_dir: str,
     holds about ``rows_per_chunk`` occurrences at most.
     """
     lines = text_lines(spark, data_dir)
-    chunking = plan_chunks(aggregates.word_occurrences(lines), "seq",
-                           rows_per_chunk or session_rows_per_chunk(spark))
+    size = rows_per_chunk or session_rows_per_chunk(spark)
+    tokens = lines.agg(F.sum(F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1)).first()[0]
+    chunking = plan_chunks(lines, "seq", size, total_rows=tokens or 0,
+                           sample=aggregates.word_occurrences(planning_sample(lines, size)))
     return aggregates.running_word_count(lines, chunking)

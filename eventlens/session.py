@@ -6,6 +6,7 @@ lineage cuts, on a shared checkpoint folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, *inputs: object) -> str:
+    """The folder where a stream job keeps its progress and output: the same on every call.
+
+    It follows from the job and its ``inputs`` (data folder and parameters), so a job that was
+    stopped continues where it was, and later calls read only files that landed since. One call
+    of a job over the same inputs may run at a time.
+    """
+    digest = hashlib.sha256("\0".join(map(str, inputs)).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/eventlens/{job}/{digest}"
+
+
 _SHIPPED: set[str] = set()
 
 

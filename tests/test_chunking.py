@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import aggregates, alerts, lateness, patterns, windows
-from eventlens.operators.ordered import plan_chunks, single_chunk
+from eventlens.operators.ordered import plan_chunks, single_chunk, with_chunk
 from eventlens.plans import sensors, text
 from eventlens.sinks.topics import round_robin
 from tests.helpers import spark_rows
@@ -59,3 +59,11 @@ def test_round_robin_counts_differ_by_at_most_one(readings):
     placed = round_robin(readings, 4, plan_chunks(readings, "seq", SMALL), ["seq"])
     counts = [r["n"] for r in placed.groupBy("partition").agg(F.count("*").alias("n")).collect()]
     assert len(counts) == 4 and max(counts) - min(counts) <= 1
+
+
+def test_far_outliers_do_not_fill_chunks(spark):
+    """One percent of the values lie far from the rest; no chunk exceeds twice its target."""
+    rows = spark.range(100_000).withColumn(
+        "t", F.when(F.col("id") % 100 == 0, F.col("id") * 10**13).otherwise(F.col("id") % 20_000))
+    sizes = with_chunk(rows, plan_chunks(rows, "t", 1_000)).groupBy("_chunk").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 2_000
