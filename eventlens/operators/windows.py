@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import clock_hms
-from eventlens.operators.ordered import Chunking, Running, with_running
+from eventlens.operators.ordered import Chunking, Running, single_chunk, with_predecessors, with_running
 
 
 def seconds(n: float) -> str:
@@ -47,18 +47,26 @@ def time_window_stats(df: DataFrame, keys: Sequence[str], size: float,
 
 
 def session_window_stats(df: DataFrame, keys: Sequence[str], gap: float,
-                         time_col: str = "event_time",
-                         aggs: Sequence[Column] | None = None) -> DataFrame:
+                         time_col: str = "event_time", aggs: Sequence[Column] | None = None,
+                         chunking: Chunking | None = None) -> DataFrame:
     """Aggregate each key's bursts: rows at most ``gap`` after the session's latest row join it.
 
-    ``window_end`` is the last event time plus the gap. Sessions are merged inside each input
-    partition before the shuffle when
-    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` is on.
+    ``window_end`` is the last event time plus the gap. A row that follows its key's previous row
+    by more than the gap starts a session; the latest start so far names the session of every row.
+    Both steps run per key and chunk of ``timestamp`` (``chunking``, default: one chunk), so a busy
+    key is spread over tasks, and the final aggregate combines before its shuffle.
     """
     aggs = list(aggs) if aggs is not None else temperature_stats()
-    out = df.groupBy(*keys, F.session_window(time_col, seconds(gap)).alias("window")).agg(*aggs)
-    names = [c for c in out.columns if c not in (*keys, "window")]
-    return out.select(*_bounds(keys, names))
+    chunking = chunking or single_chunk("timestamp")
+    order = ["timestamp", "seq"]
+    gap_us = int(round(gap * 1_000_000))
+    micros = F.unix_micros(time_col)
+    d = with_predecessors(df.filter(F.col(time_col).isNotNull()), list(keys), order, chunking, [time_col], 1)
+    before = F.unix_micros(F.col("prev1")[time_col])
+    d = d.withColumn("_start", F.when(before.isNull() | (micros - before > gap_us), F.col(time_col))).drop("prev1")
+    d = with_running(d, list(keys), order, chunking, [Running("window_start", F.col("_start"), "max")])
+    return d.groupBy(*keys, "window_start").agg(
+        F.timestamp_micros(F.max(micros) + gap_us).alias("window_end"), *aggs)
 
 
 def window_contents(df: DataFrame, keys: Sequence[str], size: float,

@@ -12,7 +12,7 @@ from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.sensors import readings, seq_chunks
 from eventlens.plans.streams import stream_readings
 from eventlens.plans.text import text_lines
-from eventlens.session import run_folder, ship_code
+from eventlens.session import job_folder, ship_code
 from eventlens.streaming.runner import run_to_folder
 
 WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end timestamp, "
@@ -58,9 +58,10 @@ def rise_timer_process(duration: int = 2):
     return process
 
 
-def custom_keyed_process(spark: SparkSession, data_dir: str, duration: int = 2) -> DataFrame:
+def custom_keyed_process(spark: SparkSession, data_dir: str, duration: int = 2,
+                         run_dir: str | None = None) -> DataFrame:
     """A caller's per-sensor process with state and event-time timers, run on a stream."""
-    run = run_folder(spark, "custom_keyed_process")
+    run = run_dir or job_folder(spark, "custom_keyed_process", data_dir, duration)
     out = custom.keyed_process(stream_readings(spark, data_dir), "sensor_id",
                                ["timestamp", "seq"], rise_timer_process(duration),
                                "sensor_id string, alert_time bigint")

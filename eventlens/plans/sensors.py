@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.session import run_folder
-from eventlens.sinks.files import write_labelled, written_apart
+from eventlens.sinks.files import write_labelled, written, written_apart
 from eventlens.operators import aggregates, alerts, lateness, patterns, routing, windows
 from eventlens.operators.ordered import Chunking, plan_chunks, planning_sample
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
@@ -31,6 +31,17 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_readings(sensor_lines(spark, data_dir))
 
 
+def ordered_readings(spark: SparkSession, data_dir: str, plan) -> tuple[DataFrame, Chunking]:
+    """Readings for an order-dependent operator, with their chunks (``seq_chunks`` or ``time_chunks``).
+
+    Such an operator reads its input several times when it spans several chunks, so the parsed
+    readings are then written once, in a folder of this run.
+    """
+    chunking = plan(spark, data_dir)
+    rows = readings(spark, data_dir)
+    return (rows if chunking.single else written(rows, "ordered-readings")), chunking
+
+
 def seq_chunks(spark: SparkSession, data_dir: str,
                rows_per_chunk: int | None = None) -> Chunking:
     """Chunks of arrival order, planned from the raw lines.
@@ -245,7 +256,7 @@ SENSOR_COUNT_UPSERTS_SQL = _with_readings(
 
 def sensor_count_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its rank among its sensor's readings: the adds of the change feed."""
-    return aggregates.count_changelog(readings(spark, data_dir), seq_chunks(spark, data_dir),
+    return aggregates.count_changelog(*ordered_readings(spark, data_dir, seq_chunks),
                                       only_adds=True)
 
 
@@ -259,7 +270,7 @@ SENSOR_COUNT_CHANGELOG_SQL = _with_readings(
 
 def sensor_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor counts as a retract-and-add change feed, one pair per reading."""
-    return aggregates.count_changelog(readings(spark, data_dir), seq_chunks(spark, data_dir))
+    return aggregates.count_changelog(*ordered_readings(spark, data_dir, seq_chunks))
 
 
 RUNNING_MINIMUM_SQL = _with_readings(
@@ -271,7 +282,7 @@ RUNNING_MINIMUM_SQL = _with_readings(
 
 def running_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every reading, its sensor's lowest temperature so far."""
-    return aggregates.running_minimum(readings(spark, data_dir), seq_chunks(spark, data_dir))
+    return aggregates.running_minimum(*ordered_readings(spark, data_dir, seq_chunks))
 
 
 SENSOR_RUNNING_MINIMUM_SQL = _with_readings(
@@ -285,8 +296,7 @@ SENSOR_RUNNING_MINIMUM_SQL = _with_readings(
 
 def sensor_running_minimum(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every reading: lowest temperature so far, first timestamp, timestamp of the minimum."""
-    return aggregates.running_minimum_with_times(readings(spark, data_dir),
-                                                 seq_chunks(spark, data_dir))
+    return aggregates.running_minimum_with_times(*ordered_readings(spark, data_dir, seq_chunks))
 
 
 FINAL_MINIMUM_PER_SENSOR_SQL = _with_readings(
@@ -311,7 +321,7 @@ COUNT_WINDOW_MINIMUM_SQL = _with_readings(
 def count_window_minimum(spark: SparkSession, data_dir: str, size: int = 10,
                          slide: int = 10) -> DataFrame:
     """Every ``slide`` readings of a sensor, the minimum of its last ``size`` readings."""
-    return windows.count_window_minimum(readings(spark, data_dir), seq_chunks(spark, data_dir),
+    return windows.count_window_minimum(*ordered_readings(spark, data_dir, seq_chunks),
                                         size, slide)
 
 
@@ -331,12 +341,12 @@ UPWARD_JUMP_ALERT_SQL = _jump_sql("temperature - abs(previous) > 10")
 
 def jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Readings more than ``threshold`` away from their sensor's previous reading."""
-    return alerts.jump_alert(readings(spark, data_dir), seq_chunks(spark, data_dir), threshold)
+    return alerts.jump_alert(*ordered_readings(spark, data_dir, seq_chunks), threshold)
 
 
 def upward_jump_alert(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
     """Readings exceeding the absolute previous reading by more than ``threshold``."""
-    return alerts.jump_alert(readings(spark, data_dir), seq_chunks(spark, data_dir), threshold,
+    return alerts.jump_alert(*ordered_readings(spark, data_dir, seq_chunks), threshold,
                              upward=True)
 
 
@@ -353,7 +363,7 @@ HOURLY_JUMP_ALERT_COUNTS_SQL = _with_readings(
 def hourly_jump_alert_counts(spark: SparkSession, data_dir: str,
                              threshold: float = 10.0) -> DataFrame:
     """Jump alerts counted per sensor and hour of the alerting reading."""
-    found = alerts.jump_alert(readings(spark, data_dir), seq_chunks(spark, data_dir), threshold,
+    found = alerts.jump_alert(*ordered_readings(spark, data_dir, seq_chunks), threshold,
                               keep=["event_time"])
     return windows.time_window_stats(found, ["sensor_id"], 3600,
                                      aggs=[F.count(F.lit(1)).alias("alerts")])
@@ -361,7 +371,7 @@ def hourly_jump_alert_counts(spark: SparkSession, data_dir: str,
 
 def sustained_rise_alert(spark: SparkSession, data_dir: str, duration: int = 2) -> DataFrame:
     """Alert times of per-sensor rise timers of ``duration`` seconds (event-time order)."""
-    return alerts.sustained_rise_alert(readings(spark, data_dir), time_chunks(spark, data_dir),
+    return alerts.sustained_rise_alert(*ordered_readings(spark, data_dir, time_chunks),
                                        duration)
 
 
@@ -382,13 +392,13 @@ RISING_SEQUENCE_BY_SENSOR_SQL = _RISING_SQL.replace("{partition}", "sensor_id")
 def rising_sequence(spark: SparkSession, data_dir: str, within: int = 2) -> DataFrame:
     """Three adjacent readings of one sensor rising within ``within`` seconds, across all
     sensors' readings in event-time order."""
-    return patterns.rising_sequence(readings(spark, data_dir), time_chunks(spark, data_dir),
+    return patterns.rising_sequence(*ordered_readings(spark, data_dir, time_chunks),
                                     within, scope="global")
 
 
 def rising_sequence_by_sensor(spark: SparkSession, data_dir: str, within: int = 2) -> DataFrame:
     """Three consecutive readings of a sensor rising within ``within`` seconds."""
-    return patterns.rising_sequence(readings(spark, data_dir), time_chunks(spark, data_dir),
+    return patterns.rising_sequence(*ordered_readings(spark, data_dir, time_chunks),
                                     within, scope="key")
 
 
@@ -435,7 +445,8 @@ SESSION_WINDOW_STATS_SQL = _with_readings(
 
 def session_window_stats(spark: SparkSession, data_dir: str, gap: int = 5) -> DataFrame:
     """Count, min, max and sum of each sensor's bursts separated by more than ``gap`` seconds."""
-    return windows.session_window_stats(readings(spark, data_dir), ["sensor_id"], gap)
+    rows, chunking = ordered_readings(spark, data_dir, time_chunks)
+    return windows.session_window_stats(rows, ["sensor_id"], gap, chunking=chunking)
 
 
 def window_contents(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
@@ -455,7 +466,7 @@ LATENESS_AUDIT_SQL = _with_readings(
 
 def lateness_audit(spark: SparkSession, data_dir: str, delay: float = 2.0) -> DataFrame:
     """Each reading with the watermark in force at its arrival and whether it was late."""
-    return lateness.lateness_audit(readings(spark, data_dir), seq_chunks(spark, data_dir),
+    return lateness.lateness_audit(*ordered_readings(spark, data_dir, seq_chunks),
                                    delay).select("seq", "sensor_id", "event_time", "watermark",
                                                  "is_late")
 
@@ -474,7 +485,7 @@ def marker_lateness_audit(spark: SparkSession, data_dir: str, marker: str = "sen
                           delay: float = 2.0) -> DataFrame:
     """Lateness against a watermark that only the marker sensor's readings advance."""
     return lateness.marker_lateness_audit(
-        readings(spark, data_dir), seq_chunks(spark, data_dir), marker, delay).select(
+        *ordered_readings(spark, data_dir, seq_chunks), marker, delay).select(
         "seq", "sensor_id", "event_time", "watermark", "is_late")
 
 
@@ -489,7 +500,7 @@ LATE_READINGS_SIDE_OUTPUT_SQL = _with_readings(
 def late_readings_side_output(spark: SparkSession, data_dir: str,
                               delay: float = 2.0) -> DataFrame:
     """Each reading goes to the late output or to the on-time output."""
-    audited = lateness.lateness_audit(readings(spark, data_dir), seq_chunks(spark, data_dir),
+    audited = lateness.lateness_audit(*ordered_readings(spark, data_dir, seq_chunks),
                                       delay)
     return written_apart(routing.side_output(audited, F.col("is_late"), main="on_time", side="late")
                          .select(*READING_FIELDS, "output"), "late-readings")

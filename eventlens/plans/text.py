@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.operators import aggregates
 from eventlens.operators.ordered import plan_chunks, planning_sample
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
+from eventlens.sinks.files import written
 from eventlens.sources.landed import read_lines
 
 
@@ -42,8 +43,8 @@ def line_token_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of every distinct word over all lines."""
-    return aggregates.word_count(text_lines(spark, data_dir))
+    """Occurrences of every distinct word over all lines, written as a table."""
+    return written(aggregates.word_count(text_lines(spark, data_dir)), "word-count")
 
 
 def running_word_count(spark: SparkSession, data_dir: str,

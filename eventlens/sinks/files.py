@@ -18,3 +18,10 @@ def written_apart(df: DataFrame, job: str, label: str = "output") -> DataFrame:
     folder = run_folder(df.sparkSession, job)
     write_labelled(df, folder, label)
     return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write the result of ``job`` as a table in a folder of this run, and return it read back."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

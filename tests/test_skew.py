@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from eventlens.operators import aggregates, alerts, lateness
+from eventlens.operators import aggregates, alerts, lateness, windows
 from eventlens.operators.ordered import plan_chunks, single_chunk, with_chunk
 from eventlens.sources.generator import generate_readings
 from eventlens.sources.topics import kafka_source_options
@@ -44,3 +44,15 @@ def test_kafka_options():
     opts = kafka_source_options("broker:9092", "sensor-json", group_id="g1")
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "sensor-json",
                     "startingOffsets": "latest", "kafka.group.id": "g1"}
+
+
+def test_sessions_of_a_hot_key_are_exact(spark):
+    r = skewed(spark).cache()
+    split = plan_chunks(r, "timestamp", PER_CHUNK)
+    assert split.count > 10
+    native = r.groupBy("sensor_id", F.session_window("event_time", "5 seconds").alias("w")).agg(
+        F.count("*").alias("cnt"), F.max("temperature").alias("hot"))
+    want = spark_rows(native.select("sensor_id", "w.start", "cnt", "hot"))
+    got = windows.session_window_stats(r, ["sensor_id"], 5, chunking=split)
+    assert spark_rows(got.select("sensor_id", F.col("window_start").alias("start"), "cnt",
+                                 F.col("max_temperature").alias("hot"))) == want

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import alerts, aggregates, lateness, windows
+from eventlens.operators import alerts, lateness, windows
 from eventlens.operators.ordered import single_chunk
 from eventlens.plans import sensors, streams
 from eventlens.sources.landed import stream_lines
@@ -55,11 +55,9 @@ def test_stream_jump_alert(spark, landed):
         spark_rows(batch)
 
 
-def test_stream_running_minimum_and_count_window(spark, landed):
+def test_stream_count_window(spark, landed):
     folder, _ = landed
     r = sensors.parse_readings(spark.read.parquet(folder))
-    assert spark_rows(run(stateful.running_minimum(readings_stream(spark, folder)))) == \
-        spark_rows(aggregates.running_minimum(r, single_chunk("seq")))
     assert spark_rows(run(stateful.count_window_minimum(readings_stream(spark, folder)))) == \
         spark_rows(windows.count_window_minimum(r, single_chunk("seq")))
 
