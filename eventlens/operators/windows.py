@@ -46,27 +46,40 @@ def time_window_stats(df: DataFrame, keys: Sequence[str], size: float,
     return out.select(*_bounds(keys, names))
 
 
+def with_session_start(df: DataFrame, keys: Sequence[str], gap: float, time_col: str = "event_time",
+                       chunking: Chunking | None = None) -> DataFrame:
+    """Name each row's session by the session's first event time (``window_start``).
+
+    A row that follows its key's previous row by more than ``gap`` seconds starts a session; the
+    latest start so far names the session of every row. Both steps run per key and chunk of
+    ``timestamp`` (``chunking``, default: one chunk), so a busy key is spread over tasks.
+    """
+    chunking = chunking or single_chunk("timestamp")
+    order = ["timestamp", "seq"]
+    d = with_predecessors(df.filter(F.col(time_col).isNotNull()), list(keys), order, chunking, [time_col], 1)
+    before = F.unix_micros(F.col("prev1")[time_col])
+    apart = F.unix_micros(time_col) - before > int(round(gap * 1_000_000))
+    d = d.withColumn("_start", F.when(before.isNull() | apart, F.col(time_col))).drop("prev1")
+    return with_running(d, list(keys), order, chunking,
+                        [Running("window_start", F.col("_start"), "max")]).drop("_start")
+
+
 def session_window_stats(df: DataFrame, keys: Sequence[str], gap: float,
                          time_col: str = "event_time", aggs: Sequence[Column] | None = None,
                          chunking: Chunking | None = None) -> DataFrame:
     """Aggregate each key's bursts: rows at most ``gap`` after the session's latest row join it.
 
-    ``window_end`` is the last event time plus the gap. A row that follows its key's previous row
-    by more than the gap starts a session; the latest start so far names the session of every row.
-    Both steps run per key and chunk of ``timestamp`` (``chunking``, default: one chunk), so a busy
-    key is spread over tasks, and the final aggregate combines before its shuffle.
+    ``window_end`` is the last event time plus the gap.
     """
+    return session_totals(with_session_start(df, keys, gap, time_col, chunking), keys, gap, time_col, aggs)
+
+
+def session_totals(named: DataFrame, keys: Sequence[str], gap: float, time_col: str = "event_time",
+                   aggs: Sequence[Column] | None = None) -> DataFrame:
+    """Aggregate rows that carry their session's ``window_start``."""
     aggs = list(aggs) if aggs is not None else temperature_stats()
-    chunking = chunking or single_chunk("timestamp")
-    order = ["timestamp", "seq"]
-    gap_us = int(round(gap * 1_000_000))
-    micros = F.unix_micros(time_col)
-    d = with_predecessors(df.filter(F.col(time_col).isNotNull()), list(keys), order, chunking, [time_col], 1)
-    before = F.unix_micros(F.col("prev1")[time_col])
-    d = d.withColumn("_start", F.when(before.isNull() | (micros - before > gap_us), F.col(time_col))).drop("prev1")
-    d = with_running(d, list(keys), order, chunking, [Running("window_start", F.col("_start"), "max")])
-    return d.groupBy(*keys, "window_start").agg(
-        F.timestamp_micros(F.max(micros) + gap_us).alias("window_end"), *aggs)
+    end = F.timestamp_micros(F.max(F.unix_micros(time_col)) + int(round(gap * 1_000_000)))
+    return named.groupBy(*keys, "window_start").agg(end.alias("window_end"), *aggs)
 
 
 def window_contents(df: DataFrame, keys: Sequence[str], size: float,

@@ -34,10 +34,8 @@ from eventlens.sources.topics import (
     value_text,
     with_reading_text_fields,
 )
-from eventlens.functions.text import clock_hms
 from eventlens.streaming import carried, stateful
-from eventlens.streaming import windows as stream_windows
-from eventlens.streaming.lateness import land_on_time
+from eventlens.streaming.lateness import land_on_time, not_emitted, read_landed_stream
 from eventlens.streaming.runner import batch_path, run_batches, run_to_folder, write_batch
 
 
@@ -248,68 +246,52 @@ READINGS_SCHEMA = ("seq bigint, sensor_id string, timestamp bigint, temperature
                    "event_time timestamp")
 
 
-def _closed_windows(spark: SparkSession, data_dir: str, job: str, size: float, delay: float,
-                    aggs, finish=None, run_dir: str | None = None) -> DataFrame:
-    """Two chained streams: land the rows the per-row watermark keeps, then aggregate them per
-    sensor and window with Spark's watermark in append mode (each window written once, when
-    closed). Windows still open at the end of the input are closed from the kept rows."""
-    run = run_dir or job_folder(spark, job, data_dir)
-    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
-                            delay=delay, window_size=size)
-    emitted = stream_windows.window_stream(
-        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), ["sensor_id"], size,
-        delay, aggs)
-    run_to_folder(emitted, f"{run}/windows", f"{run}/checkpoint-windows")
-    kept = spark.read.parquet(kept_dir)
-    complete = windows.time_window_stats(kept, ["sensor_id"], size, aggs=aggs)
-    closed = stream_windows.flush_open_windows(spark.read.parquet(f"{run}/windows"), complete,
-                                               ["sensor_id"])
-    return finish(closed) if finish else closed
+def _window_counts(stream: DataFrame, run: str, delay: float, size: int = 5) -> DataFrame:
+    """Count, minimum and maximum per sensor and window, from totals carried for open windows.
+
+    Every window is written once, when the watermark reaches its end; at the end of the input the
+    open ones are added from the carried totals.
+    """
+    closed, left, _ = carried.run_event_time(stream, carried.correction_fold(size, 0), run, delay)
+    rows = closed.select("sensor_id", "start", "cnt", "low", "high").unionByName(
+        left.select("sensor_id", "start", "cnt", "low", "high"))
+    return rows.select("sensor_id", F.timestamp_seconds("start").alias("window_start"),
+                       F.timestamp_seconds(F.col("start") + size).alias("window_end"), "cnt",
+                       F.col("low").alias("min_temperature"), F.col("high").alias("max_temperature"))
 
 
 def stream_tumbling_window_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Five-second window counts of readings kept by a 2 s watermark, each window emitted once."""
-    return _closed_windows(spark, data_dir, "stream_tumbling_window_counts", 5, 2.0,
-                           windows.temperature_stats(with_sum=False), run_dir=run_dir)
+    return _window_counts(stream_readings(spark, data_dir),
+                          run_dir or job_folder(spark, "stream_tumbling_window_counts", data_dir), 2.0)
 
 
 def stream_ascending_window_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Five-second window counts with a watermark that assumes ordered input (no delay)."""
-    return _closed_windows(spark, data_dir, "stream_ascending_window_counts", 5, 0.0,
-                           windows.temperature_stats(with_sum=False), run_dir=run_dir)
-
+    return _window_counts(stream_readings(spark, data_dir),
+                          run_dir or job_folder(spark, "stream_ascending_window_counts", data_dir), 0.0)
 
-def stream_window_contents(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Each sensor's kept readings per five-second window, bounds as clock times."""
-    def finish(closed: DataFrame) -> DataFrame:
-        return closed.select(
-            "sensor_id", "window_start", "window_end",
-            clock_hms(F.col("window_start")).alias("start_hms"),
-            clock_hms(F.col("window_end")).alias("end_hms"),
-            F.array_sort("readings").alias("readings"))
 
-    return _closed_windows(
-        spark, data_dir, "stream_window_contents", 5, 2.0,
-        [F.collect_list(F.struct("seq", "timestamp", "temperature")).alias("readings")], finish,
-        run_dir)
+def stream_window_contents(spark: SparkSession, data_dir: str, size: int = 5,
+                           run_dir: str | None = None) -> DataFrame:
+    """Each sensor's kept readings per window, bounds as clock times."""
+    def contents(rows: DataFrame) -> DataFrame:
+        return windows.window_contents(rows, ["sensor_id"], size)
 
+    run = run_dir or job_folder(spark, "stream_window_contents", data_dir, size)
+    closed, left, _ = carried.run_event_time(stream_readings(spark, data_dir),
+                                             carried.window_fold(size, contents), run, 2.0)
+    return closed.unionByName(contents(left))
 
-def stream_session_window_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Sessions (gap 5 s) of readings not behind a 2 s watermark.
 
-    A second stream keeps each sensor's open session and emits it once no later reading can
-    join it; sessions still open at the end of the input are settled from the kept rows.
-    """
-    run = run_dir or job_folder(spark, "stream_session_window_stats", data_dir)
-    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
-                            delay=2.0)
-    sessions = stateful.session_stats(
-        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 5, 2.0)
-    run_to_folder(sessions, f"{run}/sessions", f"{run}/checkpoint-sessions")
-    emitted = spark.read.parquet(f"{run}/sessions")
-    complete = windows.session_window_stats(spark.read.parquet(kept_dir), ["sensor_id"], 5,
-                                            aggs=windows.temperature_stats(with_sum=False))
-    return stream_windows.flush_open_windows(emitted, complete, ["sensor_id"])
+def stream_session_window_stats(spark: SparkSession, data_dir: str, gap: int = 5,
+                                run_dir: str | None = None) -> DataFrame:
+    """Sessions of readings not behind a 2 s watermark, each emitted once it can no longer grow."""
+    stats = windows.temperature_stats(with_sum=False)
+    run = run_dir or job_folder(spark, "stream_session_window_stats", data_dir, gap)
+    closed, left, _ = carried.run_event_time(stream_readings(spark, data_dir),
+                                             carried.session_fold(gap, stats), run, 2.0)
+    return closed.unionByName(windows.session_window_stats(left, ["sensor_id"], gap, aggs=stats))
 
 
 def stream_sustained_rise_alert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -323,72 +305,46 @@ def stream_sustained_rise_alert(spark: SparkSession, data_dir: str, run_dir: str
     kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
                             delay=2.0)
     fired = stateful.sustained_rise_alerts(
-        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 2, 2.0)
+        read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 2, 2.0)
     run_to_folder(fired, f"{run}/alerts", f"{run}/checkpoint-alerts")
     emitted = spark.read.parquet(f"{run}/alerts")
     kept = spark.read.parquet(kept_dir)
     complete = alerts.sustained_rise_alert(kept, plan_chunks(kept, "timestamp"), 2)
     return emitted.unionByName(
-        stream_windows.not_emitted(complete, emitted, ["sensor_id", "alert_time"]))
+        not_emitted(complete, emitted, ["sensor_id", "alert_time"]))
 
 
-def stream_rising_sequence(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The unkeyed rising triple over readings not behind a 2 s watermark.
-
-    A second stream keeps the kept readings per ten-second event-time bucket (with the last two
-    seconds of each bucket copied into the next) and matches a bucket once the watermark reaches
-    its end; buckets still open at the end of the input are settled from the kept rows.
-    """
-    run = run_dir or job_folder(spark, "stream_rising_sequence", data_dir)
-    kept_dir = land_on_time(spark, stream_readings(spark, data_dir), run, f"{run}/checkpoint",
-                            delay=2.0)
-    matches = stateful.rising_triples(
-        stream_windows.read_landed_stream(spark, kept_dir, READINGS_SCHEMA), 2, 10, 2.0)
-    run_to_folder(matches, f"{run}/matches", f"{run}/checkpoint-matches")
-    emitted = spark.read.parquet(f"{run}/matches")
-    kept = spark.read.parquet(kept_dir)
-    complete = patterns.rising_sequence(kept, plan_chunks(kept, "timestamp"), 2, scope="global")
-    return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["seq3"]))
+def stream_rising_sequence(spark: SparkSession, data_dir: str, within: int = 2,
+                           run_dir: str | None = None) -> DataFrame:
+    """The unkeyed rising triple over readings not behind a 2 s watermark."""
+    run = run_dir or job_folder(spark, "stream_rising_sequence", data_dir, within)
+    found, left, watermark = carried.run_event_time(stream_readings(spark, data_dir),
+                                                    carried.rising_fold(within), run, 2.0)
+    last = patterns.rising_sequence(left, plan_chunks(left, "timestamp"), within)
+    return found.unionByName(last.filter(F.col("timestamp") >= F.lit(watermark)))
 
 
-def stream_repeat_login(spark: SparkSession, data_dir: str,
-                        as_of: str = DEFAULT_AS_OF, run_dir: str | None = None) -> DataFrame:
-    """Repeat logins over logins not behind a 2 s watermark.
-
-    A second stream pairs each user's logins in event-time order as the watermark reaches them;
-    pairs whose second login the watermark had not reached at the end are settled from the
-    kept rows.
-    """
+def stream_repeat_login(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                        run_dir: str | None = None) -> DataFrame:
+    """Repeat logins over logins not behind a 2 s watermark."""
     run = run_dir or job_folder(spark, "stream_repeat_login", data_dir, as_of)
-    kept_dir = land_on_time(spark, stream_logins(spark, data_dir), run, f"{run}/checkpoint",
-                            delay=2.0)
-    paired = stateful.repeat_logins(
-        stream_windows.read_landed_stream(spark, kept_dir, LOGINS_SCHEMA), as_of, 2.0)
-    run_to_folder(paired, f"{run}/pairs", f"{run}/checkpoint-pairs")
-    emitted = spark.read.parquet(f"{run}/pairs")
-    complete = patterns.repeat_login(spark.read.parquet(kept_dir), as_of)
-    return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["first_seq"]))
-
-
-LOGINS_SCHEMA = ("seq bigint, id string, username string, channel string, time bigint, "
-                 "event_time timestamp")
+    paired, left, watermark = carried.run_event_time(stream_logins(spark, data_dir),
+                                                     carried.repeat_login_fold(as_of), run, 2.0)
+    return paired.unionByName(patterns.repeat_login(left, as_of).filter(F.col("next_time") >= F.lit(watermark)))
 
 
 def stream_hourly_distinct_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Distinct users per hour over logins whose hour had not closed at arrival.
 
-    The kept logins are counted by a second stream (distinct pairs, then users per hour) that
-    writes each hour once when closed; hours still open at the end are closed from the kept rows.
+    Only distinct users of open hours are carried from batch to batch.
     """
+    def user_hours(logins: DataFrame) -> DataFrame:
+        return logins.select("id", F.window("event_time", "3600 seconds").start.alias("event_time")).distinct()
+
     run = run_dir or job_folder(spark, "stream_hourly_distinct_users", data_dir)
-    kept_dir = land_on_time(spark, stream_logins(spark, data_dir), run, f"{run}/checkpoint",
-                            delay=2.0, window_size=3600)
-    emitted = stream_windows.distinct_users_stream(
-        stream_windows.read_landed_stream(spark, kept_dir, LOGINS_SCHEMA), 3600, 2.0)
-    run_to_folder(emitted, f"{run}/hours", f"{run}/checkpoint-hours")
-    emitted = spark.read.parquet(f"{run}/hours")
-    complete = users.distinct_users(spark.read.parquet(kept_dir), 3600)
-    return emitted.unionByName(stream_windows.not_emitted(complete, emitted, ["window_end"]))
+    closed, left, _ = carried.run_event_time(
+        stream_logins(spark, data_dir), carried.window_fold(3600, users.distinct_users, user_hours), run, 2.0)
+    return closed.unionByName(users.distinct_users(left))
 
 
 _WATERMARKED_SQL = f"""WITH arrived AS (
@@ -429,7 +385,7 @@ def sensor_silence_alert(spark: SparkSession, data_dir: str, timeout: int = 600,
     again. Silences that a reading of the last two seconds ended are added from the carried table.
     """
     run = run_dir or job_folder(spark, "sensor_silence_alert", data_dir, timeout)
-    alerted, left = carried.run_event_time(stream_readings(spark, data_dir), carried.silence_fold(timeout),
+    alerted, left, _ = carried.run_event_time(stream_readings(spark, data_dir), carried.silence_fold(timeout),
                                            run, 2.0)
     ended = left.filter(F.col("following") - F.col("last") > timeout).select("sensor_id", "last")
     return alerted.unionByName(ended).select(
@@ -442,7 +398,7 @@ def late_window_corrections(spark: SparkSession, data_dir: str, size: int = 5, l
     """Counts per sensor and window, emitted when it closes and again for each reading that is late
     by less than ``lateness`` seconds. Windows still open at the end of the input close then."""
     run = run_dir or job_folder(spark, "late_window_corrections", data_dir, size, lateness)
-    emitted, left = carried.run_event_time(stream_readings(spark, data_dir),
+    emitted, left, _ = carried.run_event_time(stream_readings(spark, data_dir),
                                            carried.correction_fold(size, lateness), run, 2.0)
     still_open = left.filter("revisions = 0").select(
         "sensor_id", "start", F.lit(0).cast("bigint").alias("revision"),

@@ -11,14 +11,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs assume. The session-window flag lets Spark merge sessions inside each
-# input partition before the shuffle, so a hot sensor's rows reach the exchange pre-merged.
+# Settings the jobs assume.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -10,42 +10,52 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.operators.aggregates import running_word_count, word_count, word_occurrences
+from eventlens.operators.lateness import kept_after_window_close, kept_on_time, window_end
 from eventlens.operators.ordered import plan_chunks
+from eventlens.operators.patterns import login_cutoff, repeat_login, rising_sequence
+from eventlens.operators.windows import session_totals, with_session_start
 from eventlens.streaming.lateness import audit_batch
 from eventlens.streaming.runner import batch_path, run_batches, write_batch
 
 # fold(batch, carried) -> (emitted rows, next carried table); nothing is carried into the first batch.
 Fold = Callable[[DataFrame, "DataFrame | None"], tuple[DataFrame, DataFrame]]
-# The same with the watermark after the batch, in epoch seconds (None before the first event time).
-EventTimeFold = Callable[[DataFrame, "DataFrame | None", "float | None"], tuple[DataFrame, DataFrame]]
+# fold(batch, carried, before, watermark): also the watermarks before and after the batch, in epoch
+# seconds (None before the first event time).
+EventTimeFold = Callable[[DataFrame, "DataFrame | None", "float | None", "float | None"],
+                         tuple[DataFrame, DataFrame]]
 Pick = Callable[[DataFrame], DataFrame]
 
 
 def run_folded(stream: DataFrame, fold: Fold, folder: str) -> tuple[DataFrame, DataFrame]:
     """Run ``stream`` to the end of its input; returns all emitted rows and the last carried table."""
-    return _run(stream, lambda batch, carried, before, highest: fold(batch, carried), folder)
+    return _run(stream, lambda batch, carried, before, highest: fold(batch, carried), folder)[:2]
 
 
 def run_event_time(stream: DataFrame, fold: EventTimeFold, folder: str,
-                   delay: float) -> tuple[DataFrame, DataFrame]:
-    """As ``run_folded``, for folds that depend on a watermark of ``delay`` seconds.
+                   delay: float) -> tuple[DataFrame, DataFrame, float | None]:
+    """As ``run_folded``, for folds that depend on a watermark of ``delay`` seconds; also returns the
+    last watermark.
 
     Rows reach ``fold`` with ``watermark`` (the one in force at their arrival, in seq order) and
     ``is_late``. Rows without an event time are left out.
     """
+    def watermark(highest: int | None) -> float | None:
+        return None if highest is None else highest / 1_000_000 - delay
+
     def step(batch, carried, before, highest):
-        watermark = None if highest is None else highest / 1_000_000 - delay
-        return fold(audit_batch(batch, before, delay), carried, watermark)
+        return fold(audit_batch(batch, before, delay), carried, watermark(before), watermark(highest))
 
-    return _run(stream.filter(F.col("event_time").isNotNull()), step, folder, F.max("event_time"))
+    emitted, left, highest = _run(stream.filter(F.col("event_time").isNotNull()), step, folder,
+                                  F.max("event_time"))
+    return emitted, left, watermark(highest)
 
 
-def _run(stream: DataFrame, step, folder: str, highest=None) -> tuple[DataFrame, DataFrame]:
+def _run(stream: DataFrame, step, folder: str, highest=None) -> tuple[DataFrame, DataFrame, int | None]:
     emitted_dir, carried_dir, progress_dir = f"{folder}/emitted", f"{folder}/_carried", f"{folder}/_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -66,8 +76,9 @@ def _run(stream: DataFrame, step, folder: str, highest=None) -> tuple[DataFrame,
 
     run_batches(stream, handle, f"{folder}/checkpoint")
     spark = stream.sparkSession
-    last = spark.read.parquet(progress_dir).agg(F.max("batch")).first()[0]
-    return spark.read.parquet(emitted_dir).drop("batch"), spark.read.parquet(batch_path(carried_dir, last))
+    last = spark.read.parquet(progress_dir).orderBy(F.desc("batch")).first()
+    return (spark.read.parquet(emitted_dir).drop("batch"),
+            spark.read.parquet(batch_path(carried_dir, last["batch"])), last["highest"])
 
 
 # Carried readings take arrival numbers from here on, before every reading of the input.
@@ -128,7 +139,7 @@ def silence_fold(timeout: int, key: str = "sensor_id") -> EventTimeFold:
     reached, and the one from which a silence may still begin.
     """
 
-    def fold(batch, carried, watermark):
+    def fold(batch, carried, before, watermark):
         times = batch.filter(~F.col("is_late")).select(key, F.unix_seconds("event_time").alias("last"))
         if carried is not None:
             times = times.unionByName(carried.select(key, "last"))
@@ -153,7 +164,7 @@ def correction_fold(size: int, lateness: int, key: str = "sensor_id", value: str
     totals = [F.sum("cnt").alias("cnt"), F.min("low").alias("low"), F.max("high").alias("high"),
               F.max("revisions").alias("revisions")]
 
-    def fold(batch, carried, watermark):
+    def fold(batch, carried, before, watermark):
         second = F.unix_seconds("event_time")
         end = F.col("start") + size
         wm = F.unix_micros("watermark") / 1_000_000
@@ -189,3 +200,72 @@ def correction_fold(size: int, lateness: int, key: str = "sensor_id", value: str
         return closed.unionByName(late), left.filter(end + lateness > F.lit(watermark))
 
     return fold
+
+
+def window_fold(size: float, aggregate: Pick, compact: Pick = lambda rows: rows) -> EventTimeFold:
+    """Aggregate tumbling windows of ``size`` seconds, each once, when the watermark reaches its end.
+
+    Carried: the rows of open windows. ``compact`` may shrink them to what ``aggregate`` needs.
+    """
+
+    def fold(batch, carried, before, watermark):
+        rows = compact(kept_after_window_close(batch, size).drop("watermark", "is_late"))
+        if carried is not None:
+            rows = compact(rows.unionByName(carried))
+        closed = F.unix_micros(window_end(F.col("event_time"), size)) / 1_000_000 <= F.lit(watermark)
+        return aggregate(rows.filter(closed)), rows.filter(~closed)
+
+    return fold
+
+
+def _on_time(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
+    rows = kept_on_time(batch).drop("watermark", "is_late")
+    return rows if carried is None else rows.unionByName(carried)
+
+
+def session_fold(gap: float, aggs: Sequence[Column], keys: Sequence[str] = ("sensor_id",)) -> EventTimeFold:
+    """Aggregate sessions, each once, when no later row can join it: an on-time row is never behind
+    the watermark. Carried: the rows of sessions that may still grow."""
+
+    def fold(batch, carried, before, watermark):
+        rows = _on_time(batch, carried)
+        named = with_session_start(rows, keys, gap, chunking=plan_chunks(rows, "timestamp"))
+        sessions = session_totals(named, keys, gap, aggs=aggs)
+        over = F.unix_micros("window_end") / 1_000_000 < F.lit(watermark)
+        growing = sessions.filter(~over).select(*keys, "window_start")
+        return sessions.filter(over), named.join(growing, [*keys, "window_start"]).select(rows.columns)
+
+    return fold
+
+
+def rising_fold(within: int) -> EventTimeFold:
+    """Rising triples across all sensors, each once, when the watermark has passed its last reading.
+    Carried: the readings from ``within`` seconds before the watermark on."""
+
+    def fold(batch, carried, before, watermark):
+        rows = _on_time(batch, carried)
+        found = rising_sequence(rows, plan_chunks(rows, "timestamp"), within)
+        new = F.col("timestamp") < F.lit(watermark)
+        if before is not None:
+            new = new & (F.col("timestamp") >= before)
+        return found.filter(new), rows.filter(F.col("timestamp") >= F.lit(watermark) - within)
+
+    return fold
+
+
+def repeat_login_fold(as_of: str) -> EventTimeFold:
+    """Repeat logins, each pair once, when the watermark has passed its second login. Carried: the
+    logins the watermark has not passed and each user's last one before it."""
+
+    def fold(batch, carried, before, watermark):
+        rows = _on_time(batch, carried).filter(F.col("event_time") > login_cutoff(as_of))
+        new = F.col("next_time") < F.lit(watermark)
+        if before is not None:
+            new = new & (F.col("next_time") >= before)
+        passed = F.col("time") < F.lit(watermark)
+        last = rows.filter(passed).groupBy("id").agg(
+            F.max(F.struct("time", "seq", *[c for c in rows.columns if c not in ("id", "time", "seq")])).alias("_r"))
+        left = rows.filter(~passed).unionByName(last.select("id", "_r.*"))
+        return repeat_login(rows, as_of).filter(new), left
+
+    return fold

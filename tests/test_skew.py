@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import aggregates, alerts, lateness, windows
 from eventlens.operators.ordered import plan_chunks, single_chunk, with_chunk
-from eventlens.sources.generator import generate_readings
+from tests.generator import generate_readings
 from eventlens.sources.topics import kafka_source_options
 from tests.helpers import spark_rows
 

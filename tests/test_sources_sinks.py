@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import patterns
 from eventlens.plans import logins, sensors
-from eventlens.sources.generator import generate_readings, readings_from_ids
+from tests.generator import generate_readings, readings_from_ids
 from eventlens.sources.landed import read_text_files
 
 

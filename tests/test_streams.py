@@ -102,61 +102,8 @@ def test_stream_row_counts(spark, data_root):
         spark_rows(sensors.sensor_row_counts(spark, data_dir))
 
 
-def test_windows_emitted_once_when_closed(spark, landed):
-    from eventlens.streaming import windows as stream_windows
-    folder, _ = landed
-    r = sensors.parse_readings(spark.read.parquet(folder))
-    kept_batch = lateness.kept_after_window_close(
-        lateness.lateness_audit(r, single_chunk("seq")), 5)
-    aggs = windows.temperature_stats(with_sum=False)
-    want = windows.time_window_stats(kept_batch, ["sensor_id"], 5, aggs=aggs)
-
-    out = tempfile.mkdtemp(prefix="eventlens-win-")
-    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0, 5)
-    emitted = stream_windows.window_stream(
-        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA),
-        ["sensor_id"], 5, 2.0, aggs)
-    emitted = run(emitted)
-    # each window is emitted at most once and, when emitted, is already complete
-    assert emitted.count() == emitted.select("sensor_id", "window_start").distinct().count()
-    assert emitted.count() > 0.9 * want.count()
-    assert set(spark_rows(emitted)) <= set(spark_rows(want))
-    closed = stream_windows.flush_open_windows(
-        emitted, windows.time_window_stats(spark.read.parquet(kept_dir), ["sensor_id"], 5,
-                                           aggs=aggs), ["sensor_id"])
-    assert spark_rows(closed) == spark_rows(want)
-
-
-def test_hourly_users_emitted_once_when_closed(spark, data_root):
-    from eventlens.operators import users
-    from eventlens.sources.parse import LOGIN_COLUMNS, parse_logins, with_login_fields
-    from eventlens.streaming import windows as stream_windows
-
-    folder = tempfile.mkdtemp(prefix="eventlens-logins-")
-    lines = spark.read.parquet(f"{data_root}/sf0.01/login_lines.parquet")
-    pdf = lines.toPandas().sort_values("seq")
-    for i, part in enumerate(range(0, len(pdf), len(pdf) // PARTS + 1)):
-        pdf.iloc[part:part + len(pdf) // PARTS + 1].to_parquet(f"{folder}/login_lines-{i}.parquet")
-    logins = parse_logins(lines)
-    audited = lateness.lateness_audit(logins, single_chunk("seq"))
-    want = users.distinct_users(lateness.kept_after_window_close(audited, 3600), 3600)
-
-    stream = with_login_fields(stream_lines(spark, folder, "login_lines", files_per_batch=1)) \
-        .filter("valid").select(*LOGIN_COLUMNS)
-    out = tempfile.mkdtemp(prefix="eventlens-hours-")
-    kept_dir = land_on_time(spark, stream, out, f"{out}/ckpt", 2.0, 3600)
-    emitted = run(stream_windows.distinct_users_stream(
-        stream_windows.read_landed_stream(spark, kept_dir, streams.LOGINS_SCHEMA), 3600, 2.0))
-    assert emitted.count() == emitted.select("window_end").distinct().count() > 0
-    assert set(spark_rows(emitted)) <= set(spark_rows(want))
-    complete = users.distinct_users(spark.read.parquet(kept_dir), 3600)
-    closed = emitted.unionByName(complete.join(emitted.select("window_end"), "window_end",
-                                               "left_anti"))
-    assert spark_rows(closed) == spark_rows(want)
-
-
 def test_rise_timers_fire_as_watermark_passes(spark, landed):
-    from eventlens.streaming import windows as stream_windows
+    from eventlens.streaming.lateness import read_landed_stream
     folder, _ = landed
     r = sensors.parse_readings(spark.read.parquet(folder))
     kept_batch = lateness.kept_on_time(lateness.lateness_audit(r, single_chunk("seq")))
@@ -164,53 +111,12 @@ def test_rise_timers_fire_as_watermark_passes(spark, landed):
     out = tempfile.mkdtemp(prefix="eventlens-rise-")
     kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0)
     fired = run(stateful.sustained_rise_alerts(
-        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 2, 2.0))
+        read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 2, 2.0))
     got, expected = spark_rows(fired), spark_rows(want)
     assert len(got) == len(set(got)) > 0.8 * len(expected)
     assert set(got) <= set(expected)
 
 
-def test_repeat_logins_paired_as_watermark_passes(spark, data_root):
-    from eventlens.operators import patterns
-    from eventlens.sources.parse import LOGIN_COLUMNS, with_login_fields
-    from eventlens.streaming import windows as stream_windows
-
-    as_of = "2021-03-02 12:30:00"
-    folder = tempfile.mkdtemp(prefix="eventlens-logins-")
-    lines = spark.read.parquet(f"{data_root}/sf0.01/login_lines.parquet")
-    # keep this test's logins in seconds, so no far-future time stops the watermark's meaning
-    lines = lines.filter(~F.col("line").rlike(" [0-9]{13}$"))
-    pdf = lines.toPandas().sort_values("seq")
-    step = len(pdf) // PARTS + 1
-    for i, part in enumerate(range(0, len(pdf), step)):
-        pdf.iloc[part:part + step].to_parquet(f"{folder}/login_lines-{i}.parquet")
-    stream = with_login_fields(stream_lines(spark, folder, "login_lines", files_per_batch=1)) \
-        .filter("valid").select(*LOGIN_COLUMNS)
-    out = tempfile.mkdtemp(prefix="eventlens-pairs-")
-    kept_dir = land_on_time(spark, stream, out, f"{out}/ckpt", 2.0)
-    want = spark_rows(patterns.repeat_login(spark.read.parquet(kept_dir), as_of))
-    paired = run(stateful.repeat_logins(
-        stream_windows.read_landed_stream(spark, kept_dir, streams.LOGINS_SCHEMA), as_of, 2.0))
-    got = spark_rows(paired)
-    assert len(got) == len(set(got)) > 0.8 * len(want) > 0
-    assert set(got) <= set(want)
-
-
-def test_sessions_closed_once_as_watermark_passes(spark, landed):
-    from eventlens.streaming import windows as stream_windows
-    folder, _ = landed
-    r = sensors.parse_readings(spark.read.parquet(folder))
-    kept_batch = lateness.kept_on_time(lateness.lateness_audit(r, single_chunk("seq")))
-    want = spark_rows(windows.session_window_stats(
-        kept_batch, ["sensor_id"], 5, aggs=windows.temperature_stats(with_sum=False)))
-    out = tempfile.mkdtemp(prefix="eventlens-sessions-")
-    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0)
-    got = spark_rows(run(stateful.session_stats(
-        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 5, 2.0)))
-    assert len(got) == len(set(got)) > 0.8 * len(want)
-    assert set(got) <= set(want)
-
-
 def _batch_kept(spark, data_dir, window_size=None, table="sensor_lines"):
     from eventlens.plans import logins as login_jobs
     rows = (sensors.readings(spark, data_dir) if table == "sensor_lines"
@@ -246,16 +152,52 @@ def test_registered_watermark_streams_equal_batch(spark, data_root, folder):
         assert spark_rows(job(spark, data_dir)) == spark_rows(want), job.__name__
 
 
-def test_rising_triples_matched_as_buckets_close(spark, landed):
-    from eventlens.operators import patterns
-    from eventlens.streaming import windows as stream_windows
-    folder, _ = landed
-    r = sensors.parse_readings(spark.read.parquet(folder))
-    kept_batch = lateness.kept_on_time(lateness.lateness_audit(r, single_chunk("seq")))
-    want = spark_rows(patterns.rising_sequence(kept_batch, single_chunk("timestamp"), 2))
-    out = tempfile.mkdtemp(prefix="eventlens-triples-")
-    kept_dir = land_on_time(spark, readings_stream(spark, folder), out, f"{out}/ckpt", 2.0)
-    got = spark_rows(run(stateful.rising_triples(
-        stream_windows.read_landed_stream(spark, kept_dir, streams.READINGS_SCHEMA), 2, 10, 2.0)))
-    assert len(got) == len(set(got)) > 0.8 * len(want)
-    assert set(got) <= set(want)
+EARLY_AS_OF = "2021-03-02 12:30:00"
+
+
+@pytest.mark.parametrize("job", ["tumbling", "ascending", "contents", "sessions", "rising", "hours", "repeats"])
+def test_watermark_jobs_emit_once_as_files_land(spark, data_root, landed, tmp_path, job):
+    """Files land one by one. Most rows are written before the end of the input, none twice, and the
+    final result is that of the batch operator over the rows the watermark keeps."""
+    from eventlens.operators import patterns, users
+    from eventlens.sources.parse import parse_logins
+
+    readings_folder, lines = landed
+    source, run_dir = tmp_path / "source", tmp_path / "run"
+    source.mkdir()
+    logins = job in ("hours", "repeats")
+    if logins:
+        # keep this test's logins in seconds, so no far-future time stops the watermark's meaning
+        lines = (spark.read.parquet(f"{data_root}/sf0.01/login_lines.parquet")
+                 .filter(~F.col("line").rlike(" [0-9]{13}$")))
+        pdf = lines.toPandas().sort_values("seq")
+        step = len(pdf) // PARTS + 1
+        files = [(f"login_lines-{i}.parquet", pdf.iloc[i * step:(i + 1) * step].to_parquet()) for i in range(PARTS)]
+    else:
+        files = [(n, open(f"{readings_folder}/{n}", "rb").read()) for n in sorted(os.listdir(readings_folder))]
+    rows = parse_logins(lines) if logins else sensors.parse_readings(lines)
+
+    def kept(size=None, delay=2.0):
+        audited = lateness.lateness_audit(rows, single_chunk("seq"), delay)
+        return lateness.kept_after_window_close(audited, size) if size else lateness.kept_on_time(audited)
+
+    stats = windows.temperature_stats(with_sum=False)
+    run_job, want = {
+        "tumbling": (streams.stream_tumbling_window_counts,
+                     lambda: windows.time_window_stats(kept(5), ["sensor_id"], 5, aggs=stats)),
+        "ascending": (streams.stream_ascending_window_counts,
+                      lambda: windows.time_window_stats(kept(5, 0.0), ["sensor_id"], 5, aggs=stats)),
+        "contents": (streams.stream_window_contents, lambda: windows.window_contents(kept(5), ["sensor_id"], 5)),
+        "sessions": (streams.stream_session_window_stats,
+                     lambda: windows.session_window_stats(kept(), ["sensor_id"], 5, aggs=stats)),
+        "rising": (streams.stream_rising_sequence,
+                   lambda: patterns.rising_sequence(kept(), single_chunk("timestamp"), 2)),
+        "hours": (streams.stream_hourly_distinct_users, lambda: users.distinct_users(kept(3600), 3600)),
+        "repeats": (lambda *a, **k: streams.stream_repeat_login(*a, as_of=EARLY_AS_OF, **k),
+                    lambda: patterns.repeat_login(kept(), EARLY_AS_OF)),
+    }[job]
+    for name, content in files:
+        (source / name).write_bytes(content)
+        got = spark_rows(run_job(spark, str(source), run_dir=str(run_dir)))
+    assert got and got == spark_rows(want())
+    assert spark.read.parquet(f"{run_dir}/emitted").count() > 0.8 * len(got)
