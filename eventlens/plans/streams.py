@@ -2,8 +2,8 @@
 
 Each job keeps its progress, state and output in ``run_dir`` and returns the output read back as
 a table. Called again with the same folder, it reads only files that landed since and returns the
-complete result. By default the folder lies below ``spark.checkpoint.dir`` and follows from the job
-and its input. Arrival-order jobs carry a small table from batch to batch
+complete result. The session setting ``eventlens.runFolder`` does the same for all jobs; without
+either, every call starts anew in a folder below ``spark.checkpoint.dir``. Arrival-order jobs carry a small table from batch to batch
 (``eventlens.streaming.carried``) or per-key state (``eventlens.streaming.stateful``); watermark jobs land the rows their per-row watermark
 keeps (``eventlens.streaming.lateness``) and compute windows, sessions and patterns over them.
 """

@@ -55,15 +55,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
 
 
+# Session setting that names the folder in which stream jobs keep their progress between calls.
+RUN_FOLDER_CONF = "eventlens.runFolder"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: object) -> str:
-    """The folder where a stream job keeps its progress and output: the same on every call.
+    """The folder where a stream job keeps its progress and output.
 
-    It follows from the job and its ``inputs`` (data folder and parameters), so a job that was
-    stopped continues where it was, and later calls read only files that landed since. One call
-    of a job over the same inputs may run at a time.
+    With the session setting ``eventlens.runFolder`` it lies below that folder and follows from the
+    job and its ``inputs`` (data folder and parameters): a stopped job continues where it was, and
+    later calls read only files that landed since. Without it every call is a run of its own over
+    the whole input, so a table that was replaced in place is never answered from older output.
     """
+    root = spark.conf.get(RUN_FOLDER_CONF, None)
+    if not root:
+        return run_folder(spark, job)
     digest = hashlib.sha256("\0".join(map(str, inputs)).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/eventlens/{job}/{digest}"
+    return f"{root.rstrip('/')}/{job}/{digest}"
 
 
 _SHIPPED: set[str] = set()

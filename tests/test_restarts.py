@@ -47,11 +47,30 @@ JOBS = [
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j[0].__name__ for j in JOBS])
 def test_called_again_after_each_landed_file(spark, data_root, parts, tmp_path, job, sql):
-    for part in range(1, PARTS + 1):
-        land(parts, str(tmp_path), part)
-        got = spark_rows(job(spark, str(tmp_path)))
-    assert got and got == sql_rows(duck(f"{data_root}/sf0.001"), sql)
-    assert spark_rows(job(spark, str(tmp_path))) == got
+    want = sql_rows(duck(f"{data_root}/sf0.001"), sql)
+    source = str(tmp_path / "source")
+    spark.conf.set("eventlens.runFolder", str(tmp_path / "runs"))
+    try:
+        for part in range(1, PARTS + 1):
+            land(parts, source, part)
+            got = spark_rows(job(spark, source))
+        assert got and got == want
+        assert spark_rows(job(spark, source)) == got
+        assert len(os.listdir(tmp_path / "runs" / os.listdir(tmp_path / "runs")[0])) == 1
+    finally:
+        spark.conf.unset("eventlens.runFolder")
+
+
+def test_calls_without_a_run_folder_start_anew(spark, parts, tmp_path):
+    """A table replaced in place, under the same file name, gives the new rows."""
+    data_dir = str(tmp_path)
+    counts = []
+    for part in (1, 2):
+        name = os.listdir(f"{parts}/sensor_lines/part={part}")[0]
+        shutil.copy(f"{parts}/sensor_lines/part={part}/{name}", f"{data_dir}/sensor_lines.parquet")
+        counts.append(spark_rows(streams.stream_jump_alert(spark, data_dir)))
+        assert counts[-1] == spark_rows(sensors.jump_alert(spark, data_dir))
+    assert counts[0] != counts[1]
 
 
 @pytest.mark.parametrize("job,sql", JOBS[-2:], ids=[j[0].__name__ for j in JOBS[-2:]])
