@@ -67,3 +67,16 @@ def test_far_outliers_do_not_fill_chunks(spark):
         "t", F.when(F.col("id") % 100 == 0, F.col("id") * 10**13).otherwise(F.col("id") % 20_000))
     sizes = with_chunk(rows, plan_chunks(rows, "t", 1_000)).groupBy("_chunk").count()
     assert sizes.agg(F.max("count")).first()[0] <= 2_000
+
+
+@pytest.mark.parametrize("job", [sensors.jump_alert, sensors.session_window_stats, sensors.rising_sequence,
+                                 sensors.marker_lateness_audit, sensors.sustained_rise_alert,
+                                 text.running_word_count], ids=lambda j: j.__name__)
+def test_jobs_over_many_chunks(spark, data_root, job):
+    data_dir = f"{data_root}/sf0.001"
+    whole = spark_rows(job(spark, data_dir))
+    spark.conf.set("eventlens.rowsPerChunk", "400")
+    try:
+        assert spark_rows(job(spark, data_dir)) == whole
+    finally:
+        spark.conf.unset("eventlens.rowsPerChunk")
