@@ -29,12 +29,21 @@ class SecretRule(NamedTuple):
     """A match counts if this group has at least so many characters."""
 
 
+_BETWEEN = r"(?:[^A-Za-z0-9\\-]|-(?!----)|\\+[nrt]?)*+"
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    "(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+    rf"(?:{_BETWEEN}[A-Za-z0-9+/]++=*+(?=[\x20\t\"'`,;)]*+(?:[\r\n\\<]|\z)))?+)")
+"""A key from its first line through its last. Where the last line is missing, the key ends with the
+base64 that follows, also if its lines are quoted, indented or joined by a written-out ``\\n``."""
+
 RULES = [
     SecretRule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                (":", "="), 2, 6),
     SecretRule("access", "AKIA[A-Z0-9]{16,}", ("AKIA",)),
     SecretRule("hex", "[0-9a-f]{24,}"),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", ("-----BEGIN ",)),
+    SecretRule("private_key", PRIVATE_KEY, ("-----BEGIN ",)),
     SecretRule("code_host_token", "gh[opsur]_[A-Za-z0-9]{36,}", ("gho_", "ghp_", "ghs_", "ghu_", "ghr_")),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*", ("eyJ",)),
 ]
