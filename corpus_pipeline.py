@@ -18,7 +18,8 @@ from eventlens.session import run_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language that the labelled documents teach."""
-    return language.keep_identified(docs, language.train(docs))
+    model = language.train(docs)
+    return language.keep_identified(docs, model, language.learn_fit(docs, model))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
