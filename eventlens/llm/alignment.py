@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from eventlens.llm.tables import written
-from eventlens.llm.textbatch import SLICE_BYTES, append_columns, ranges, text_bytes
+from eventlens.llm.textbatch import SLICE_BYTES, append_columns, ranges, slices, text_bytes
 from eventlens.session import ship_code
 
 SPACE_SIGN = "▁"
@@ -298,6 +298,11 @@ def align(df: DataFrame, tokenizers: Tokenizers, text: str = "text", keep: list[
     return append_columns(df, text, compute, FIELDS, keep)
 
 
+def _by_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches with a bounded number of links (or one row)."""
+    return (part for batch in batches for part in slices(batch, "links"))
+
+
 def _codes(batch: pa.RecordBatch) -> np.ndarray:
     """All link codes of a batch; their width follows from how many there are."""
     codes = b"".join(batch["links"].to_pylist())
@@ -311,7 +316,7 @@ def count_pairs(aligned: DataFrame, vocabulary: int) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, often = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _by_links(batches):
             new, times = np.unique(_codes(batch), return_counts=True)
             codes, back = np.unique(np.concatenate([codes, new]), return_inverse=True)
             often = np.bincount(back, np.concatenate([often, times]), len(codes)).astype(np.int64)
@@ -350,7 +355,7 @@ def score_links(aligned: DataFrame, pairs: DataFrame, row: str) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, n, best = shared.value
-        for batch in batches:
+        for batch in _by_links(batches):
             line, _, at, known = look_up(batch)
             sums = np.zeros((2, len(batch)), np.int64)
             np.add.at(sums[0], line[known], best[at[known]])
@@ -360,7 +365,7 @@ def score_links(aligned: DataFrame, pairs: DataFrame, row: str) -> DataFrame:
                                              names=[*kept, "n_best", "count_sum"])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _by_links(batches):
             line, codes, _, known = look_up(batch)
             yield pa.RecordBatch.from_arrays([batch[row].take(pa.array(line[~known])), pa.array(codes[~known])], names=[row, "pair"])
 
