@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import epoch_milliseconds
 from eventlens.operators.lateness import lateness_audit
 from eventlens.operators.ordered import Chunking
 
@@ -62,16 +63,6 @@ def stored_value_audit(readings: DataFrame, stored: DataFrame, key: str = "senso
                     status.alias("status"))
 
 
-# Epoch times of at least this magnitude are taken as milliseconds, smaller ones as seconds.
-MILLISECONDS_FROM = 100_000_000_000
-
-
-def epoch_milliseconds(ts):
-    """An epoch time in seconds or milliseconds, told apart by size, in milliseconds."""
-    seconds = ts.between(-MILLISECONDS_FROM + 1, MILLISECONDS_FROM - 1)
-    return F.when(seconds, ts * 1000).otherwise(ts)
-
-
 def merge_deliveries(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct reading over all ``sources``, with its deliveries counted per source.
 

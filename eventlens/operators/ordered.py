@@ -14,6 +14,8 @@ one chunk the extra summary step is skipped and the plan is a plain window.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
+from math import inf, nextafter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
@@ -40,16 +42,21 @@ def rows_per_chunk(spark, default: int = DEFAULT_ROWS_PER_CHUNK) -> int:
 class Chunking:
     """Contiguous ranges of an integral order column, cut at ``edges``.
 
-    A row's chunk is the number of edges at or below its value, so the index never decreases along
-    the column and every chunk is a contiguous range of the order.
+    A row's range is the number of edges at or below its value, so the index never decreases along
+    the column and every chunk is a contiguous range of the order. A value that many rows share (a
+    clock that stands still) is a range of its own, one of ``crowded``, and is cut further at the
+    ``tie_edges`` of the column that orders equal values.
     """
 
     column: str
     edges: tuple[float, ...] = ()
+    ties: str | None = None
+    crowded: tuple[int, ...] = ()
+    tie_edges: tuple[float, ...] = ()
 
     @property
     def count(self) -> int:
-        return len(self.edges) + 1
+        return len(self.edges) + 1 + len(self.crowded) * len(self.tie_edges)
 
     @property
     def single(self) -> bool:
@@ -73,11 +80,13 @@ def planning_sample(df: DataFrame, rows_per_chunk: int) -> DataFrame:
 
 def plan_chunks(df: DataFrame, column: str,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-                total_rows: int | None = None, sample: DataFrame | None = None) -> Chunking:
+                total_rows: int | None = None, sample: DataFrame | None = None,
+                ties: str | None = None) -> Chunking:
     """Cut ``column`` at its quantiles, so that every chunk has about ``rows_per_chunk`` rows.
 
     The edges follow the values themselves, so gaps, bursts and far outliers do not fill some
-    chunks more than others; only rows of equal value stay together. When the caller knows the
+    chunks more than others. Rows of equal value stay together, unless ``ties`` names the column
+    that orders them: a value that fills more than one chunk is then cut at quantiles of that. When the caller knows the
     row count (``total_rows``, an upper bound is enough) and it fits one chunk, no job runs.
     ``sample`` (see ``planning_sample``) may be given where sampling before a costly step helps.
     """
@@ -88,17 +97,33 @@ def plan_chunks(df: DataFrame, column: str,
     sample = planning_sample(df, rows_per_chunk) if sample is None else sample
     found = sample.agg(F.percentile_approx(column, [i / count for i in range(1, count)],
                                            max(10_000, 20 * count))).first()[0]
-    return Chunking(column, tuple(sorted({float(e) for e in found or ()})))
+    quantiles = [float(e) for e in found or ()]
+    crowded = sorted({a for a, b in pairwise(quantiles) if a == b}) if ties else []
+    edges = sorted({*quantiles, *[max(value + 1, nextafter(value, inf)) for value in crowded]})
+    if not crowded:
+        return Chunking(column, tuple(edges))
+    equal = sample.filter(F.col(column).cast("double").isin(crowded))
+    cuts = sum(quantiles.count(value) for value in crowded) + 1
+    found = equal.agg(F.percentile_approx(ties, [i / cuts for i in range(1, cuts)], max(10_000, 20 * cuts))).first()[0]
+    return Chunking(column, tuple(edges), ties, tuple(edges.index(value) + 1 for value in crowded),
+                    tuple(sorted({float(e) for e in found or ()})))
 
 
 def with_chunk(df: DataFrame, chunking: Chunking) -> DataFrame:
     """Add the chunk index, found by a binary search of the edges in the JVM."""
     if chunking.single:
         return df.withColumn(CHUNK, F.lit(0).cast("bigint"))
-    infinity = float("inf")
-    search = Bucketizer(splits=[-infinity, *chunking.edges, infinity], inputCol=chunking.column,
-                        outputCol=CHUNK)
-    return search.transform(df).withColumn(CHUNK, F.col(CHUNK).cast("bigint"))
+    d = _with_range(df, chunking.column, chunking.edges, CHUNK)
+    if not chunking.tie_edges:
+        return d
+    d = _with_range(d, chunking.ties, chunking.tie_edges, "_tie")
+    inside = F.when(F.col(CHUNK).isin(*chunking.crowded), F.col("_tie")).otherwise(0)
+    return d.withColumn(CHUNK, F.col(CHUNK) * (len(chunking.tie_edges) + 1) + inside).drop("_tie")
+
+
+def _with_range(df: DataFrame, column: str, edges: tuple[float, ...], name: str) -> DataFrame:
+    search = Bucketizer(splits=[-inf, *edges, inf], inputCol=column, outputCol=name)
+    return search.transform(df).withColumn(name, F.col(name).cast("bigint"))
 
 
 def _carry_join(rows: DataFrame, carry: DataFrame, keys: list[str],

@@ -31,7 +31,7 @@ def rising_sequence(readings: DataFrame, chunking: Chunking, within: int = 2,
     p1, p2 = F.col("prev1"), F.col("prev2")
     cond = ((p2[key] == p1[key]) & (p1[key] == F.col(key))
             & (p2["temperature"] < p1["temperature"]) & (p1["temperature"] < F.col("temperature"))
-            & (F.col("timestamp") - p2["timestamp"] < within))
+            & (F.try_subtract("timestamp", p2["timestamp"]) < within))
     return d.filter(cond).select(p2["seq"].alias("seq1"), p1["seq"].alias("seq2"),
                                  F.col("seq").alias("seq3"), key, "timestamp", "temperature")
 
@@ -54,9 +54,10 @@ def login_cutoff(as_of: str):
     return F.timestamp_seconds(F.lit(hour - 6 * 3600))
 
 
-def repeat_login(logins: DataFrame, as_of: str,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, key: str = "id") -> DataFrame:
-    """Each recent login paired with the same user's next login before ``as_of``.
+def login_pairs(logins: DataFrame, as_of: str,
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, key: str = "id") -> DataFrame:
+    """Each recent login with the same user's next login before ``as_of``: key, first_seq,
+    first_event and next_event (timestamps).
 
     A login L qualifies when its event time is after the cutoff (``login_cutoff``) and the
     user's next login N in (event time, seq) order is before ``as_of``; nothing else limits
@@ -67,27 +68,39 @@ def repeat_login(logins: DataFrame, as_of: str,
     """
     inside = (F.col("event_time") > login_cutoff(as_of)) & (F.col("event_time") < as_of_time(as_of))
     recent = logins.filter(inside).select(
-        key, "seq", "time", "event_time",
-        (-F.col("time")).alias("_rtime"), (-F.col("seq")).alias("_rseq"))
+        key, "seq", "event_time", (-F.unix_micros("event_time")).alias("_rtime"), (-F.col("seq")).alias("_rseq"))
     chunking = plan_chunks(recent, "_rtime", rows_per_chunk)
-    d = with_predecessors(recent, [key], ["_rtime", "_rseq"], chunking,
-                          ["time", "event_time"], 1, prefix="next")
+    d = with_predecessors(recent, [key], ["_rtime", "_rseq"], chunking, ["event_time"], 1, prefix="next")
     return (d.filter(F.col("next1.event_time").isNotNull())
-            .select(key, F.col("seq").alias("first_seq"), F.col("time").alias("first_time"),
-                    F.col("next1.time").alias("next_time")))
+            .select(key, F.col("seq").alias("first_seq"), F.col("event_time").alias("first_event"),
+                    F.col("next1.event_time").alias("next_event")))
+
+
+def repeat_login(logins: DataFrame, as_of: str,
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, key: str = "id") -> DataFrame:
+    """``login_pairs`` with both event times in whole epoch seconds, rounded down."""
+    return in_seconds(login_pairs(logins, as_of, rows_per_chunk, key))
+
+
+def in_seconds(pairs: DataFrame) -> DataFrame:
+    """Pairs of logins with ``first_time`` and ``next_time`` in epoch seconds for their timestamps."""
+    return (pairs.withColumns({"first_time": F.unix_seconds("first_event"), "next_time": F.unix_seconds("next_event")})
+            .drop("first_event", "next_event"))
 
 
-def channel_switches(logins: DataFrame, chunking: Chunking, within: int = 300,
-                     key: str = "id") -> DataFrame:
+def channel_switches(logins: DataFrame, within: int = 300, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                     total_rows: int | None = None, key: str = "id") -> DataFrame:
     """Consecutive logins of one user through different channels, less than ``within`` seconds apart.
 
     Order is (event time, seq); other users' logins in between do not matter, and pairs may
-    overlap. Logins without an event time take no part. ``chunking`` must be over ``time``.
+    overlap. Logins without an event time take no part. ``total_rows`` may give an upper bound of
+    the rows, which saves counting them.
     """
-    d = with_predecessors(logins.filter(F.col("event_time").isNotNull()), [key], ["time", "seq"],
-                          chunking, ["seq", "channel", "time", "event_time"], 1)
+    timed = logins.filter(F.col("event_time").isNotNull()).withColumn("_micros", F.unix_micros("event_time"))
+    chunking = plan_chunks(timed, "_micros", rows_per_chunk, total_rows)
+    d = with_predecessors(timed, [key], ["_micros", "seq"], chunking, ["seq", "channel", "_micros", "event_time"], 1)
     first = F.col("prev1")
-    switched = (first["channel"] != F.col("channel")) & (F.col("time") - first["time"] < within)
+    switched = (first["channel"] != F.col("channel")) & (F.col("_micros") - first["_micros"] < within * 1_000_000)
     return d.filter(switched).select(
         key, first["seq"].alias("first_seq"), F.col("seq").alias("next_seq"),
         first["channel"].alias("first_channel"), F.col("channel").alias("next_channel"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import run_folder
 from eventlens.operators import patterns, users
-from eventlens.operators.ordered import plan_chunks
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
 from eventlens.sources.parse import parse_logins
@@ -27,11 +26,12 @@ def logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOGINS_SQL = r"""
 SELECT seq, parts[1] AS id, parts[2] AS username, parts[3] AS channel, t AS "time",
-  make_timestamp(t * 1000000) AS event_time
-FROM (SELECT seq, parts, CASE WHEN regexp_full_match(parts[4], '[+-]?[0-9]+')
+  CASE WHEN ms BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(ms * 1000) END AS event_time
+FROM (SELECT *, CASE WHEN t BETWEEN -99999999999 AND 99999999999 THEN t * 1000 ELSE t END AS ms FROM (
+      SELECT seq, parts, CASE WHEN regexp_full_match(parts[4], '[+-]?[0-9]+')
                               THEN TRY_CAST(parts[4] AS BIGINT) END AS t
       FROM (SELECT seq, string_split(line, ' ') AS parts FROM login_lines)
-      WHERE len(parts) >= 4)
+      WHERE len(parts) >= 4))
 WHERE t IS NOT NULL
 """
 
@@ -99,8 +99,9 @@ def approx_hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFram
 
 
 REPEAT_LOGIN_SQL = _with_logins(
-    f"""SELECT id, seq AS first_seq, "time" AS first_time, next_time FROM (
-      SELECT *, lead("time") OVER w AS next_time, lead(event_time) OVER w AS next_event
+    f"""SELECT id, seq AS first_seq, epoch_us(event_time) // 1000000 AS first_time,
+      epoch_us(next_event) // 1000000 AS next_time FROM (
+      SELECT *, lead(event_time) OVER w AS next_event
       FROM logins
       WHERE event_time > date_trunc('hour', TIMESTAMP '{DEFAULT_AS_OF}') - INTERVAL 6 HOUR
       WINDOW w AS (PARTITION BY id ORDER BY event_time, seq))
@@ -125,10 +126,8 @@ CHANNEL_SWITCH_SEQUENCE_SQL = _with_logins(
 
 def channel_switch_sequence(spark: SparkSession, data_dir: str, within: int = 300) -> DataFrame:
     """A user's consecutive logins through different channels, less than ``within`` seconds apart."""
-    rows = logins(spark, data_dir)
-    chunking = plan_chunks(rows, "time", session_rows_per_chunk(spark),
-                           total_rows=login_lines(spark, data_dir).count())
-    return patterns.channel_switches(rows, chunking, within)
+    return patterns.channel_switches(logins(spark, data_dir), within, session_rows_per_chunk(spark),
+                                     total_rows=login_lines(spark, data_dir).count())
 
 
 def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:

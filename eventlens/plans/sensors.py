@@ -63,7 +63,7 @@ def time_chunks(spark: SparkSession, data_dir: str,
     lines = sensor_lines(spark, data_dir)
     size = rows_per_chunk or session_rows_per_chunk(spark)
     return plan_chunks(lines, "timestamp", size, total_rows=lines.count(),
-                       sample=parse_readings(planning_sample(lines, size)))
+                       sample=parse_readings(planning_sample(lines, size)), ties="seq")
 
 
 # Readings in SQL: the same parsing rules, for cross-checks.

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.times import epoch_seconds_to_time
 from eventlens.operators import aggregates, alerts, patterns, users, windows
 from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.logins import DEFAULT_AS_OF
@@ -145,9 +146,10 @@ def _hourly_users(logins: DataFrame, run: str) -> DataFrame:
 
 
 def login_topic_hourly_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Distinct users per hour from login lines carried by a topic."""
+    """Distinct users per hour from login lines carried by a topic, whose times are epoch seconds."""
     lines = stream_topic(spark, data_dir, "login-lines").withColumn("line", value_text())
-    return _hourly_users(with_login_fields(lines).filter("valid"),
+    logins = with_login_fields(lines).filter("valid").withColumn("event_time", epoch_seconds_to_time(F.col("time")))
+    return _hourly_users(logins,
                          run_dir or job_folder(spark, "login_topic_hourly_users", data_dir))
 
 
@@ -330,7 +332,8 @@ def stream_repeat_login(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     run = run_dir or job_folder(spark, "stream_repeat_login", data_dir, as_of)
     paired, left, watermark = carried.run_event_time(stream_logins(spark, data_dir),
                                                      carried.repeat_login_fold(as_of), run, 2.0)
-    return paired.unionByName(patterns.repeat_login(left, as_of).filter(F.col("next_time") >= F.lit(watermark)))
+    last = patterns.login_pairs(left, as_of).filter(F.unix_micros("next_event") / 1_000_000 >= F.lit(watermark))
+    return paired.unionByName(patterns.in_seconds(last))
 
 
 def stream_hourly_distinct_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

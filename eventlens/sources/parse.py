@@ -11,19 +11,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import strict_decimal, strict_long
 from eventlens.functions.text import control_trim
+from eventlens.functions.times import epoch_seconds_to_time, epoch_to_time
 
 READING_COLUMNS = ["seq", "sensor_id", "timestamp", "temperature", "event_time"]
 LOGIN_COLUMNS = ["seq", "id", "username", "channel", "time", "event_time"]
 QUARANTINE_COLUMNS = ["seq", "path", "line"]
 
-# Largest magnitude of epoch seconds that a microsecond timestamp can hold.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
-
-
-def epoch_seconds_to_time(seconds):
-    """Epoch seconds as a UTC timestamp; null when the value is outside the timestamp range."""
-    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
-
 
 def with_reading_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``sensor_id``, ``timestamp``, ``temperature``, ``event_time`` and ``valid``.
@@ -75,8 +68,9 @@ def with_login_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A line is ``id username channel time`` split on each single space with nothing trimmed, so
     a double space makes an empty field. At least four fields; later ones are ignored. The time
-    must be a signed 64-bit integer written alone (a carriage return, '-' or 'null' fail);
-    a value in milliseconds is kept as written.
+    must be a signed 64-bit integer written alone (a carriage return, '-' or 'null' fail)
+    and is kept as written. ``event_time`` reads it as epoch seconds or, from 10^11 in magnitude, as
+    milliseconds; it is null outside the years 1 to 9999, and the login stays valid.
     """
     fields = F.split(F.col(line_col), " ", -1)
     parsed = lines.select(
@@ -85,7 +79,7 @@ def with_login_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.get(fields, 1).alias("username"),
         F.get(fields, 2).alias("channel"),
         strict_long(F.get(fields, 3)).alias("time"))
-    parsed = parsed.withColumn("event_time", epoch_seconds_to_time(F.col("time")))
+    parsed = parsed.withColumn("event_time", epoch_to_time(F.col("time")))
     return parsed.withColumn("valid", F.col("time").isNotNull())
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from eventlens.operators.aggregates import running_word_count, word_count, word_occurrences
 from eventlens.operators.lateness import kept_after_window_close, kept_on_time, window_end
 from eventlens.operators.ordered import plan_chunks
-from eventlens.operators.patterns import login_cutoff, repeat_login, rising_sequence
+from eventlens.operators.patterns import in_seconds, login_cutoff, login_pairs, rising_sequence
 from eventlens.operators.windows import session_totals, with_session_start
 from eventlens.streaming.lateness import audit_batch
 from eventlens.streaming.runner import batch_path, run_batches, write_batch
@@ -259,13 +259,14 @@ def repeat_login_fold(as_of: str) -> EventTimeFold:
 
     def fold(batch, carried, before, watermark):
         rows = _on_time(batch, carried).filter(F.col("event_time") > login_cutoff(as_of))
-        new = F.col("next_time") < F.lit(watermark)
+        following = F.unix_micros("next_event") / 1_000_000
+        new = following < F.lit(watermark)
         if before is not None:
-            new = new & (F.col("next_time") >= before)
-        passed = F.col("time") < F.lit(watermark)
+            new = new & (following >= before)
+        passed = F.unix_micros("event_time") / 1_000_000 < F.lit(watermark)
         last = rows.filter(passed).groupBy("id").agg(
-            F.max(F.struct("time", "seq", *[c for c in rows.columns if c not in ("id", "time", "seq")])).alias("_r"))
+            F.max(F.struct("event_time", "seq", *[c for c in rows.columns if c not in ("id", "event_time", "seq")])).alias("_r"))
         left = rows.filter(~passed).unionByName(last.select("id", "_r.*"))
-        return repeat_login(rows, as_of).filter(new), left
+        return in_seconds(login_pairs(rows, as_of).filter(new)), left
 
     return fold

@@ -36,7 +36,7 @@ def test_login_retention(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     days = {}
     for r in logins.logins(spark, data_dir).filter("event_time is not null").select("id", "time").collect():
-        days.setdefault(r.id, set()).add(r.time // 86400)
+        days.setdefault(r.id, set()).add((r.time if abs(r.time) < 10 ** 11 else r.time // 1000) // 86400)
     want = {}
     for seen in days.values():
         for day in seen:

@@ -4,6 +4,8 @@ Tiny chunk sizes force every key, including the hot ones, to span many chunks, s
 between chunks are exercised on real rows.
 """
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,42 @@ def test_jobs_over_many_chunks(spark, data_root, job):
         assert spark_rows(job(spark, data_dir)) == whole
     finally:
         spark.conf.unset("eventlens.rowsPerChunk")
+
+
+def test_standing_clock_is_spread_over_chunks(spark):
+    """Made up for the test: one sensor whose clock stands still holds most rows."""
+    rows = [(i, "a", 0 if i % 4 else 5 + i // 40, float(i * 7 % 31)) for i in range(1, 600)]
+    r = spark.createDataFrame(rows, "seq bigint, sensor_id string, timestamp bigint, temperature double")
+    chunked = plan_chunks(r, "timestamp", 50, ties="seq")
+    sizes = [x["count"] for x in with_chunk(r, chunked).groupBy("_chunk").count().collect()]
+    assert max(sizes) < 120 and len(sizes) <= chunked.count
+    for op in (lambda c: alerts.sustained_rise_alert(r, c, 2), lambda c: patterns.rising_sequence(r, c, 2, "key")):
+        assert spark_rows(op(chunked)) == spark_rows(op(single_chunk("timestamp"))) != []
+
+
+@pytest.mark.parametrize("duration", [0, 2, 7])
+def test_long_rises_are_folded_in_blocks(spark, duration):
+    """Rises of hundreds of readings, made up for the test, against a reading-by-reading timer."""
+    rng = random.Random(duration)
+    rows, time, value = [], 0, 1.0
+    for i in range(1500):
+        time += rng.choice([0, 1, 1, 1, 2, 3, 9])
+        value = rng.uniform(-5, 5) if rng.random() < 0.004 else value + 1
+        rows.append((i, "ab"[i % 2], time, value))
+    want = []
+    for key in "ab":
+        prev, timer = 0.0, None
+        for _, _, t, v in [r for r in rows if r[1] == key]:
+            if timer is not None and timer < t:
+                want.append((key, timer))
+                timer = None
+            if v <= prev:
+                timer = None
+            elif timer is None and prev != 0:
+                timer = t + duration
+            prev = v
+        want += [(key, timer)] if timer is not None else []
+    r = spark.createDataFrame(rows, "seq bigint, sensor_id string, timestamp bigint, temperature double")
+    for size in (5, 16, 4096):
+        got = alerts.sustained_rise_alert(r, plan_chunks(r, "timestamp", 200, ties="seq"), duration, rises_per_block=size)
+        assert sorted(map(tuple, got.collect())) == sorted(want)

@@ -13,10 +13,9 @@ EDGE = [  # made up for the test: seq, sensor, seconds, temperature with ties, z
     (9, "b", 104, 0.0), (10, "b", 105, 15.0), (11, "a", 108, 5.0), (12, "a", 114, 5.0),
     (13, "b", 115, -20.0),
 ]
-INLINE = [  # made up for the test: four pumps read once, a fifth four times
-    (1, "pump_a", 5000, 21.5), (2, "pump_b", 5001, 24.0), (3, "pump_c", 5002, 26.5),
-    (4, "pump_d", 5003, 23.0), (5, "pump_e", 5010, 18.0), (6, "pump_e", 5012, 29.5),
-    (7, "pump_e", 5020, 12.0), (8, "pump_e", 5041, 20.0),
+JUMPS = [  # made up for the test: two devices whose every later reading jumps
+    (1, "boiler", 7000, 61.0), (2, "valve", 7000, 3.0), (3, "boiler", 7030, 72.5),
+    (4, "valve", 7090, -8.5), (5, "boiler", 7200, 60.0), (6, "valve", 7203, 2.5),
 ]
 
 
@@ -92,18 +91,18 @@ def test_jump_alerts(spark, chunked):
     assert seqs(alerts.jump_alert(r, chunked(r, "seq"))) == [9, 13]
     assert seqs(alerts.jump_alert(r, chunked(r, "seq"), zero_is_missing=False)) == [9, 10, 13]
     assert seqs(alerts.jump_alert(r, chunked(r, "seq"), upward=True)) == []
-    inline = frame(spark, INLINE)
-    assert seqs(alerts.jump_alert(inline, chunked(inline, "seq"))) == [6, 7]
-    assert seqs(alerts.jump_alert(inline, chunked(inline, "seq"), upward=True)) == [6]
+    jumps = frame(spark, JUMPS)
+    assert seqs(alerts.jump_alert(jumps, chunked(jumps, "seq"))) == [3, 4, 5, 6]
+    assert seqs(alerts.jump_alert(jumps, chunked(jumps, "seq"), upward=True)) == [3]
 
 
 def test_sustained_rise(spark, chunked):
     r = frame(spark, EDGE)
     out = alerts.sustained_rise_alert(r, chunked(r, "timestamp"), 2)
     assert sorted(tuple(x) for x in out.collect()) == [("a", 102), ("a", 105)]
-    inline = frame(spark, INLINE)
-    out = alerts.sustained_rise_alert(inline, chunked(inline, "timestamp"), 2)
-    assert sorted(x["alert_time"] % 1000 for x in out.collect()) == [14, 43]
+    jumps = frame(spark, JUMPS)
+    out = alerts.sustained_rise_alert(jumps, chunked(jumps, "timestamp"), 2)
+    assert sorted(tuple(x) for x in out.collect()) == [("boiler", 7032), ("valve", 7205)]
 
 
 def test_rising_sequences(spark, chunked):
@@ -111,17 +110,15 @@ def test_rising_sequences(spark, chunked):
     assert seqs(patterns.rising_sequence(r, chunked(r, "timestamp"), 2, "global"), "seq3") == [3]
     assert seqs(patterns.rising_sequence(r, chunked(r, "timestamp"), 2, "key"),
                 "seq3") == [3, 5, 6]
-    inline = frame(spark, INLINE)
-    assert patterns.rising_sequence(inline, chunked(inline, "timestamp"), 2).count() == 0
 
 
 def test_changelog(spark, chunked):
-    r = frame(spark, INLINE)
+    r = frame(spark, JUMPS)
     feed = aggregates.count_changelog(r, chunked(r, "seq"))
-    assert feed.count() == 11
-    assert aggregates.count_changelog(r, chunked(r, "seq"), only_adds=True).count() == 8
+    assert feed.count() == 10
+    assert aggregates.count_changelog(r, chunked(r, "seq"), only_adds=True).count() == 6
     counts = {x["sensor_id"]: x["cnt"] for x in aggregates.group_count(r).collect()}
-    assert counts["pump_e"] == 4 and counts["pump_a"] == 1
+    assert counts == {"boiler": 3, "valve": 3}
 
 
 # Login lines made up for the test.
@@ -141,6 +138,38 @@ def test_logins(spark):
                   for r in pairs.collect()) == [("u1", 14460, 18000), ("u1", 18000, 20000)]
 
 
+def test_login_times_in_seconds_and_milliseconds(spark):
+    # made up for the test: the same clock in two units, and values at the edges of what a time holds
+    times = ["1614557280", "1614557400500", "99999999999", "100000000000", "-100000000000", "253402300799999",
+             "253402300800000", "9223372036854775807", "-9223372036854775808"]
+    lines = spark.createDataFrame([(i, "f", f"u1 ann {'web' if i % 2 else 'app'} {t}") for i, t in enumerate(times)],
+                                  "seq bigint, path string, line string")
+    logins = parse_logins(lines)
+    found = {r["seq"]: r["m"] for r in logins.select("seq", F.unix_micros("event_time").alias("m")).collect()}
+    assert found == {0: 1614557280_000000, 1: 1614557400_500000, 2: 99999999999_000000, 3: 100000000_000000,
+                     4: -100000000_000000, 5: 253402300799_999000, 6: None, 7: None, 8: None}
+    pairs = patterns.repeat_login(logins, "2021-03-01 01:00:00").select("first_seq", "first_time", "next_time")
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1614557280, 1614557400)]
+    switches = patterns.channel_switches(logins, 121).select("first_seq", "next_seq").collect()
+    assert [tuple(r) for r in switches] == [(0, 1)]
+    assert patterns.channel_switches(logins, 120).count() == 0
+    hours = users.distinct_users(logins.filter("seq < 2"), 3600).select(F.unix_seconds("window_end"), "users").collect()
+    assert [tuple(r) for r in hours] == [(1614560400, 1)]
+
+
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+
+
+def test_extreme_timestamps_stop_nothing(spark, chunked):
+    """A timer that no 64-bit time can hold never fires."""
+    rows = [(1, "a", LOWEST, 1.0), (2, "a", 100, 2.0), (3, "a", 101, 3.0), (4, "a", 101, 4.0),
+            (5, "a", HIGHEST - 1, 5.0), (6, "a", HIGHEST, 6.0)]
+    r = spark.createDataFrame(rows, "seq bigint, sensor_id string, timestamp bigint, temperature double")
+    assert seqs(patterns.rising_sequence(r, chunked(r, "timestamp"), 2, "key"), "seq3") == [4]
+    out = alerts.sustained_rise_alert(r, chunked(r, "timestamp"), 2)
+    assert [tuple(x) for x in out.collect()] == [("a", 102)]
+
+
 def test_tokens_and_word_counts(spark):
     lines = spark.createDataFrame(
         [(1, "f", " a  b  "), (2, "f", ""), (3, "f", "   "), (4, "f", "x y x"), (5, "f", "X y")],
