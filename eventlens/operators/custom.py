@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.operators.ordered import CHUNK, Chunking, with_chunk
 from eventlens.operators.windows import seconds
@@ -121,33 +120,3 @@ def window_apply(df: DataFrame, keys: Sequence[str], size: float,
     win = F.window(time_col, seconds(size))
     framed = df.withColumn("window_start", win.start).withColumn("window_end", win.end)
     return grouped_apply(framed, [*keys, "window_start"], fn, schema)
-
-
-def keyed_process(stream: DataFrame, key: str, order: Sequence[str],
-                  fn: Callable[[object, pd.DataFrame, dict], pd.DataFrame],
-                  output_schema: str) -> DataFrame:
-    """Per-key logic with state, on a stream.
-
-    For each micro-batch and key, ``fn(key, rows, state)`` receives the key's new rows sorted
-    by ``order`` and a dict restored from the previous batches; it returns output rows and may
-    change the dict, which is stored again (as JSON) for the next batch. Timers are kept in
-    the dict as event times and fired by ``fn`` when a later row passes them.
-    """
-    import json
-
-    ship_code(stream.sparkSession)
-
-    def run(k, pdfs: Iterator[pd.DataFrame], state: GroupState):
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(list(order), kind="stable")
-        stored = json.loads(state.get[0]) if state.exists else {}
-        out = fn(k[0], rows, stored)
-        state.update((json.dumps(stored),))
-        if out is not None and len(out):
-            yield out
-
-    return stream.groupBy(key).applyInPandasWithState(
-        run, output_schema, "state string", "append", GroupStateTimeout.NoTimeout)
-

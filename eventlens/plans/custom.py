@@ -12,7 +12,8 @@ from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.sensors import readings, seq_chunks
 from eventlens.plans.streams import stream_readings
 from eventlens.plans.text import text_lines
-from eventlens.session import job_folder, ship_code
+from eventlens.session import job_folder, session_setting, ship_code
+from eventlens.streaming.keyed import STATE_STORE, Context, KeyedProcess, keyed_process
 from eventlens.streaming.runner import run_to_folder
 
 WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end timestamp, "
@@ -36,37 +37,38 @@ def custom_window_function(spark: SparkSession, data_dir: str, size: int = 5) ->
                                WINDOW_SUMMARY_SCHEMA)
 
 
-def rise_timer_process(duration: int = 2):
-    """A keyed process: per sensor, a rise sets a timer ``duration`` seconds ahead, a non-rise
-    cancels it, and a timer passed by a later reading fires. State: previous value, timer."""
+class RiseTimer(KeyedProcess):
+    """A rise sets a timer ``duration`` seconds ahead unless one is set, a non-rise clears it, and a
+    timer that fires is an alert."""
 
-    def process(key, rows: pd.DataFrame, state: dict) -> pd.DataFrame:
-        prev, timer = state.get("prev", 0.0), state.get("timer")
-        fired = []
-        for t, v in rows[["timestamp", "temperature"]].itertuples(index=False, name=None):
-            if timer is not None and timer < t:
-                fired.append(timer)
-                timer = None
-            if v <= prev:
-                timer = None
-            elif timer is None and prev != 0:
-                timer = int(t) + duration
-            prev = float(v)
-        state["prev"], state["timer"] = prev, timer
-        return pd.DataFrame({"sensor_id": key, "alert_time": pd.Series(fired, dtype="int64")})
+    def __init__(self, duration: int):
+        self.duration = duration
 
-    return process
+    def on_row(self, row: tuple, context: Context) -> None:
+        previous = context.state.get("previous", 0.0)
+        if row.temperature <= previous:
+            context.clear_timers()
+        elif previous != 0 and not context.timers:
+            context.set_timer(row.timestamp + self.duration)
+        context.state["previous"] = row.temperature
+
+    def on_timer(self, time: int, context: Context) -> list[tuple]:
+        return [(context.key, time)]
 
 
 def custom_keyed_process(spark: SparkSession, data_dir: str, duration: int = 2,
                          run_dir: str | None = None) -> DataFrame:
-    """A caller's per-sensor process with state and event-time timers, run on a stream."""
+    """A caller's per-sensor process with state and event-time timers, run on a stream.
+
+    A sensor that falls silent in the middle of a rise is alerted too, once the watermark has passed
+    its timer. Called again with the same ``run_dir``, it continues with the stored timers.
+    """
     run = run_dir or job_folder(spark, "custom_keyed_process", data_dir, duration)
-    out = custom.keyed_process(stream_readings(spark, data_dir), "sensor_id",
-                               ["timestamp", "seq"], rise_timer_process(duration),
-                               "sensor_id string, alert_time bigint")
-    run_to_folder(out, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    with session_setting(spark, *STATE_STORE):
+        out = keyed_process(stream_readings(spark, data_dir), "sensor_id", RiseTimer(duration),
+                            "sensor_id string, alert_time bigint")
+        run_to_folder(out, f"{run}/out", f"{run}/checkpoint")
+    return spark.read.schema("sensor_id string, alert_time bigint").parquet(f"{run}/out")
 
 
 def to_fahrenheit(celsius: pd.Series) -> pd.Series:

@@ -19,13 +19,25 @@ def test_keyed_process_matches_batch_rise_timers(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     streamed = Counter(tuple(r) for r in custom_keyed_process(spark, data_dir).collect())
     r = sensors.readings(spark, data_dir)
-    batch = Counter(tuple(x) for x in alerts.sustained_rise_alert(
-        r, single_chunk("timestamp"), 2).collect())
-    # the stream fires a timer when a later reading passes it; the batch job also fires the
-    # timers still pending at the end of the input, at most one per sensor
-    assert not streamed - batch
-    left = batch - streamed
-    assert max(Counter(k[0] for k in left.elements()).values(), default=0) <= 1
+    batch = alerts.sustained_rise_alert(r, single_chunk("timestamp"), 2)
+    passed = r.agg(F.max("timestamp")).first()[0] - 2  # where the last watermark stands
+    settled = Counter(tuple(x) for x in batch.collect() if x["alert_time"] < passed)
+    assert streamed == settled and len(streamed) > 10
+
+
+def test_timer_of_a_silent_sensor_fires_after_a_restart(spark, tmp_path):
+    """Made up for the test: sensor a rises and falls silent; only b reports later."""
+    def land(name, rows):
+        lines = [(seq, "f", f"{sensor},{time},{value}") for seq, sensor, time, value in rows]
+        spark.createDataFrame(lines, "seq bigint, path string, line string").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/data/sensor_lines.parquet")
+        found = custom_keyed_process(spark, f"{tmp_path}/data", duration=5, run_dir=f"{tmp_path}/run")
+        return sorted(tuple(r) for r in found.collect())
+
+    assert land("first", [(1, "a", 101, 2.0), (2, "a", 100, 1.0), (3, "b", 100, 9.0), (4, "b", 103, 8.0)]) == []
+    assert land("second", [(5, "b", 105, 8.5), (6, "b", 106, 8.0), (7, "b", 107, 7.0)]) == []
+    assert land("third", [(8, "b", 120, 7.5)]) == [("a", 106)]
+    assert land("fourth", [(9, "b", 140, 7.0)]) == [("a", 106), ("b", 125)]
 
 
 def test_reduce_by_key_matches_pandas(spark, data_root):
