@@ -6,8 +6,11 @@ expressions where they suffice: they stay inside the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,27 +20,55 @@ from eventlens.operators.windows import seconds
 from eventlens.session import ship_code
 
 
-def grouped_apply(df: DataFrame, by: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema: str, buckets: int | None = None) -> DataFrame:
-    """Apply ``fn`` to each group of ``by`` with few Arrow round trips.
+Pieces = Iterator[pd.DataFrame]
+"""One group's rows in order, in frames of at most Spark's Arrow batch size."""
 
-    Groups are hashed into ``buckets`` (default: four per core); each bucket reaches pandas
-    as one frame and is split there, so every group stays whole in one call of ``fn`` while
-    Spark handles a handful of large batches instead of one per group.
+
+def _pieces(batches: Pieces, by: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Cut sorted batches where the group changes; each piece comes with its group's key."""
+    for batch in batches:
+        keys = batch[by]
+        before = keys.shift()
+        changed = ((keys != before) & ~(keys.isna() & before.isna())).any(axis=1).to_numpy()
+        starts = [0, *(np.flatnonzero(changed[1:]) + 1).tolist()] if len(batch) else []
+        named = keys.iloc[starts].astype(object)
+        for key, start, stop in zip(named.where(named.notna(), None).itertuples(index=False, name=None),
+                                    starts, [*starts[1:], len(batch)]):
+            yield key, batch.iloc[start:stop]
+
+
+def _joined(frames: Pieces, rows: int = 5000) -> Pieces:
+    """Small frames put together, as each one sent to Spark has a fixed cost."""
+    held, count = [], 0
+    for frame in frames:
+        held.append(frame)
+        count += len(frame)
+        if count >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held, count = [], 0
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def grouped_apply(df: DataFrame, by: Sequence[str], fn: Callable[[Pieces], Iterable[pd.DataFrame]],
+                  schema: str, order: Sequence[str] = ()) -> DataFrame:
+    """Apply ``fn`` to each group of ``by``, whose rows it reads in ``order``, piece by piece.
+
+    Spark spreads and sorts the groups; a task then reads one after the other. No frame holds more
+    than an Arrow batch, however large a group is, and small groups share one. ``fn`` returns the
+    group's output frames, or yields them as it reads.
     """
     ship_code(df.sparkSession)
-    n = buckets or 4 * df.sparkSession.sparkContext.defaultParallelism
-    cols = list(by)
+    keys = list(by)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [fn(g.drop(columns="_bucket")) for _, g in rows.groupby(cols, sort=False)]
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+    def run(batches: Pieces) -> Pieces:
+        groups = groupby(_pieces(batches, keys), key=itemgetter(0))
+        yield from _joined(frame for _, group in groups for frame in fn(piece for _, piece in group))
 
-    # An explicit repartition keeps the buckets spread over tasks: adaptive execution would
-    # otherwise coalesce a small shuffle into one task and run all Python work serially.
-    bucketed = (df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(n)))
-                .repartition(n, "_bucket"))
-    return bucketed.groupBy("_bucket").applyInPandas(run, schema)
+    # With a stated number of partitions, adaptive execution does not merge a small shuffle into one
+    # task that would run all Python work serially.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def map_column(fn: Callable[..., pd.Series], return_type: str, *cols: str | Column) -> Column:
@@ -96,27 +127,26 @@ def reduce_by_key(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     schema = ", ".join([f"{key} {dtypes[key]}", f"{CHUNK} bigint",
                         *[f"{v} {dtypes[v]}" for v in values]])
 
-    def fold(rows: pd.DataFrame, sort_cols: list[str]) -> pd.DataFrame:
-        rows = rows.sort_values(sort_cols, kind="stable")
+    def fold(pieces: Pieces) -> Pieces:
         acc = None
-        for row in rows[list(values)].itertuples(index=False, name=None):
-            acc = row if acc is None else fn(acc, row)
-        return pd.DataFrame([(rows[key].iloc[0], rows[CHUNK].iloc[0], *acc)],
-                            columns=[key, CHUNK, *values])
+        for piece in pieces:
+            for row in piece[list(values)].itertuples(index=False, name=None):
+                acc = row if acc is None else fn(acc, row)
+        yield pd.DataFrame([(piece[key].iloc[0], piece[CHUNK].iloc[0], *acc)], columns=[key, CHUNK, *values])
 
     needed = list(dict.fromkeys([key, CHUNK, *order, *values]))
-    partial = grouped_apply(with_chunk(df, chunking).select(*needed), [key, CHUNK],
-                            lambda p: fold(p, list(order)), schema)
-    return grouped_apply(partial, [key], lambda p: fold(p, [CHUNK]), schema).drop(CHUNK)
+    partial = grouped_apply(with_chunk(df, chunking).select(*needed), [key, CHUNK], fold, schema, order)
+    return grouped_apply(partial, [key], fold, schema, [CHUNK]).drop(CHUNK)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], size: float,
-                 fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                 time_col: str = "event_time") -> DataFrame:
+                 fn: Callable[[Pieces], Iterable[pd.DataFrame]], schema: str,
+                 time_col: str = "event_time", order: Sequence[str] = ("seq",)) -> DataFrame:
     """Apply ``fn`` to all rows of each keyed (or, with no keys, global) tumbling window.
 
-    ``fn`` receives one window's rows with ``window_start`` and ``window_end`` columns added.
+    ``fn`` reads one window's rows in ``order``, piece by piece (see ``grouped_apply``), with
+    ``window_start`` and ``window_end`` columns added.
     """
     win = F.window(time_col, seconds(size))
     framed = df.withColumn("window_start", win.start).withColumn("window_end", win.end)
-    return grouped_apply(framed, [*keys, "window_start"], fn, schema)
+    return grouped_apply(framed, [*keys, "window_start"], fn, schema, order)

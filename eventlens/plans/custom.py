@@ -20,15 +20,18 @@ WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end t
                          "readings bigint, spread double, rising_steps bigint")
 
 
-def window_summary(rows: pd.DataFrame) -> pd.DataFrame:
+def window_summary(pieces: custom.Pieces) -> custom.Pieces:
     """A window function: count, max-min spread and number of rises in seq order."""
-    temps = rows["temperature"].to_numpy()[np.argsort(rows["seq"].to_numpy(), kind="stable")]
-    rises = int((temps[1:] > temps[:-1]).sum())
-    return pd.DataFrame({
-        "sensor_id": rows["sensor_id"].iloc[:1].to_numpy(),
-        "window_start": rows["window_start"].iloc[:1].to_numpy(),
-        "window_end": rows["window_end"].iloc[:1].to_numpy(), "readings": [len(rows)],
-        "spread": [float(temps.max() - temps.min())], "rising_steps": [rises]})
+    count = rises = 0
+    lowest, highest, last = np.inf, -np.inf, np.inf
+    for piece in pieces:
+        temps = piece["temperature"].to_numpy()
+        count += len(temps)
+        lowest, highest = min(lowest, temps.min()), max(highest, temps.max())
+        rises += int(temps[0] > last) + int((temps[1:] > temps[:-1]).sum())
+        last = temps[-1]
+    yield piece[["sensor_id", "window_start", "window_end"]].iloc[-1:].assign(
+        readings=count, spread=highest - lowest, rising_steps=rises)
 
 
 def custom_window_function(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

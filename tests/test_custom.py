@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from eventlens.operators import alerts, custom, windows
@@ -13,6 +14,7 @@ from eventlens.plans.custom import (
     hottest,
     window_summary,
 )
+from eventlens.session import session_setting
 
 
 def test_keyed_process_matches_batch_rise_timers(spark, data_root):
@@ -65,6 +67,23 @@ def test_window_function_sees_whole_windows(spark, data_root):
     ).count() == 0
 
 
+def test_groups_arrive_in_order_and_in_pieces(spark):
+    """Made up for the test: one key holds most rows, another is null; frames stay small."""
+    rows = [(i * 37 % 1000, "hot" if i % 5 else [None, "b", "c"][i // 5 % 3]) for i in range(1000)]
+    df = spark.createDataFrame(rows, "n long, k string")
+
+    def sizes(pieces):
+        pieces = list(pieces)
+        values = [n for piece in pieces for n in piece["n"]]
+        yield pd.DataFrame({"k": [pieces[0]["k"].iloc[0]], "rows": len(values), "largest": max(map(len, pieces)),
+                            "sorted": values == sorted(values)})
+
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
+        found = custom.grouped_apply(df, ["k"], sizes, "k string, rows long, largest long, sorted boolean", ["n"]).collect()
+    assert {r.k: r.rows for r in found} == {"hot": 800, None: 67, "b": 67, "c": 66}
+    assert len(found) == 4 and all(r.sorted and r.largest <= 50 for r in found)
+
+
 def test_filter_with_setup_and_flat_map(spark):
     # text lines made up for the test
     lines = spark.createDataFrame([(1, "Aa bb Cc"), (2, ""), (3, "dd")], "seq bigint, line string")
