@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.walks import collect_in_order, in_blocks
+
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 TURNS_TYPE = "array<struct<role:string,text:string>>"
 
@@ -111,12 +113,11 @@ def format_turns(records: DataFrame, loss_role: str = "assistant") -> DataFrame:
     pieces = F.transform("turns", lambda t: F.struct(
         F.concat(F.lit(TURN_START), F.replace(escape(t["role"]), F.lit(":"), F.lit("\\:")), F.lit(ROLE_END)).alias("head"),
         escape(t["text"]).alias("body"), (t["role"] == loss_role).alias("learned")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-    walked = F.aggregate("__pieces", start, lambda done, p: F.struct(
+    walked = collect_in_order(F.col("__pieces"), lambda done, p: F.struct(
         (done["at"] + F.length(p["head"]) + F.length(p["body"]) + len(TURN_END)).alias("at"),
-        F.when(p["learned"], F.array_append(done["spans"], F.struct(
+        F.when(p["learned"], F.array_append(done["found"], F.struct(
             (done["at"] + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))))
-        .otherwise(done["spans"]).alias("spans")), lambda done: done["spans"])
+        .otherwise(done["found"]).alias("found")), "array<struct<start:int,length:int>>")
     written = F.array_join(F.transform("__pieces", lambda p: F.concat(p["head"], p["body"], F.lit(TURN_END))), "")
     return (records.withColumn("__pieces", pieces).withColumn("formatted", written)
             .withColumn("loss_spans", walked).drop("__pieces"))
@@ -133,8 +134,14 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, in order."""
-    return F.array_join(F.transform(loss_spans, lambda s: unescape(
-        F.substring(formatted, s["start"] + 1, s["length"]))), "")
+    def read(block: Column) -> Column:
+        """Spans are looked up from the start of their block, not of the whole text."""
+        first, last = F.get(block, F.lit(0)), F.element_at(block, -1)
+        stretch = F.substring(formatted, first["start"] + 1, last["start"] + last["length"] - first["start"])
+        return F.aggregate(F.array(stretch), F.lit(""), lambda _, part: F.array_join(F.transform(
+            block, lambda s: unescape(F.substring(part, s["start"] - first["start"] + 1, s["length"]))), ""))
+
+    return F.array_join(F.transform(F.filter(in_blocks(loss_spans), lambda block: F.size(block) > 0), read), "")
 
 
 def messages_from_turn_rows(rows: DataFrame) -> DataFrame:

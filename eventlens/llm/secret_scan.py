@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.walks import collect_in_order
 from eventlens.session import run_folder
 
 FINDINGS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -60,7 +61,6 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     pairs = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
                          F.split(text, rule.pattern).alias("gap"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FINDINGS).alias("found"))
 
     def step(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["gap"])
@@ -76,7 +76,7 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
         for literal in rule.literals:
             holds = holds | F.contains(text, F.lit(literal))
         possible = holds & possible
-    return F.when(possible, F.aggregate(pairs, start, step, lambda done: done["found"])).otherwise(
+    return F.when(possible, collect_in_order(pairs, step, FINDINGS)).otherwise(
         F.array().cast(FINDINGS))
 
 
