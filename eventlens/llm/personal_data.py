@@ -8,6 +8,7 @@ part of what it looks for, so only those runs of words are decoded, in batches.
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -30,7 +31,7 @@ FINDING = StructType([StructField("start", IntegerType(), False), StructField("r
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 DIGIT = re.compile("[0-9]")
-ADDRESS = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile("[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -110,17 +111,17 @@ _SHAPE = {**dict.fromkeys(map(ord, "0123456789"), "9"), **dict.fromkeys(range(97
 
 def _features(runs: Runs) -> np.ndarray:
     """Hashed features of every word: its own shape and digits, and the shapes beside it."""
-    shapes = [re.sub(r"(.)\1{4,}", r"\1\1\1\1\1", word.translate(_SHAPE)[:40]) for word in runs.text]
+    shapes = [re.sub(r"(.)\1{4,}", r"\1\1\1\1\1", word.translate(_SHAPE)) for word in runs.text]
     last = set((runs.first + runs.length - 1).tolist())
     opening = set(runs.first.tolist())
     out = np.empty((len(shapes), FEATURES_PER_WORD), np.int64)
     for i, (word, shape) in enumerate(zip(runs.text, shapes)):
-        digits = "".join(DIGIT.findall(word[:60]))
+        digits = "".join(DIGIT.findall(word))
         before = "" if i in opening else shapes[i - 1]
         after = "" if i in last else shapes[i + 1]
         named = (f"shape {shape}", f"digits {len(digits)}", f"before {before}", f"after {after}",
                  f"edges {shape[:1]}{shape[-1:]}", f"marks {''.join(sorted(set(shape)))}",
-                 f"checksum {len(digits) >= 12 and passes_luhn(digits)}")
+                 f"checksum {12 <= len(digits) <= 19 and passes_luhn(digits)}")
         out[i] = [zlib.crc32(name.encode()) >> (32 - FEATURE_BITS) for name in named]
     return out
 
@@ -217,17 +218,51 @@ def _tags(runs: Runs, spans: list[list[Span]]) -> np.ndarray:
     return tags
 
 
-def train_tagger(labelled: DataFrame, most_rows: int = 4000, longest_run: int = 24) -> Tagger:
-    """Fit the field on at most ``most_rows`` rows of ``text`` and ``spans`` (start, end, kind).
-
-    Runs of more than ``longest_run`` words teach nothing. Rows without a span teach what to leave
-    alone. An empty table gives a model that finds nothing.
+EXAMPLES = [
+    # Made-up sentences: what to find stands in brackets behind its kind; every digit is replaced by random ones.
+    "You can call [phone (555) 010-9999] after six.", "Office: [phone 555-010-9999], room 12", "tel [phone 030 5550199] or by post",
+    "Ring me on [phone 0555 010 999] tomorrow", "Phone: [phone (0555) 010999]", "my number is [phone 555.010.9999]",
+    "fax [phone 01 55 50 10 99], second floor", "mobile [phone 0555-0109999].", "contact [phone 555 010 9999] for help",
+    "Invoice 2024-00123456 of 12.03.2024", "The total was 1 234 567.89 in 2023", "order no. 5550109999 was shipped on 2024-05-17",
+    "Version 10.4.12 needs build 20240517", "pages 120-135 of volume 12", "ISBN 978-3-16-148410-0 in 2 editions",
+    "It took 12 345 678 steps", "between 1914-1918 and 1939-1945", "measured 0.123456789 and 12345678 twice", "at 12:30:15 on 17/05/2024",
+]
+
+
+def _example_rows(repeats: int, seed: int = 1) -> tuple[list[str], list[list[Span]]]:
+    """The examples in several versions, with their spans."""
+    draw, texts, spans = random.Random(seed), [], []
+    for example in EXAMPLES * repeats:
+        text, found = "", []
+        for plain, kind, value in re.findall(r"([^\[]*)(?:\[([a-z]+) ([^\]]*)\])?", example):
+            text += plain
+            if kind:
+                found.append((len(text), len(text) + len(value), kind))
+                text += value
+        texts.append(DIGIT.sub(lambda _: draw.choice("0123456789"), text))
+        spans.append(found)
+    return texts, spans
+
+
+def train_tagger(labelled: DataFrame, most_rows: int = 4000, longest_run: int = 24, repeats: int = 20) -> Tagger:
+    """Fit the field on ``EXAMPLES``, each in ``repeats`` versions, and on at most ``most_rows`` rows
+    of ``text`` and ``spans`` (start, end, kind).
+
+    The rows may be labelled by patterns, so a run of theirs with seven or more digits outside all
+    spans teaches nothing: it may be personal data that the patterns miss. Nor do runs of more than
+    ``longest_run`` words.
     """
     rows = labelled.select("text", "spans").limit(most_rows).toArrow()
-    spans = [[(s["start"], s["end"], s["kind"]) for s in found or []] for found in rows["spans"].to_pylist()]
-    runs = _candidate_runs(rows["text"].combine_chunks())
-    short = runs.length <= longest_run
-    return fit_tagger(_features(runs), _tags(runs, spans), runs.first[short], runs.length[short])
+    texts, spans = _example_rows(repeats)
+    own = len(texts)
+    texts += rows["text"].to_pylist()
+    spans += [[(s["start"], s["end"], s["kind"]) for s in found or []] for found in rows["spans"].to_pylist()]
+    runs = _candidate_runs(pa.array(texts, pa.string()))
+    tags = _tags(runs, spans)
+    digits = np.where(tags == 0, [len(DIGIT.findall(word)) for word in runs.text], 0)
+    open_digits = np.add.reduceat(digits, runs.first) if len(runs.first) else digits
+    taught = (runs.length <= longest_run) & ((open_digits < 7) | (runs.row[runs.first] < own))
+    return fit_tagger(_features(runs), tags, runs.first[taught], runs.length[taught])
 
 
 def _tagged_spans(runs: Runs, tags: np.ndarray) -> Iterator[tuple[int, Span]]:
@@ -288,19 +323,21 @@ def _merge(patterns: list[tuple], added: list[tuple]) -> list[tuple]:
     return patterns + free
 
 
-def label_by_patterns(documents: DataFrame, rows: int, text: str = "text") -> DataFrame:
+def label_by_patterns(documents: DataFrame, rows: int, text: str = "text", longest: int = 20_000) -> DataFrame:
     """About ``rows`` documents, picked by a hash of the row, with their pattern matches as labels.
+    Texts of more than ``longest`` characters are not picked.
 
     Each phone number and card is also taught in other spellings: phones without the country code,
     cards in groups of four.
     """
+    documents = documents.where(F.length(text) <= longest)
     total = max(1, documents.count())
     picked = documents.where(F.pmod(F.xxhash64(*documents.columns), F.lit(total)) < rows).select(text)
     fields = [StructField("text", StringType(), False), StructField("spans", ArrayType(SPAN, False), False)]
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
         plain = [t or "" for t in texts.to_pylist()]
-        labelled = [respell(t, pattern_spans(t), i) for i, t in enumerate(plain)]
+        labelled = [respell(t, pattern_spans(t), zlib.crc32(t.encode())) for t in plain]
         return {"text": pa.array([t for t, _ in labelled], pa.string()),
                 "spans": pa.array([[dict(zip(SPAN.names, s)) for s in spans] for _, spans in labelled], ARROW_SPANS)}
 
@@ -342,7 +379,7 @@ def spans_text(findings: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str, training_rows: int = 4000) -> DataFrame:
     """Personal data in every document: pattern matches by kind, and all places.
 
-    The tagger learns from about ``training_rows`` documents labelled by the patterns.
+    The tagger learns from its examples and about ``training_rows`` documents labelled by the patterns.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     tagger = train_tagger(label_by_patterns(documents, training_rows), training_rows)
