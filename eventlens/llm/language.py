@@ -19,8 +19,7 @@ from eventlens.llm.textbatch import append_columns, filter_rows, slices, text_by
 from eventlens.session import ship_code
 
 UNDETERMINED = "und"
-MATRIX_CELLS = 8 << 20
-MOST_BUCKETS = 1 << 16
+BUCKETS = 1 << 16
 SMOOTHING = 0.5
 SHORT = 100
 """In texts of fewer trigrams, chance moves the fit more than their content does."""
@@ -86,7 +85,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> La
     """Fit the model on all rows with a non-null language.
 
     Counts are summed by Spark; only the (language, bucket) totals reach the driver. The matrix
-    never exceeds ``MATRIX_CELLS`` cells: many languages share fewer buckets each. An empty table
+    takes 256 KB per language. An empty table
     gives a model without languages, which leaves every text undetermined.
     """
     spark = labelled.sparkSession
@@ -96,9 +95,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang") -> La
     languages = sorted(texts_per_language)
     if not languages:
         return LanguageModel([], np.zeros(0), np.zeros((1, 0)), np.zeros(0))
-    buckets = MOST_BUCKETS
-    while buckets * len(languages) > MATRIX_CELLS and buckets > 256:
-        buckets //= 2
+    buckets = BUCKETS
     number = {name: i for i, name in enumerate(languages)}
 
     def count(batches):

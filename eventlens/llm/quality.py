@@ -30,33 +30,34 @@ FEATURES = {
 }
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words")
+
+
 def text_counts(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the text by its counts (all long); a null text counts as empty.
+    """Replace the text by its ``COUNTS`` (all long); a null text counts as empty. Input columns of
+    the same names are replaced.
 
     ``n_repeat_words`` are the words inside three-word windows that occur twice or more in the
     text. ``n_dup_lines`` are lines with a word that equal an earlier line.
     """
-    others = [F.col(f"`{c}`") for c in documents.columns if c != text and not c.startswith("__")]
+    made = {*COUNTS, "__words", "__lines", "__windows", "__keys", "__at"}
+    others = [F.col(f"`{c}`") for c in documents.columns if c != text and c.lower() not in made]
     whole = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(whole, F.lit(SPACES))
     split = documents.select(
         *others, F.regexp_count(whole, F.lit(SYMBOLS)).alias("n_symbols"),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN)).alias("__words"),
         F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("__lines"))
-    # Window hashes sorted with the word's position in the low bits, so repeats are neighbours.
-    hashed = split.select("*", F.length(F.bin(F.size("__words"))).alias("__bits"), F.slice(
+    # Window hashes are sorted with the word's position behind them, so repeats are neighbours.
+    hashed = split.select("*", F.slice(
         F.transform("__words", lambda w, i: F.xxhash64(w, F.get("__words", i + 1), F.get("__words", i + 2))),
         F.lit(1), F.greatest(F.size("__words") - 2, F.lit(0))).alias("__windows"))
-    keyed = hashed.select("*", F.sort_array(F.transform("__windows", lambda h, i: F.call_function(
-        "shiftleft", h, F.col("__bits")).bitwiseOR(i.cast("long")))).alias("__keys"))
-
-    def high(key: Column) -> Column:
-        return F.call_function("shiftright", key, F.col("__bits"))
-
+    keyed = hashed.select("*", F.sort_array(F.transform(
+        "__windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("at")))).alias("__keys"))
     repeated = keyed.select("*", F.sort_array(F.transform(
-        F.filter("__keys", lambda k, i: F.coalesce(high(k) == high(F.get("__keys", i + 1)), F.lit(False))
-                 | F.coalesce(high(k) == high(F.get("__keys", i - 1)), F.lit(False))),
-        lambda k: k.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("__bits")) - 1))).alias("__at"))
+        F.filter("__keys", lambda k, i: F.coalesce(k["hash"] == F.get("__keys", i + 1)["hash"], F.lit(False))
+                 | F.coalesce(k["hash"] == F.get("__keys", i - 1)["hash"], F.lit(False))),
+        lambda k: k["at"])).alias("__at"))
     covered = F.aggregate(
         F.transform("__at", lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get("__at", i + 1) - p, F.lit(3).cast("long")))),
         F.lit(0).cast("long"), lambda total, n: total + n)
