@@ -23,8 +23,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.remove_near_duplicates(docs)
+    """Keep one document of each group of near duplicates.
+
+    Runs of two words are compared: an edited word changes two of them, but five runs of five, so
+    copies with scattered edits are still found.
+    """
+    return near_duplicates.remove_near_duplicates(docs, size=2)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
