@@ -28,15 +28,36 @@ def space_tokens(text: Column) -> Column:
             .otherwise(F.split(stripped, " ", -1)))
 
 
+def decimal_text(value: Column) -> Column:
+    """The shortest decimal that reads back to the same double, always with a point (``30.0``), in
+    E-notation below 1e-3 or from 1e7 in magnitude.
+
+    The JVM's own text is longer than it has to be for a few doubles (2.0E23 comes out with 17
+    digits). Where it has 17 or more, shorter ones are tried: all decimals of up to 15 digits, and the
+    nearest one of 16, survive rounding to that many.
+    """
+    own = value.cast("string")
+    digits = F.length(F.regexp_replace(F.regexp_replace(own, "E.*", ""), r"^[-0.]+|[-.]", ""))
+    shorter = F.lit(None).cast("string")
+    for places in (15, 14):
+        tried = F.format_string(f"%.{places}e", value)
+        shorter = F.when(tried.cast("double") == value, tried).otherwise(shorter)
+    mantissa = F.regexp_replace(F.regexp_extract(shorter, r"^(-?[0-9]\.[0-9]+?)0*e", 1), r"\.$", ".0")
+    exponent = F.regexp_extract(shorter, "e([-+][0-9]+)$", 1).cast("int")
+    plain = F.regexp_extract(shorter.cast("decimal(38,20)").cast("string"), r"^(-?[0-9]+\.[0-9]+?)0*$", 1)
+    inside = (F.abs(value) >= 1e-3) & (F.abs(value) < 1e7)
+    short = F.when(inside, plain).otherwise(F.concat(mantissa, F.lit("E"), exponent.cast("string")))
+    return F.when((digits >= 17) & shorter.isNotNull(), short).otherwise(own)
+
+
 def reading_text(sensor_id: Column, timestamp: Column, temperature: Column) -> Column:
     """The text form of a reading: ``SensorReading(<id>,<timestamp>,<temperature>)``.
 
-    The temperature is written as the shortest decimal that reads back to the same double,
-    always with a point (``30.0``), in E-notation below 1e-3 or from 1e7 in magnitude.
+    The temperature is written as ``decimal_text``.
     """
     return F.concat(F.lit("SensorReading("), sensor_id, F.lit(","),
                     timestamp.cast("string"), F.lit(","),
-                    temperature.cast("string"), F.lit(")"))
+                    decimal_text(temperature), F.lit(")"))
 
 
 def clock_hms(ts: Column) -> Column:

@@ -19,6 +19,7 @@ from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.logins import DEFAULT_AS_OF
 from eventlens.plans.sensors import READINGS_SQL
 from eventlens.session import job_folder
+from eventlens.sinks.jdbc import Database, latest_per_key, upsert_jdbc
 from eventlens.sinks.topics import json_value, round_robin
 from eventlens.sources.landed import stream_lines
 from eventlens.sources.parse import (
@@ -242,6 +243,21 @@ def topic_jump_alerts_to_topic(spark: SparkSession, data_dir: str, run_dir: str
     return spark.read.parquet(f"{run}/topic")
 
 
+def stream_latest_temperatures(spark: SparkSession, data_dir: str, database: Database, table: str = "temperatures",
+                               run_dir: str | None = None, files_per_batch: int | None = None) -> None:
+    """Keep the caller's database table at each sensor's last reading as files land.
+
+    Each micro-batch is merged once: its number is stored in the same transaction, so a batch that
+    is repeated after a restart does not undo a newer one.
+    """
+    run = run_dir or job_folder(spark, "stream_latest_temperatures", data_dir, database.url, table)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_jdbc(latest_per_key(batch, "sensor_id", "temperature", F.col("seq")), database, table, batch_id=batch_id)
+
+    run_batches(stream_readings(spark, data_dir, files_per_batch), handle, f"{run}/checkpoint")
+
+
 # ---------------------------------------------------------------- watermarks
 
 READINGS_SCHEMA = ("seq bigint, sensor_id string, timestamp bigint, temperature double, "

@@ -50,20 +50,17 @@ def stream_lines(spark: SparkSession, data_dir: str, table: str,
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw text files as landed lines, for data that carries no order column.
 
-    A text scan exposes no line number, so order is rebuilt at the scan: lines keep their
-    order within a file (block start, then the scan's increasing id) and files follow each
-    other by name. ``seq`` is ``file_index * 2**32 + line_number``. This only holds for batch
-    reads; streams must carry their own ``seq``.
+    ``seq`` numbers all lines from 0, file after file by name. A text scan exposes no line number,
+    but it reads files in blocks: lines are counted per block, the counts before a block give its
+    first number, and each block is numbered by itself. So one large file is numbered by many tasks.
+    This only holds for batch reads; streams must carry their own ``seq``.
     """
     raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mono"))
-    line_no = F.row_number().over(Window.partitionBy("path").orderBy("block", "mono")) - 1
-    files = (raw.select("path").distinct()
-             .withColumn("file_index", F.row_number().over(Window.orderBy("path")) - 1))
-    return (raw.withColumn("line_no", line_no)
-            .join(files, "path")
-            .select((F.col("file_index") * F.lit(1 << 32) + F.col("line_no")).cast("bigint")
-                    .alias("seq"), "path", "line"))
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_scanned"))
+    before = Window.orderBy("path", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_lines")).select(
+        "path", "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("path", "_block").orderBy("_scanned")) - 1
+    return (raw.withColumn("_place", place).join(blocks, ["path", "_block"])
+            .select((F.col("_first") + F.col("_place")).cast("bigint").alias("seq"), "path", "line"))

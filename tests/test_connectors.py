@@ -2,12 +2,15 @@
 
 import json
 import math
+import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import sensors, topics
-from eventlens.sinks.jdbc import latest_per_key, merge_latest, upsert_jdbc
+from eventlens.functions.text import decimal_text
+from eventlens.plans import sensors, streams, topics
+from eventlens.sinks.jdbc import Database, latest_per_key, merge_latest, upsert_jdbc
 from eventlens.sinks.topics import reading_text_messages
 from eventlens.sources.jdbc import read_jdbc_table
 from eventlens.sources.topics import decode_json_readings, read_topic, with_reading_text_fields
@@ -74,16 +77,10 @@ def test_merge_latest_small(spark):
                                     ("c", 4.0)]))
 
 
-def test_jdbc_upsert_and_copy(spark):
+@pytest.fixture
+def database(spark):
+    """An in-memory database with a table of temperatures, made up for the test."""
     url = f"jdbc:derby:memory:upsert_{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": DERBY}
-    # an in-memory database and rows made up for the test
-    spark.createDataFrame([("a", 1.0), ("b", 2.0)], "sensor string, temps double").write \
-        .option("createTableColumnTypes", "sensor VARCHAR(64), temps DOUBLE") \
-        .jdbc(url, "TEMPS", mode="overwrite", properties=props)
-    rows = spark.createDataFrame([(1, "b", 9.0), (2, "c", 4.0), (3, "b", 3.0)],
-                                 "seq bigint, sensor_id string, temperature double")
-    latest = latest_per_key(rows, "sensor_id", "temperature", F.col("seq"))
 
     def execute(statements):
         # The caller owns the connection; this test opens one through the JVM's JDBC API.
@@ -97,9 +94,56 @@ def test_jdbc_upsert_and_copy(spark):
         finally:
             conn.close()
 
-    for _ in range(2):  # a replayed batch changes nothing
-        upsert_jdbc(latest, url, "TEMPS", props, execute)
-        got = sorted(tuple(r) for r in topics.jdbc_table_copy(spark, url, "TEMPS", props)
-                     .collect())
-        assert got == [("a", 1.0), ("b", 3.0), ("c", 4.0)]
-    assert read_jdbc_table(spark, url, "TEMPS", props).count() == 3
+    made = Database(url, {"driver": DERBY}, execute)
+    spark.createDataFrame([("a", 1.0), ("b", 2.0), ("b", 7.0)], "sensor string, temps double").write \
+        .option("createTableColumnTypes", "sensor VARCHAR(64), temps DOUBLE").jdbc(url, "TEMPS", properties=made.properties)
+    return made
+
+
+def stored(spark, database):
+    return sorted(tuple(r) for r in topics.jdbc_table_copy(spark, database.url, "TEMPS", database.properties).collect())
+
+
+def last(spark, rows):
+    return latest_per_key(spark.createDataFrame(rows, "seq bigint, sensor_id string, temperature double"),
+                          "sensor_id", "temperature", F.col("seq"))
+
+
+def test_jdbc_upsert_and_copy(spark, database):
+    for _ in range(2):  # run again, a batch changes nothing
+        upsert_jdbc(last(spark, [(1, "b", 9.0), (3, "b", 3.0)]), database, "TEMPS")
+        assert stored(spark, database) == [("a", 1.0), ("b", 3.0), ("b", 3.0)]
+    assert read_jdbc_table(spark, database.url, "TEMPS", database.properties).count() == 3
+
+
+def test_older_batch_changes_nothing(spark, database):
+    older, newer = last(spark, [(1, "a", 5.0), (2, "d", 1.5)]), last(spark, [(3, "a", 6.0)])
+    for latest, number in ((older, 0), (newer, 1), (older, 0), (older, 1)):
+        upsert_jdbc(latest, database, "TEMPS", batch_id=number)
+    assert stored(spark, database) == [("a", 6.0), ("b", 2.0), ("b", 7.0), ("d", 1.5)]
+
+
+def test_jobs_write_to_the_callers_database(spark, database, tmp_path):
+    lines = [(1, "f", "a,100,3.5"), (2, "f", "e,100,-1"), (3, "f", "a,101,4.5")]
+    spark.createDataFrame(lines, "seq bigint, path string, line string").write.parquet(f"{tmp_path}/sensor_lines.parquet")
+    want = [("a", 4.5), ("b", 2.0), ("b", 7.0), ("e", -1.0)]
+    assert sorted(map(tuple, topics.upsert_latest_temperature(spark, str(tmp_path), database, "TEMPS").collect())) == want
+    streams.stream_latest_temperatures(spark, str(tmp_path), database, "TEMPS", run_dir=f"{tmp_path}/run")
+    assert stored(spark, database) == want
+
+
+def digits(number):
+    """Significant digits of a written number; at least two are written."""
+    return max(2, len(number.lower().partition("e")[0].replace(".", "").replace("-", "").strip("0")))
+
+
+def test_shortest_decimals(spark):
+    """Each text is the one with the fewest digits that reads back; Python writes the same digits."""
+    rng = random.Random(4)
+    values = [2e23, -2e23, 30.0, -0.0, 0.0, 0.001, 1e7, 9999999.999999998, 2e-3, 1e22, 5e-324, 1.7976931348623157e308, 8.41e21, 27.14]
+    values += [rng.uniform(-1, 1) * 10.0 ** rng.randint(-25, 25) for _ in range(500)]
+    values += [float(f"{rng.randint(1, 99)}e{rng.randint(-300, 300)}") for _ in range(500)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", decimal_text(F.col("v")).alias("t")).collect()
+    for v, t in rows:
+        assert float(t) == v and "." in t and ("E" in t) == (v != 0 and not 1e-3 <= abs(v) < 1e7)
+        assert digits(t) == digits(repr(v)), (t, repr(v))
