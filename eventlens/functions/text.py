@@ -33,13 +33,13 @@ def decimal_text(value: Column) -> Column:
     E-notation below 1e-3 or from 1e7 in magnitude.
 
     The JVM's own text is longer than it has to be for a few doubles (2.0E23 comes out with 17
-    digits). Where it has 17 or more, shorter ones are tried: all decimals of up to 15 digits, and the
-    nearest one of 16, survive rounding to that many.
+    digits). Where it has 16 or more, the value is rounded to 15, 16 and 17 digits, and the first of
+    these that reads back is taken: a decimal of fewer digits is its own rounding to 15.
     """
     own = value.cast("string")
     digits = F.length(F.regexp_replace(F.regexp_replace(own, "E.*", ""), r"^[-0.]+|[-.]", ""))
     shorter = F.lit(None).cast("string")
-    for places in (15, 14):
+    for places in (16, 15, 14):
         tried = F.format_string(f"%.{places}e", value)
         shorter = F.when(tried.cast("double") == value, tried).otherwise(shorter)
     mantissa = F.regexp_replace(F.regexp_extract(shorter, r"^(-?[0-9]\.[0-9]+?)0*e", 1), r"\.$", ".0")
@@ -47,7 +47,7 @@ def decimal_text(value: Column) -> Column:
     plain = F.regexp_extract(shorter.cast("decimal(38,20)").cast("string"), r"^(-?[0-9]+\.[0-9]+?)0*$", 1)
     inside = (F.abs(value) >= 1e-3) & (F.abs(value) < 1e7)
     short = F.when(inside, plain).otherwise(F.concat(mantissa, F.lit("E"), exponent.cast("string")))
-    return F.when((digits >= 17) & shorter.isNotNull(), short).otherwise(own)
+    return F.when((digits >= 16) & shorter.isNotNull(), short).otherwise(own)
 
 
 def reading_text(sensor_id: Column, timestamp: Column, temperature: Column) -> Column:
