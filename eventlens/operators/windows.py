@@ -107,8 +107,17 @@ def count_window_minimum(readings: DataFrame, chunking: Chunking, size: int = 10
     ordinary aggregate over at most ``size`` rows per group, kept only where the window's last
     row (rank ``k*slide``) exists. Rows after a key's last full slide emit nothing.
     """
-    ranked = with_running(readings, [key], ["seq"], chunking,
-                          [Running("_rank", F.lit(1), "count")])
+    return ranked_window_minimum(with_rank(readings, chunking, key), size, slide, key, value)
+
+
+def with_rank(readings: DataFrame, chunking: Chunking, key: str = "sensor_id") -> DataFrame:
+    """Add ``_rank``, each row's number (from 1) among its key's rows in seq order."""
+    return with_running(readings, [key], ["seq"], chunking, [Running("_rank", F.lit(1), "count")])
+
+
+def ranked_window_minimum(ranked: DataFrame, size: int, slide: int, key: str = "sensor_id",
+                          value: str = "temperature") -> DataFrame:
+    """``count_window_minimum`` of rows that know their ``_rank``."""
     first_k = F.expr(f"cast((_rank + {slide} - 1) div {slide} as bigint)")
     last_k = F.expr(f"cast((_rank + {size} - 1) div {slide} as bigint)")
     windows = ranked.select(key, "seq", value, "_rank",

@@ -4,7 +4,7 @@ Each job keeps its progress, state and output in ``run_dir`` and returns the out
 a table. Called again with the same folder, it reads only files that landed since and returns the
 complete result. The session setting ``eventlens.runFolder`` does the same for all jobs; without
 either, every call starts anew in a folder below ``spark.checkpoint.dir``. Arrival-order jobs carry a small table from batch to batch
-(``eventlens.streaming.carried``) or per-key state (``eventlens.streaming.stateful``); watermark jobs land the rows their per-row watermark
+(``eventlens.streaming.carried``); watermark jobs land the rows their per-row watermark
 keeps (``eventlens.streaming.lateness``) and compute windows, sessions and patterns over them.
 """
 
@@ -208,9 +208,7 @@ def stream_table_select(spark: SparkSession, data_dir: str, sensor: str = "senso
 def stream_count_window_minimum(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The ten-reading minimum of each sensor, emitted as every tenth reading arrives."""
     run = run_dir or job_folder(spark, "stream_count_window_minimum", data_dir)
-    run_to_folder(stateful.count_window_minimum(stream_readings(spark, data_dir)),
-                  f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return carried.run_folded(stream_readings(spark, data_dir), carried.count_window_fold(10, 10), run)[0]
 
 
 def stream_sensor_row_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -234,13 +232,15 @@ def topic_jump_alerts_to_topic(spark: SparkSession, data_dir: str, run_dir: str
     decoded = complete_json_readings(decode_json_readings(
         stream_topic(spark, data_dir, "sensor-json"))).select(
         F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-        "append_time", F.col("SensorId").alias("sensor_id"),
+        F.unix_micros("append_time").alias("arrived"), F.col("SensorId").alias("sensor_id"),
         F.col("Temperature").alias("temperature"))
-    found = stateful.jump_alerts(decoded, order=("append_time", "src_partition", "src_offset"),
-                                 ids=("src_partition", "src_offset"))
-    published = found.withColumn("value", json_value(["sensor_id", "previous", "current"]))
-    run_to_folder(published, f"{run}/topic", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/topic")
+    find = carried.message_jump_fold(["arrived", "src_partition", "src_offset"])
+
+    def publish(batch: DataFrame, last: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        found, left = find(batch, last)
+        return found.drop("arrived").withColumn("value", json_value(["sensor_id", "previous", "current"])), left
+
+    return carried.run_folded(decoded, publish, run)[0]
 
 
 def stream_latest_temperatures(spark: SparkSession, data_dir: str, database: Database, table: str = "temperatures",

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventlens.operators.aggregates import running_word_count, word_count, word_occurrences
+from eventlens.operators.alerts import jump_alert
 from eventlens.operators.lateness import kept_after_window_close, kept_on_time, window_end
 from eventlens.operators.ordered import plan_chunks
 from eventlens.operators.patterns import in_seconds, login_cutoff, login_pairs, rising_sequence
-from eventlens.operators.windows import session_totals, with_session_start
+from eventlens.operators.windows import ranked_window_minimum, session_totals, with_rank, with_session_start
 from eventlens.streaming.lateness import audit_batch
 from eventlens.streaming.runner import batch_path, run_batches, write_batch
 
@@ -119,6 +120,39 @@ def lowest_reading(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sensor_id").agg(F.min(F.struct("temperature", "seq", "timestamp")).alias("_r"))
 
 
+def count_window_fold(size: int, slide: int) -> Fold:
+    """Count-window minima, each when its last row arrives; carried: each sensor's last ``size - 1``
+    readings (at least one) with their ranks."""
+
+    def fold(batch, carried):
+        rows = batch.select("seq", "sensor_id", "temperature")
+        ranked = with_rank(rows, plan_chunks(rows, "seq"))
+        if carried is not None:
+            seen = carried.groupBy("sensor_id").agg(F.max("_rank").alias("_seen"))
+            ranked = ranked.join(seen, "sensor_id", "left").withColumn(
+                "_rank", F.col("_rank") + F.coalesce("_seen", F.lit(0))).drop("_seen").unionByName(carried)
+        last = ranked.groupBy("sensor_id").agg(F.max("_rank").alias("_last"))
+        left = ranked.join(last, "sensor_id").filter(F.col("_rank") > F.col("_last") - max(size - 1, 1)).select(
+            F.lit(BEFORE_ALL).alias("seq"), "sensor_id", "temperature", "_rank")
+        return ranked_window_minimum(ranked, size, slide).filter(F.col("last_seq") > BEFORE_ALL), left
+
+    return fold
+
+
+def message_jump_fold(order: Sequence[str]) -> Fold:
+    """Jump alerts on messages in ``order``, whose first column is a number; carried: each sensor's
+    last message."""
+
+    def fold(batch, carried):
+        rows = batch if carried is None else batch.unionByName(carried)
+        last = rows.groupBy("sensor_id").agg(F.max(F.struct(*order, "temperature")).alias("_r"))
+        left = last.select("sensor_id", "_r.*").withColumn(order[0], F.lit(BEFORE_ALL))
+        found = jump_alert(rows, plan_chunks(rows, order[0]), order=order)
+        return found.filter(F.col(order[0]) > BEFORE_ALL), left
+
+    return fold
+
+
 def word_count_fold(lines: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Running counts of words over arriving lines; carried: each word's count so far."""
     counts = running_word_count(lines, plan_chunks(word_occurrences(lines), "seq"))

@@ -10,7 +10,7 @@ from eventlens.operators import alerts, lateness, windows
 from eventlens.operators.ordered import single_chunk
 from eventlens.plans import sensors, streams
 from eventlens.sources.landed import stream_lines
-from eventlens.streaming import stateful
+from eventlens.streaming import carried, stateful
 from eventlens.streaming.lateness import land_on_time
 from eventlens.streaming.runner import run_to_folder
 from tests.helpers import spark_rows
@@ -47,19 +47,26 @@ def run(stream):
     return stream.sparkSession.read.parquet(f"{out}/rows")
 
 
-def test_stream_jump_alert(spark, landed):
+@pytest.mark.parametrize("size,slide", [(10, 10), (5, 2), (3, 7), (1, 1)])
+def test_count_windows_across_batches(spark, landed, tmp_path, size, slide):
     folder, _ = landed
-    batch = alerts.jump_alert(sensors.parse_readings(spark.read.parquet(folder)),
-                              single_chunk("seq"))
-    assert spark_rows(run(stateful.jump_alerts(readings_stream(spark, folder)))) == \
-        spark_rows(batch)
+    r = sensors.parse_readings(spark.read.parquet(folder))
+    found = carried.run_folded(readings_stream(spark, folder), carried.count_window_fold(size, slide), str(tmp_path))[0]
+    assert spark_rows(found) == spark_rows(windows.count_window_minimum(r, single_chunk("seq"), size, slide))
 
 
-def test_stream_count_window(spark, landed):
-    folder, _ = landed
-    r = sensors.parse_readings(spark.read.parquet(folder))
-    assert spark_rows(run(stateful.count_window_minimum(readings_stream(spark, folder)))) == \
-        spark_rows(windows.count_window_minimum(r, single_chunk("seq")))
+def test_topic_jump_alerts_across_batches(spark, data_root, tmp_path):
+    """Messages land in files one after another; alerts equal those of the whole topic."""
+    messages = spark.read.parquet(f"{data_root}/sf0.001/topic_messages.parquet").toPandas()
+    messages = messages.sort_values(["timestamp", "partition", "offset"])
+    step = len(messages) // PARTS + 1
+    whole = spark_rows(streams.topic_jump_alerts_to_topic(spark, f"{data_root}/sf0.001"))
+    (tmp_path / "source").mkdir()
+    for i in range(PARTS):
+        (tmp_path / "source" / f"topic_messages-{i}.parquet").write_bytes(
+            messages.iloc[i * step:(i + 1) * step].to_parquet(coerce_timestamps="us"))
+        got = spark_rows(streams.topic_jump_alerts_to_topic(spark, f"{tmp_path}/source", run_dir=f"{tmp_path}/run"))
+    assert got and got == whole
 
 
 def test_lateness_landing_across_batches(spark, landed):
