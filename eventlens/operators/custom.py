@@ -12,7 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ordered import CHUNK, Chunking, with_chunk
@@ -91,6 +91,20 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
+def register_table_function(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: str) -> None:
+    """Make ``fn``, which gives zero or more rows for its arguments, a table function in SQL.
+
+    ``SELECT ... FROM lines, LATERAL name(line)`` then joins every line with its rows. Values travel
+    in Arrow batches; the function itself is called once per row.
+    """
+    class Rows:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    ship_code(spark)
+    spark.udtf.register(name, F.udtf(Rows, returnType=schema, useArrow=True))
+
+
 def filter_with_setup(df: DataFrame, open_fn: Callable[[], object],
                       predicate: Callable[[object, pd.DataFrame], pd.Series],
                       close_fn: Callable[[object], None] | None = None) -> DataFrame:

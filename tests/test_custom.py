@@ -98,3 +98,15 @@ def test_filter_with_setup_and_flat_map(spark):
         "seq bigint, word string")
     kept = custom.filter_with_setup(words, open_fn, lambda allowed, b: b["word"].isin(allowed))
     assert sorted(tuple(x) for x in kept.collect()) == [(1, "Aa"), (1, "Cc")]
+
+
+def test_table_function_in_sql(spark):
+    # readings per line made up for the test; a line without any gives no row
+    lines = spark.createDataFrame([(1, "a=1;b=2.5"), (2, ""), (3, "c=-4")], "seq bigint, line string")
+
+    def pairs(line):
+        return [(name, float(value)) for name, _, value in (part.partition("=") for part in line.split(";") if part)]
+
+    custom.register_table_function(spark, "line_pairs", pairs, "name string, value double")
+    found = spark.sql("SELECT seq, p.name, p.value FROM {lines}, LATERAL line_pairs(line) AS p ORDER BY seq, name", lines=lines)
+    assert [tuple(r) for r in found.collect()] == [(1, "a", 1.0), (1, "b", 2.5), (3, "c", -4.0)]
