@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventlens.llm.tables import written
-from eventlens.llm.textbatch import ranges
 from eventlens.session import ship_code
 
 SCALE = 1024

@@ -23,7 +23,7 @@ def random_texts():
 
 
 def plain(texts):
-    """Rows as the contract of the operator states them, token by token."""
+    """The same rows, worked out token by token with the tokenizers themselves."""
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
     first, second = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
