@@ -1,17 +1,20 @@
 """Caller-supplied functions, for logic that built-in column expressions cannot state.
 
-All of these run Python over Arrow batches (pandas), never row by row. Prefer column
-expressions where they suffice: they stay inside the JVM.
+All of these move rows in Arrow batches. Functions of whole columns get pandas frames; functions of one
+group at a time get its rows as plain tuples, since groups are often so small that a frame for each would
+cost far more than the work on it. Prefer column expressions where they suffice: they stay inside the JVM.
 """
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +74,48 @@ def grouped_apply(df: DataFrame, by: Sequence[str], fn: Callable[[Pieces], Itera
     return df.repartition(partitions, *keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
+Rows = Iterator[tuple]
+"""One group's rows in order, as named tuples."""
+ROWS_AT_ONCE = 10_000
+
+
+def _values(column: pa.Array) -> list:
+    """A column as plain Python values; a timestamp as whole microseconds, which hold every Spark time."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.int64())
+    flat = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    if column.null_count or not (flat or pa.types.is_string(column.type)):
+        return column.to_pylist()
+    values = column.to_numpy(zero_copy_only=False)
+    # One object for all NaN, so that they are equal as keys.
+    return [np.nan if v != v else v for v in values.tolist()] if flat and np.isnan(values).any() else values.tolist()
+
+
+def grouped_rows(df: DataFrame, by: Sequence[str], fn: Callable[[Rows], Iterable[tuple]], schema: str,
+                 order: Sequence[str] = ()) -> DataFrame:
+    """Apply ``fn`` to each group of ``by``; it reads the group's rows in ``order`` and gives output tuples.
+
+    Spark spreads and sorts the groups; a task then reads one after the other, and never holds more
+    than an Arrow batch of rows. Timestamps are whole microseconds since 1970, in and out.
+    """
+    ship_code(df.sparkSession)
+    names, places = df.columns, [df.columns.index(k) for k in by]
+    types = df.sparkSession.createDataFrame([], schema).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = namedtuple("Row", names, rename=True)._make
+        rows = chain.from_iterable(map(row, zip(*map(_values, batch.columns))) for batch in batches)
+        found = chain.from_iterable(fn(group) for _, group in groupby(rows, key=itemgetter(*places)))
+        while part := list(islice(found, ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, t) for values, t in zip(zip(*part), types.types)], schema=types)
+
+    # With a stated number of partitions, adaptive execution does not merge a small shuffle into one
+    # task that would run all Python work serially.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, *by).sortWithinPartitions(*by, *order).mapInArrow(run, schema)
+
+
 def map_column(fn: Callable[..., pd.Series], return_type: str, *cols: str | Column) -> Column:
     """A scalar function over whole column batches (a pandas UDF), as a new column.
 
@@ -154,13 +199,13 @@ def reduce_by_key(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], size: float,
-                 fn: Callable[[Pieces], Iterable[pd.DataFrame]], schema: str,
+                 fn: Callable[[Rows], Iterable[tuple]], schema: str,
                  time_col: str = "event_time", order: Sequence[str] = ("seq",)) -> DataFrame:
     """Apply ``fn`` to all rows of each keyed (or, with no keys, global) tumbling window.
 
-    ``fn`` reads one window's rows in ``order``, piece by piece (see ``grouped_apply``), with
-    ``window_start`` and ``window_end`` columns added.
+    ``fn`` reads one window's rows in ``order`` (see ``grouped_rows``), with ``window_start`` and
+    ``window_end`` added.
     """
     win = F.window(time_col, seconds(size))
     framed = df.withColumn("window_start", win.start).withColumn("window_end", win.end)
-    return grouped_apply(framed, [*keys, "window_start"], fn, schema, order)
+    return grouped_rows(framed, [*keys, "window_start"], fn, schema, order)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
+from math import inf
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +21,16 @@ WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end t
                          "readings bigint, spread double, rising_steps bigint")
 
 
-def window_summary(pieces: custom.Pieces) -> custom.Pieces:
+def window_summary(rows: custom.Rows) -> custom.Rows:
     """A window function: count, max-min spread and number of rises in seq order."""
     count = rises = 0
-    lowest, highest, last = np.inf, -np.inf, np.inf
-    for piece in pieces:
-        temps = piece["temperature"].to_numpy()
-        count += len(temps)
-        lowest, highest = min(lowest, temps.min()), max(highest, temps.max())
-        rises += int(temps[0] > last) + int((temps[1:] > temps[:-1]).sum())
-        last = temps[-1]
-    yield piece[["sensor_id", "window_start", "window_end"]].iloc[-1:].assign(
-        readings=count, spread=highest - lowest, rising_steps=rises)
+    lowest, highest, last = inf, -inf, inf
+    for row in rows:
+        value = row.temperature
+        count += 1
+        rises += value > last
+        lowest, highest, last = min(lowest, value), max(highest, value), value
+    yield row.sensor_id, row.window_start, row.window_end, count, highest - lowest, rises
 
 
 def custom_window_function(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

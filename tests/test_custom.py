@@ -67,6 +67,23 @@ def test_window_function_sees_whole_windows(spark, data_root):
     ).count() == 0
 
 
+def test_window_function_gets_each_window_as_plain_rows(spark):
+    """Made up for the test: thousands of windows of one reading, a null sensor, a time past the year 9999."""
+    far = 300_000_000_000
+    rows = [(i, f"s{i % 3000}", 100 + i % 3000 * 5, float(i)) for i in range(6000)] + [(6000, None, far, 1.5)]
+    df = spark.createDataFrame(rows, "seq long, sensor_id string, timestamp long, temperature double").withColumn(
+        "event_time", F.timestamp_seconds("timestamp"))
+
+    def joined(window):
+        window = list(window)
+        assert all(isinstance(row, tuple) for row in window)
+        yield window[0].sensor_id, window[0].window_start, [row.seq for row in window]
+
+    found = custom.window_apply(df, ["sensor_id"], 5, joined, "k string, start timestamp, seqs array<long>")
+    got = {r.k: (r.start, r.seqs) for r in found.select("k", F.unix_seconds("start").alias("start"), "seqs").collect()}
+    assert got == {f"s{i}": (100 + i * 5, [i, i + 3000]) for i in range(3000)} | {None: (far, [6000])}
+
+
 def test_groups_arrive_in_order_and_in_pieces(spark):
     """Made up for the test: one key holds most rows, another is null; frames stay small."""
     rows = [(i * 37 % 1000, "hot" if i % 5 else [None, "b", "c"][i // 5 % 3]) for i in range(1000)]
