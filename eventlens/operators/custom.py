@@ -92,7 +92,7 @@ def _values(column: pa.Array) -> list:
 
 
 def grouped_rows(df: DataFrame, by: Sequence[str], fn: Callable[[Rows], Iterable[tuple]], schema: str,
-                 order: Sequence[str] = ()) -> DataFrame:
+                 order: Sequence[str | Column] = ()) -> DataFrame:
     """Apply ``fn`` to each group of ``by``; it reads the group's rows in ``order`` and gives output tuples.
 
     Spark spreads and sorts the groups; a task then reads one after the other, and never holds more

@@ -13,9 +13,8 @@ from eventlens.operators.ordered import plan_chunks
 from eventlens.plans.sensors import readings, seq_chunks
 from eventlens.plans.streams import stream_readings
 from eventlens.plans.text import text_lines
-from eventlens.session import job_folder, session_setting, ship_code
-from eventlens.streaming.keyed import STATE_STORE, Context, KeyedProcess, keyed_process
-from eventlens.streaming.runner import run_to_folder
+from eventlens.session import job_folder, ship_code
+from eventlens.streaming.keyed import Context, KeyedProcess, keyed_process
 
 WINDOW_SUMMARY_SCHEMA = ("sensor_id string, window_start timestamp, window_end timestamp, "
                          "readings bigint, spread double, rising_steps bigint")
@@ -66,11 +65,8 @@ def custom_keyed_process(spark: SparkSession, data_dir: str, duration: int = 2,
     its timer. Called again with the same ``run_dir``, it continues with the stored timers.
     """
     run = run_dir or job_folder(spark, "custom_keyed_process", data_dir, duration)
-    with session_setting(spark, *STATE_STORE):
-        out = keyed_process(stream_readings(spark, data_dir), "sensor_id", RiseTimer(duration),
-                            "sensor_id string, alert_time bigint")
-        run_to_folder(out, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.schema("sensor_id string, alert_time bigint").parquet(f"{run}/out")
+    return keyed_process(stream_readings(spark, data_dir), "sensor_id", RiseTimer(duration),
+                         "sensor_id string, alert_time bigint", run)
 
 
 def to_fahrenheit(celsius: pd.Series) -> pd.Series:

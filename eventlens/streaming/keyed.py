@@ -1,31 +1,23 @@
 """Caller-supplied logic per key with stored state and event-time timers.
 
-Built on ``transformWithStateInPandas``: rows wait in the state store until the watermark has passed
-them, so the logic sees each key's rows in event-time order however they arrived, and a timer fires
-when the watermark passes it, whether or not the key sends another row.
+Each micro-batch joins its rows with what earlier ones left: every key's state and timers, and the rows
+that the watermark had not reached. Spark spreads the keys and sorts each key's rows, so the logic sees
+them in event-time order however they arrived, and a timer fires when the watermark passes it, whether
+or not the key sends another row.
 """
 
 from __future__ import annotations
 
 import json
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from itertools import chain
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import functions as F
 
-from eventlens.session import ship_code
-from eventlens.streaming.stateful import capped_watermark
-
-# The state store that keeps timers; set it before a stream with a keyed process starts.
-STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-# Waiting rows are stored by spans of event time, so that one span at a time is sorted in memory.
-SPAN_SECONDS = 3600
-ROWS_AT_ONCE = 10_000
-# The last second whose milliseconds fit 64 bits.
-LATEST_WAKE = (1 << 63) // 1000 - 2
+from eventlens.operators.custom import Rows, grouped_rows
+from eventlens.streaming.runner import batch_path, run_batches, write_batch
+from eventlens.streaming.stateful import capped_time
 
 
 class Context:
@@ -51,87 +43,68 @@ class KeyedProcess:
         """Called once for each timer, before any row later than it."""
 
 
-class _Processor(StatefulProcessor):
-    def __init__(self, logic: KeyedProcess, time: str, order: Sequence[str], columns: Sequence[str]):
-        self.logic, self.time, self.order, self.columns = logic, time, list(order), list(columns)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.memory = handle.getValueState("memory", "json string")
-        self.waiting = handle.getMapState("waiting", "span bigint, part bigint", "rows binary")
-
-    def _remembered(self) -> dict:
-        stored = self.memory.get() if self.memory.exists() else None
-        return json.loads(stored[0]) if stored else {"state": {}, "timers": [], "parts": 0, "wake": None}
-
-    def _keep(self, memory: dict, earliest: int | None) -> None:
-        """Store the memory and ask to be called when the watermark has passed ``earliest``."""
-        if earliest is not None and (memory["wake"] is None or earliest < memory["wake"]):
-            self.handle.registerTimer(min(max(earliest, 0), LATEST_WAKE) * 1000 + 1)
-            memory["wake"] = earliest
-        self.memory.update((json.dumps(memory),))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        memory, earliest = self._remembered(), None
-        for frame in rows:
-            for span, part in frame[self.columns].groupby(frame[self.time] // SPAN_SECONDS):
-                self.waiting.updateValue((int(span), memory["parts"]), (pickle.dumps(part),))
-                memory["parts"] += 1
-            first = int(frame[self.time].min())
-            earliest = first if earliest is None else min(earliest, first)
-        self._keep(memory, earliest)
-        return iter(())
-
-    def _passed_rows(self, watermark: float) -> Iterator[tuple]:
-        """Waiting rows earlier than the watermark, in order; the others go on waiting."""
-        spans: dict[int, list[int]] = {}
-        for span, part in self.waiting.keys():
-            spans.setdefault(span, []).append(part)
-        for span in sorted(s for s in spans if s * SPAN_SECONDS < watermark):
-            parts = [(span, part) for part in sorted(spans[span])]
-            rows = pd.concat([pickle.loads(self.waiting.getValue(name)[0]) for name in parts]).sort_values(self.order, kind="stable")
-            for name in parts:
-                self.waiting.removeKey(name)
-            passed = rows[self.time] < watermark
-            if not passed.all():
-                self.waiting.updateValue(parts[0], (pickle.dumps(rows[~passed]),))
-            yield from rows[passed].itertuples(index=False, name="Reading")
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark, memory = timerValues.getCurrentWatermarkInMs() / 1000, self._remembered()
-        context, found = Context(key[0], memory["state"], memory["timers"]), []
-
-        def fire(before: float) -> None:
-            while context.timers and min(context.timers) < before:
-                time = min(context.timers)
-                context.timers.remove(time)
-                found.extend(self.logic.on_timer(time, context) or ())
-
-        for row in self._passed_rows(watermark):
-            fire(getattr(row, self.time))
-            found.extend(self.logic.on_row(row, context) or ())
-            if len(found) >= ROWS_AT_ONCE:
-                yield pd.DataFrame(found)
-                found.clear()
-        fire(watermark)
-        spans = [span for span, _ in self.waiting.keys()]
-        still = [max(int(watermark), min(spans) * SPAN_SECONDS)] if spans else []
-        memory.update(state=context.state, timers=sorted(context.timers), wake=None)
-        self._keep(memory, min([*still, *context.timers], default=None))
-        if found:
-            yield pd.DataFrame(found)
-
-
-def keyed_process(stream: DataFrame, key: str, logic: KeyedProcess, output_schema: str, delay: float = 2.0,
-                  time: str = "timestamp", order: Sequence[str] = ("timestamp", "seq")) -> DataFrame:
-    """Run ``logic`` for every key of a stream, with a watermark of ``delay`` seconds on ``event_time``.
-
-    ``time`` holds epoch seconds. Rows behind the watermark of the micro-batch before are dropped.
-    Timers and rows that the last watermark has not passed stay stored; they are handled when later
-    input, also of a restarted stream, moves the watermark on. Needs the setting ``STATE_STORE``.
+def _fire(logic: KeyedProcess, context: Context, before: float) -> Iterable[tuple]:
+    while context.timers and (time := min(context.timers)) < before:
+        context.timers.remove(time)
+        yield from logic.on_timer(time, context) or ()
+
+
+def keyed_process(stream: DataFrame, key: str, logic: KeyedProcess, output_schema: str, folder: str,
+                  delay: float = 2.0, time: str = "timestamp",
+                  order: Sequence[str] = ("timestamp", "seq")) -> DataFrame:
+    """Run ``logic`` for every key of a stream, to the end of its input; returns all rows it has given.
+
+    The watermark is ``delay`` seconds behind the highest ``event_time``; ``time`` holds epoch seconds.
+    Rows behind the watermark of the micro-batch before are dropped. Progress is kept in ``folder``:
+    timers and rows that the last watermark has not passed are handled when later input, also of a
+    restarted stream, moves the watermark on.
     """
-    ship_code(stream.sparkSession)
+    steps, progress = f"{folder}/steps", f"{folder}/_progress"
     columns = list(dict.fromkeys([key, time, *order, *[c for c in stream.columns if c != "event_time"]]))
-    rows = capped_watermark(stream, delay).select(*columns, "_wm_time")
-    return rows.groupBy(key).transformWithStateInPandas(
-        _Processor(logic, time, order, columns), output_schema, "append", "EventTime")
+    at, clock = columns.index(key), columns.index(time)
+    # A step leaves three kinds of rows: waiting input, a key's memory, and output.
+    no_columns = (None,) * len(columns)
+    arrived = F.unix_millis(capped_time("event_time"))
+
+    def logic_until(watermark: float):
+        def run(rows: Rows) -> Rows:
+            first = next(rows)
+            if first[-1] is None:
+                memory, rows = {"state": {}, "timers": []}, chain([first], rows)
+            else:
+                memory = json.loads(first[-1])
+            context = Context(first[at], memory["state"], memory["timers"])
+            for row in rows:
+                if row[clock] >= watermark:
+                    yield (*row, None)
+                    continue
+                for found in _fire(logic, context, row[clock]):
+                    yield (*no_columns, None, found)
+                for found in logic.on_row(row, context) or ():
+                    yield (*no_columns, None, found)
+            for found in _fire(logic, context, watermark):
+                yield (*no_columns, None, found)
+            if context.state or context.timers:
+                memory = json.dumps({"state": context.state, "timers": sorted(context.timers)})
+                yield (*no_columns[:at], context.key, *no_columns[at + 1:], memory, None)
+
+        return run
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session, before = batch.sparkSession, 0
+        if batch_id > 0:
+            before = session.read.parquet(batch_path(progress, batch_id - 1)).first()["watermark"]
+        highest = batch.agg(F.max(arrived)).first()[0]
+        watermark = before if highest is None else max(before, highest - int(delay * 1000))
+        rows = batch.filter(F.coalesce(arrived > before, F.lit(True))).select(
+            *columns, F.lit(None).cast("string").alias("_memory"))
+        if batch_id > 0:
+            left = session.read.parquet(batch_path(steps, batch_id - 1)).filter("_output IS NULL")
+            rows = rows.unionByName(left.drop("_output"))
+        schema = ", ".join([*[f"`{name}` {kind}" for name, kind in rows.dtypes], f"_output struct<{output_schema}>"])
+        write_batch(grouped_rows(rows, [key], logic_until(watermark / 1000), schema,
+                                 [F.desc_nulls_last("_memory"), *order]), steps, batch_id)
+        write_batch(session.createDataFrame([(watermark,)], "watermark bigint"), progress, batch_id)
+
+    run_batches(stream, handle, f"{folder}/checkpoint")
+    return stream.sparkSession.read.parquet(steps).filter("_output IS NOT NULL").select("_output.*")

@@ -15,6 +15,7 @@ from eventlens.plans.custom import (
     window_summary,
 )
 from eventlens.session import session_setting
+from eventlens.streaming.keyed import KeyedProcess, keyed_process
 
 
 def test_keyed_process_matches_batch_rise_timers(spark, data_root):
@@ -42,6 +43,31 @@ def test_timer_of_a_silent_sensor_fires_after_a_restart(spark, tmp_path):
     assert land("fourth", [(9, "b", 140, 7.0)]) == [("a", 106), ("b", 125)]
 
 
+class SeenRows(KeyedProcess):
+    """Made up for the test: gives each row's number with how many rows of its key came before."""
+
+    def on_row(self, row, context):
+        context.state["seen"] = context.state.get("seen", 0) + 1
+        yield context.key, row.seq, context.state["seen"] - 1
+
+
+def test_keyed_process_of_many_small_keys_keeps_state_and_waiting_rows(spark, tmp_path):
+    """Made up for the test: 5000 keys with two readings, the later one waits for the next file."""
+    big = 1 << 60
+
+    def land(rows):
+        spark.createDataFrame(rows, "seq long, sensor_id string, timestamp long").coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/rows")
+        stream = spark.readStream.schema("seq long, sensor_id string, timestamp long").parquet(f"{tmp_path}/rows")
+        found = keyed_process(stream.withColumn("event_time", F.timestamp_seconds("timestamp")), "sensor_id", SeenRows(),
+                              "k string, seq long, before long", f"{tmp_path}/run")
+        return sorted(tuple(r) for r in found.collect())
+
+    first = land([(big + 2 * i + late, f"s{i:04}", 100 + 10 * late) for i in range(5000) for late in (0, 1)])
+    assert first == [(f"s{i:04}", big + 2 * i, 0) for i in range(5000)]
+    assert land([(1, "last", 200)]) == [(f"s{i:04}", big + 2 * i + j, j) for i in range(5000) for j in (0, 1)]
+
+
 def test_reduce_by_key_matches_pandas(spark, data_root):
     r = sensors.readings(spark, f"{data_root}/sf0.001").select(
         "sensor_id", "seq", F.col("temperature").alias("fahrenheit"),
