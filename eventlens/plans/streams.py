@@ -23,12 +23,11 @@ from eventlens.sinks.jdbc import Database, latest_per_key, upsert_jdbc
 from eventlens.sinks.topics import json_value, round_robin
 from eventlens.sources.landed import stream_lines
 from eventlens.sources.parse import (
-    QUARANTINE_COLUMNS,
     READING_COLUMNS,
     parse_logins,
     parse_readings,
+    reading_quarantine,
     with_login_fields,
-    with_reading_fields,
 )
 from eventlens.sources.topics import (
     complete_json_readings,
@@ -67,20 +66,20 @@ def ingest_readings_stream(stream: DataFrame, out_dir: str, checkpoint: str) ->
     """Parse a stream of landed lines; land valid readings and quarantined lines per batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_reading_fields(batch).persist()
-        write_batch(parsed.filter("valid").select(*READING_COLUMNS), f"{out_dir}/readings",
-                    batch_id)
-        write_batch(parsed.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS),
-                    f"{out_dir}/quarantine", batch_id)
-        parsed.unpersist()
+        write_batch(parse_readings(batch), f"{out_dir}/readings", batch_id)
+        write_batch(reading_quarantine(batch), f"{out_dir}/quarantine", batch_id)
 
     run_batches(stream, handle, checkpoint)
 
 
+# What a stopped ingestion repeats at most.
+INGEST_BYTES_PER_BATCH = 1 << 30
+
+
 def resume_after_stop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Checkpointed ingestion of landed reading files; restarts neither lose nor repeat rows."""
     run = run_dir or job_folder(spark, "resume_after_stop", data_dir)
-    ingest_readings_stream(stream_lines(spark, data_dir, "sensor_lines", files_per_batch=1),
+    ingest_readings_stream(stream_lines(spark, data_dir, "sensor_lines", bytes_per_batch=INGEST_BYTES_PER_BATCH),
                            run, f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/readings").select(*READING_COLUMNS)
 

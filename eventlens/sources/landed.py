@@ -35,15 +35,17 @@ def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, data_dir: str, table: str,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
     """The same landing table read as a stream of files.
 
     The table may be one file or a folder of part files; files landed later are picked up by
-    later micro-batches.
+    later micro-batches. A micro-batch may be limited by the number or by the size of its files.
     """
     reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(stream_path(data_dir, table))
 
 

@@ -61,6 +61,14 @@ def test_called_again_after_each_landed_file(spark, data_root, parts, tmp_path,
         spark.conf.unset("eventlens.runFolder")
 
 
+def test_small_files_are_ingested_together(spark, parts, tmp_path):
+    """Files that landed since the last run go into one micro-batch, not one each."""
+    for part in range(1, PARTS + 1):
+        land(parts, str(tmp_path / "source"), part)
+    streams.resume_after_stop(spark, str(tmp_path / "source"), run_dir=str(tmp_path / "run"))
+    assert [name for name in os.listdir(tmp_path / "run" / "readings") if name.startswith("batch=")] == ["batch=0"]
+
+
 def test_calls_without_a_run_folder_start_anew(spark, parts, tmp_path):
     """A table replaced in place, under the same file name, gives the new rows."""
     data_dir = str(tmp_path)
