@@ -181,21 +181,20 @@ def reduce_by_key(df: DataFrame, key: str, order: Sequence[str], values: Sequenc
     order, so a hot key is reduced by many tasks and its final fold sees one row per chunk.
     Output: the key and the reduced ``values``.
     """
-    ship_code(df.sparkSession)
-    dtypes = dict(df.dtypes)
+    dtypes, width = dict(df.dtypes), len(values)
     schema = ", ".join([f"{key} {dtypes[key]}", f"{CHUNK} bigint",
                         *[f"{v} {dtypes[v]}" for v in values]])
 
-    def fold(pieces: Pieces) -> Pieces:
-        acc = None
-        for piece in pieces:
-            for row in piece[list(values)].itertuples(index=False, name=None):
-                acc = row if acc is None else fn(acc, row)
-        yield pd.DataFrame([(piece[key].iloc[0], piece[CHUNK].iloc[0], *acc)], columns=[key, CHUNK, *values])
+    def fold(rows: Rows) -> Rows:
+        first = next(rows)
+        acc = first[-width:]
+        for row in rows:
+            acc = fn(acc, row[-width:])
+        yield (*first[:2], *acc)
 
-    needed = list(dict.fromkeys([key, CHUNK, *order, *values]))
-    partial = grouped_apply(with_chunk(df, chunking).select(*needed), [key, CHUNK], fold, schema, order)
-    return grouped_apply(partial, [key], fold, schema, [CHUNK]).drop(CHUNK)
+    needed = [key, CHUNK, *[c for c in order if c not in values], *values]
+    partial = grouped_rows(with_chunk(df, chunking).select(*needed), [key, CHUNK], fold, schema, order)
+    return grouped_rows(partial, [key], fold, schema, [CHUNK]).drop(CHUNK)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], size: float,

@@ -90,8 +90,8 @@ def custom_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     words), hottest_seq.
     """
     ship_code(spark)
-    r = readings(spark, data_dir).withColumn(
-        "fahrenheit", custom.map_column(to_fahrenheit, "double", "temperature"))
+    r = readings(spark, data_dir).select(
+        "sensor_id", "seq", custom.map_column(to_fahrenheit, "double", "temperature").alias("fahrenheit"))
     r = custom.filter_with_setup(
         r, open_fn=lambda: ("sensor_",),
         predicate=lambda prefixes, b: b["sensor_id"].str.startswith(prefixes))
@@ -100,16 +100,14 @@ def custom_row_functions(spark: SparkSession, data_dir: str) -> DataFrame:
                                seq_chunks(spark, data_dir))
 
     def capitalised(batch: pd.DataFrame) -> pd.DataFrame:
-        words = batch["line"].str.split(" ").explode().dropna()
-        words = words[words.str.len() > 0]
-        words = words[words.str[0].str.isupper()]
-        return pd.DataFrame({"seq": batch.loc[words.index, "seq"].to_numpy(),
-                             "word": words.to_numpy(), "n": 1})
-
-    words = custom.flat_map(text_lines(spark, data_dir), capitalised,
-                            "seq bigint, word string, n bigint")
+        found = [(seq, word) for seq, line in zip(batch["seq"], batch["line"]) if isinstance(line, str)
+                 for word in line.split(" ") if word[:1].isupper()]
+        return pd.DataFrame(found, columns=["seq", "word"]).assign(n=1)
+
+    lines = text_lines(spark, data_dir).select("seq", "line")
+    words = custom.flat_map(lines, capitalised, "seq bigint, word string, n bigint")
     counted = custom.reduce_by_key(words, "word", ["seq"], ["n"], lambda a, b: (a[0] + b[0],),
-                                   plan_chunks(words, "seq"))
+                                   plan_chunks(lines, "seq"))
     return (hot.select(F.lit("readings").alias("source"), F.col("sensor_id").alias("key"),
                        F.col("n").alias("count"), F.col("fahrenheit").alias("value"),
                        F.col("seq").alias("hottest_seq"))

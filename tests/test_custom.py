@@ -43,6 +43,14 @@ def test_timer_of_a_silent_sensor_fires_after_a_restart(spark, tmp_path):
     assert land("fourth", [(9, "b", 140, 7.0)]) == [("a", 106), ("b", 125)]
 
 
+def test_reduce_by_key_keeps_whole_numbers_beside_nulls(spark):
+    """Made up for the test: a number above 2^53 must not turn into a float because another is null."""
+    big = (1 << 60) + 1
+    df = spark.createDataFrame([(1, "a", big), (2, "a", None), (3, "b", 5)], "seq long, k string, n long")
+    found = custom.reduce_by_key(df, "k", ["seq"], ["n"], lambda a, b: (a[0] if b[0] is None else b[0],), single_chunk("seq"))
+    assert sorted(map(tuple, found.collect())) == [("a", big), ("b", 5)]
+
+
 class SeenRows(KeyedProcess):
     """Made up for the test: gives each row's number with how many rows of its key came before."""
 
