@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventlens.session import run_folder
+from eventlens.session import run_folder, session_setting
+
+# Up to so many labels, a task keeps a file open for each instead of sorting its rows by label.
+OPEN_LABELS = ("spark.sql.maxConcurrentOutputFileWriters", "8")
 
 
 def write_labelled(df: DataFrame, out_dir: str, label: str = "label",
                    fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write rows under one sub-folder per label (``label=<value>``) in a single pass."""
-    df.write.mode(mode).format(fmt).partitionBy(label).save(out_dir)
+    with session_setting(df.sparkSession, *OPEN_LABELS):
+        df.write.mode(mode).format(fmt).partitionBy(label).save(out_dir)
 
 
 def written_apart(df: DataFrame, job: str, label: str = "output") -> DataFrame:

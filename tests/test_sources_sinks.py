@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventlens.operators import patterns
+from eventlens.sinks.files import write_labelled
 from eventlens.plans import logins, sensors
 from tests.generator import generate_readings, readings_from_ids
 from eventlens.sources.landed import read_text_files
@@ -59,3 +60,21 @@ def test_match_messages(spark):
                                   "id string, first_seq bigint, first_time bigint, next_time bigint")
     assert patterns.describe_repeat_login(pairs).first()["message"] == \
         "u1 logged in at 14460 and again at 18000"
+
+
+def test_labelled_rows_are_written_without_a_sort(spark, monkeypatch):
+    """Made up for the test: labels alternate; each task may keep a file open for every label."""
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS label")
+    writer, seen = type(rows.write), []
+    save = writer.save
+
+    def recorded(self, *args, **options):
+        seen.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        save(self, *args, **options)
+
+    monkeypatch.setattr(writer, "save", recorded)
+    folder = tempfile.mkdtemp(prefix="labels-")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_labelled(rows, f"{folder}/out")
+    assert seen[0] >= 2 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert sorted(map(tuple, spark.read.parquet(f"{folder}/out").collect())) == sorted(map(tuple, rows.collect()))
