@@ -17,7 +17,7 @@ from eventlens.operators import aggregates, alerts, lateness, patterns, routing,
 from eventlens.operators.ordered import Chunking, plan_chunks, planning_sample
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
-from eventlens.sources.parse import QUARANTINE_COLUMNS, READING_COLUMNS, parse_readings
+from eventlens.sources.parse import parse_readings, reading_quarantine
 
 READING_FIELDS = ["seq", "sensor_id", "timestamp", "temperature"]
 
@@ -108,21 +108,13 @@ def ingest_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sensor_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Land parsed readings and quarantined lines as two parquet tables under ``out_dir``.
 
-    The lines are parsed once and kept (memory, then disk) for the two writes; valid plus
-    quarantined lines account for every input line because both outputs split one ``valid``
-    flag.
+    Each table is written in a pass of its own, so no task holds more than it is writing. Valid plus
+    quarantined lines account for every input line because both follow one ``valid`` flag.
     """
-    from eventlens.sources.parse import keep_where, with_reading_fields
-
     paths = {"readings": f"{out_dir}/readings", "quarantine": f"{out_dir}/quarantine"}
-    parsed = with_reading_fields(sensor_lines(spark, data_dir)).persist()
-    try:
-        keep_where(parsed, "valid", READING_COLUMNS).write.parquet(
-            paths["readings"])
-        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.parquet(
-            paths["quarantine"])
-    finally:
-        parsed.unpersist()
+    lines = sensor_lines(spark, data_dir)
+    parse_readings(lines).write.parquet(paths["readings"])
+    reading_quarantine(lines).write.parquet(paths["quarantine"])
     return paths
 
 

@@ -62,6 +62,16 @@ def test_match_messages(spark):
         "u1 logged in at 14460 and again at 18000"
 
 
+def test_landing_a_table_holds_nothing_in_memory(spark, data_root, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the table is kept")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    data_dir = f"{data_root}/sf0.001"
+    landed = sensors.ingest_sensor_files(spark, data_dir, tempfile.mkdtemp(prefix="ingest-"))
+    assert sum(spark.read.parquet(path).count() for path in landed.values()) == sensors.sensor_lines(spark, data_dir).count()
+
+
 def test_labelled_rows_are_written_without_a_sort(spark, monkeypatch):
     """Made up for the test: labels alternate; each task may keep a file open for every label."""
     rows = spark.range(0, 1000, 1, 1).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') AS label")
