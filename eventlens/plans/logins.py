@@ -8,7 +8,7 @@ from eventlens.session import run_folder
 from eventlens.operators import patterns, users
 from eventlens.operators.ordered import rows_per_chunk as session_rows_per_chunk
 from eventlens.sources.landed import read_lines
-from eventlens.sources.parse import parse_logins
+from eventlens.sources.parse import login_quarantine, parse_logins
 
 # The reference time of the repeat-login job when the caller gives none: midday of the last
 # day of the three-day span the login data covers.
@@ -54,22 +54,10 @@ def ingest_login_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_login_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Land parsed logins and quarantined lines as two parquet tables under ``out_dir``."""
-    from eventlens.sources.parse import (
-        LOGIN_COLUMNS,
-        QUARANTINE_COLUMNS,
-        keep_where,
-        with_login_fields,
-    )
-
     paths = {"logins": f"{out_dir}/logins", "quarantine": f"{out_dir}/quarantine"}
-    parsed = with_login_fields(login_lines(spark, data_dir)).persist()
-    try:
-        keep_where(parsed, "valid", LOGIN_COLUMNS).write.parquet(
-            paths["logins"])
-        keep_where(parsed, "NOT valid", QUARANTINE_COLUMNS).write.parquet(
-            paths["quarantine"])
-    finally:
-        parsed.unpersist()
+    lines = login_lines(spark, data_dir)
+    parse_logins(lines).write.parquet(paths["logins"])
+    login_quarantine(lines).write.parquet(paths["quarantine"])
     return paths
 
 
