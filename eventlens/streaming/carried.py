@@ -26,15 +26,16 @@ from eventlens.streaming.runner import batch_path, run_batches, write_batch
 # fold(batch, carried) -> (emitted rows, next carried table); nothing is carried into the first batch.
 Fold = Callable[[DataFrame, "DataFrame | None"], tuple[DataFrame, DataFrame]]
 # fold(batch, carried, before, watermark): also the watermarks before and after the batch, in epoch
-# seconds (None before the first event time).
+# seconds (None before the first event time). The next carried table may be given as a function of the
+# emitted rows, which then reads them as written instead of computing them again.
 EventTimeFold = Callable[[DataFrame, "DataFrame | None", "float | None", "float | None"],
-                         tuple[DataFrame, DataFrame]]
+                         tuple[DataFrame, "DataFrame | Callable[[DataFrame], DataFrame]"]]
 Pick = Callable[[DataFrame], DataFrame]
 
 
 def run_folded(stream: DataFrame, fold: Fold, folder: str) -> tuple[DataFrame, DataFrame]:
     """Run ``stream`` to the end of its input; returns all emitted rows and the last carried table."""
-    return _run(stream, lambda batch, carried, before, highest: fold(batch, carried), folder)[:2]
+    return _run(stream, lambda batch, batch_id, carried, before, highest: fold(batch, carried), folder)[:2]
 
 
 def run_event_time(stream: DataFrame, fold: EventTimeFold, folder: str,
@@ -43,13 +44,19 @@ def run_event_time(stream: DataFrame, fold: EventTimeFold, folder: str,
     last watermark.
 
     Rows reach ``fold`` with ``watermark`` (the one in force at their arrival, in seq order) and
-    ``is_late``. Rows without an event time are left out.
+    ``is_late``. Rows without an event time are left out. The rows of a micro-batch are put in seq
+    order and written with their watermark once, however often ``fold`` reads them.
     """
+    arrived_dir = f"{folder}/_arrived"
+
     def watermark(highest: int | None) -> float | None:
         return None if highest is None else highest / 1_000_000 - delay
 
-    def step(batch, carried, before, highest):
-        return fold(audit_batch(batch, before, delay), carried, watermark(before), watermark(highest))
+    def step(batch, batch_id, carried, before, highest):
+        write_batch(audit_batch(batch, before, delay), arrived_dir, batch_id)
+        batch.unpersist()
+        arrived = batch.sparkSession.read.parquet(batch_path(arrived_dir, batch_id))
+        return fold(arrived, carried, watermark(before), watermark(highest))
 
     emitted, left, highest = _run(stream.filter(F.col("event_time").isNotNull()), step, folder,
                                   F.max("event_time"))
@@ -69,8 +76,10 @@ def _run(stream: DataFrame, step, folder: str, highest=None) -> tuple[DataFrame,
         if highest is not None:
             now = batch.agg(F.unix_micros(highest)).first()[0]
             now = max((h for h in (now, before) if h is not None), default=None)
-        emitted, left = step(batch, carried, before, now)
+        emitted, left = step(batch, batch_id, carried, before, now)
         write_batch(emitted, emitted_dir, batch_id)
+        if callable(left):
+            left = left(session.read.parquet(batch_path(emitted_dir, batch_id)))
         write_batch(left, carried_dir, batch_id)
         write_batch(session.createDataFrame([(now,)], "highest bigint"), progress_dir, batch_id)
         batch.unpersist()
@@ -265,9 +274,14 @@ def session_fold(gap: float, aggs: Sequence[Column], keys: Sequence[str] = ("sen
         rows = _on_time(batch, carried)
         named = with_session_start(rows, keys, gap, chunking=plan_chunks(rows, "timestamp"))
         sessions = session_totals(named, keys, gap, aggs=aggs)
-        over = F.unix_micros("window_end") / 1_000_000 < F.lit(watermark)
-        growing = sessions.filter(~over).select(*keys, "window_start")
-        return sessions.filter(over), named.join(growing, [*keys, "window_start"]).select(rows.columns)
+
+        def growing(over: DataFrame) -> DataFrame:
+            # Sessions of a key end in order, so those that may still grow come after all that are over.
+            ends = over.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max("window_end").alias("_over"))
+            after = rows.join(ends, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+            return after.filter(F.col("_over").isNull() | (F.col("event_time") > F.col("_over"))).select(rows.columns)
+
+        return sessions.filter(F.unix_micros("window_end") / 1_000_000 < F.lit(watermark)), growing
 
     return fold
 

@@ -159,6 +159,20 @@ def test_registered_watermark_streams_equal_batch(spark, data_root, folder):
         assert spark_rows(job(spark, data_dir)) == spark_rows(want), job.__name__
 
 
+def test_rows_get_their_watermark_once_per_batch(spark, data_root, tmp_path):
+    """A step that reads its rows several times reads what was written, without ordering them again."""
+    read = []
+
+    def fold(batch, earlier, before, watermark):
+        read.extend(batch.inputFiles())
+        return batch.filter("is_late"), batch.filter("NOT is_late")
+
+    late, on_time, _ = carried.run_event_time(
+        streams.stream_readings(spark, f"{data_root}/sf0.001"), fold, str(tmp_path), 2.0)
+    assert read and all(f"{tmp_path}/_arrived/" in name for name in read)
+    assert late.count() and on_time.count()
+
+
 EARLY_AS_OF = "2021-03-02 12:30:00"
 
 
